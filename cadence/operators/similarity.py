@@ -69,7 +69,9 @@ def _select(scores: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
     return idx[(np.arange(len(s)) - group_start) < k]
 
 
-def _search_bucket(q: dict, cand: pd.DataFrame, excl: pd.DataFrame | None, vec_cols, cid: str, cgroup: str | None):
+def _search_bucket(
+    q: dict, cand: pd.DataFrame, excl: pd.DataFrame | None, vec_cols, cid: str, cgroup: str | None, min_score=None
+):
     n = len(cand)
     if n == 0:
         return None
@@ -101,7 +103,10 @@ def _search_bucket(q: dict, cand: pd.DataFrame, excl: pd.DataFrame | None, vec_c
             lo, hi = np.searchsorted(ex_q, [start, stop])
             s[ex_q[lo:hi] - start, ex_c[lo:hi]] = -np.inf
         for i in range(stop - start):
-            sel = _select(s[i], cids, int(qk[start + i]))
+            if min_score is not None:
+                sel = np.nonzero(s[i] >= min_score)[0]
+            else:
+                sel = _select(s[i], cids, int(qk[start + i]))
             if len(sel):
                 out_q.append(np.repeat(qids[start + i : start + i + 1], len(sel)))
                 out_c.append(cids[sel])
@@ -119,6 +124,20 @@ def _search_bucket(q: dict, cand: pd.DataFrame, excl: pd.DataFrame | None, vec_c
     )
 
 
+def _one_side(run):
+    def search(cand_pdf):
+        return run(cand_pdf)
+
+    return search
+
+
+def _two_sides(run):
+    def search(cand_pdf, excl_pdf):
+        return run(cand_pdf, excl_pdf)
+
+    return search
+
+
 def top_k_cosine(
     queries: DataFrame,
     candidates: DataFrame,
@@ -133,6 +152,7 @@ def top_k_cosine(
     max_query_rows: int = 500_000,
     rows_per_bucket: int = 50_000,
     min_rows_per_bucket: int = 5_000,
+    min_score: float | None = None,
 ) -> DataFrame:
     """Top-k candidates per query by cosine of the ``vec_cols`` vectors.
 
@@ -143,6 +163,10 @@ def top_k_cosine(
     ``(_q, _c)`` never returned. Returns ``(query_id, rank, cand_id, score)``
     with rank from 1 by score rounded to 6 decimals descending, then
     candidate id ascending. Shorter lists are never padded.
+
+    With ``min_score``, ranking is skipped and every non-excluded pair with
+    a score at least ``min_score`` is returned as ``(query_id, cand_id,
+    score)``.
     """
     spark = queries.sparkSession
     vec_cols = list(vec_cols)
@@ -155,6 +179,8 @@ def top_k_cosine(
     qdf = queries.select(*qsel)
     n_q = qdf.count()
     if n_q == 0:
+        if min_score is not None:
+            return spark.createDataFrame([], f"{query_id} {qtype}, {cand_id} {ctype}, score double")
         return spark.createDataFrame([], f"{query_id} {qtype}, rank int, {cand_id} {ctype}, score double")
     n_chunks = max(1, math.ceil(n_q / max_query_rows))
 
@@ -199,22 +225,22 @@ def top_k_cosine(
         def run(cand_pdf, excl_pdf=None, _bc=bc):
             q = dict(_bc.value)
             q["pos"] = pd.Index(q["ids"])
-            res = _search_bucket(q, cand_pdf, excl_pdf, vec_cols, "_cid", cgroup)
+            res = _search_bucket(q, cand_pdf, excl_pdf, vec_cols, "_cid", cgroup, min_score)
             return res if res is not None else pd.DataFrame(
                 {"_qid": pd.Series([], dtype=object), "_cid": pd.Series([], dtype=object),
                  "score": pd.Series([], dtype="float64"), "_k": pd.Series([], dtype="int32")}
             )
 
         if edf is None:
-            found = cdf.groupBy("_b").applyInPandas(lambda pdf_, _r=run: _r(pdf_), out_schema)
+            found = cdf.groupBy("_b").applyInPandas(_one_side(run), out_schema)
         else:
-            found = cdf.groupBy("_b").cogroup(edf.groupBy("_b")).applyInPandas(
-                lambda c_, e_, _r=run: _r(c_, e_), out_schema
-            )
+            found = cdf.groupBy("_b").cogroup(edf.groupBy("_b")).applyInPandas(_two_sides(run), out_schema)
         pieces.append(found)
     found = pieces[0]
     for p in pieces[1:]:
         found = found.unionByName(p)
+    if min_score is not None:
+        return found.select(F.col("_qid").alias(query_id), F.col("_cid").alias(cand_id), "score")
     w = Window.partitionBy("_qid").orderBy(F.round("score", 6).desc(), F.col("_cid").asc())
     ranked = found.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= F.col("_k"))
     return ranked.select(

@@ -9,6 +9,7 @@ runs never collide and nothing outside that folder is touched.
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -50,9 +51,10 @@ def require_absolute(path: str) -> str:
         raise ValueError("path must be a non-empty string")
     if path.startswith("~"):
         raise ValueError(f"path {path!r} starts with '~', which is never expanded")
-    if "://" in path:
-        scheme, rest = path.split("://", 1)
-        if scheme.lower() == "file" and not rest.startswith("/"):
+    scheme = re.match(r"^([A-Za-z][A-Za-z0-9+.-]*):(.*)$", path)
+    if scheme and len(scheme.group(1)) > 1:
+        rest = scheme.group(2)
+        if scheme.group(1).lower() == "file" and not rest.startswith("/"):
             raise ValueError(f"path {path!r} is not absolute")
         return path
     if not path.startswith("/"):
