@@ -100,7 +100,7 @@ def distinct_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tables.seed_requests(spark, tables_dir).dropDuplicates()
 
 
-def text_seed_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+def text_seed_matches(spark: SparkSession, tables_dir: str, requests: DataFrame | None = None) -> DataFrame:
     """Resolve text seeds: one row per distinct (request_id, seed_pos) with
     null track_id and non-null seed_text; ``track_id`` is the smallest
     matching catalog id or null.
@@ -109,10 +109,12 @@ def text_seed_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
     text, or equals the part before the text's last ' - ' while one of its
     normalised ';'-separated artists equals the part after. Both match kinds
     are equi-joins on normalised keys, so no pairs are enumerated.
+    ``requests`` limits the work to those request rows (default: the whole
+    seed_requests table).
     """
+    source = tables.seed_requests(spark, tables_dir) if requests is None else requests
     seeds = (
-        tables.seed_requests(spark, tables_dir)
-        .where(F.col("track_id").isNull() & F.col("seed_text").isNotNull())
+        source.where(F.col("track_id").isNull() & F.col("seed_text").isNotNull())
         .select("request_id", "seed_pos", "seed_text")
         .dropDuplicates(["request_id", "seed_pos", "seed_text"])
     )

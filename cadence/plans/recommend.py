@@ -232,9 +232,8 @@ def serve_requests(spark: SparkSession, tables_dir: str, requests: DataFrame, cl
 
 def text_seed_matches_for(spark: SparkSession, tables_dir: str, rows: DataFrame) -> DataFrame:
     """(request_id, track_id) of the text seeds among ``rows`` that resolve."""
-    matched = text_seed_matches(spark, tables_dir).where("matched").select("request_id", "seed_pos", "track_id")
-    wanted = rows.where(F.col("track_id").isNull() & F.col("seed_text").isNotNull()).select("request_id", "seed_pos").distinct()
-    return wanted.join(matched, ["request_id", "seed_pos"]).select("request_id", "track_id")
+    matched = text_seed_matches(spark, tables_dir, requests=rows).where("matched")
+    return matched.select("request_id", "track_id")
 
 
 def playlist_artist_diversity(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ runs never collide and nothing outside that folder is touched.
 from __future__ import annotations
 
 import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -18,13 +19,17 @@ from pyspark.sql import SparkSession
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder configured on the session.
 
-    Raises if the session names none: a job must not fall back to a
-    machine-local folder that other executors cannot see.
+    When none is configured and Spark runs in local mode (one machine, as in
+    tests), a fresh folder under the system temp folder is created and set.
+    On a cluster an unset folder is an error: a machine-local folder is not
+    visible to other executors.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir()
     if not root:
         root = sc.getConf().get("spark.checkpoint.dir", None)
+        if not root and sc.master.startswith("local"):
+            root = tempfile.mkdtemp(prefix="cadence-")
         if root:
             sc.setCheckpointDir(root)
             root = sc.getCheckpointDir()
