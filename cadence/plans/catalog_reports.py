@@ -361,3 +361,53 @@ def approx_distinct_artists(spark: SparkSession, tables_dir: str, rsd: float = 0
         F.approx_count_distinct("artist", rsd).alias("n_artists_approx")
     )
     return overall.unionByName(per)
+
+
+# Reference SQL (DuckDB) for the key/mode distribution of the current catalog.
+KEY_MODE_DISTRIBUTION_SQL = """
+WITH cur AS (
+  SELECT track_id, any_value(key) AS key, any_value(mode) AS mode FROM (
+    SELECT * FROM tracks QUALIFY ingested_at = max(ingested_at) OVER (PARTITION BY track_id)
+  ) GROUP BY track_id
+)
+SELECT key, mode, count(*) AS n, count(*) / sum(count(*)) OVER () AS share FROM cur GROUP BY key, mode
+"""
+
+# Reference SQL (DuckDB) for the ten-bin histograms of the unit features.
+FEATURE_HISTOGRAM_SQL = """
+WITH cur AS (
+  SELECT * FROM tracks QUALIFY row_number() OVER (PARTITION BY track_id ORDER BY ingested_at DESC) = 1
+), vals AS (
+  SELECT feature, v FROM cur UNPIVOT (v FOR feature IN
+    (danceability, energy, speechiness, acousticness, instrumentalness, liveness, valence))
+), bins AS (
+  SELECT feature, CAST(least(floor(v * 10), 9) AS INTEGER) AS bin FROM vals WHERE NOT isnan(v) AND v >= 0 AND v <= 1
+), grid AS (
+  SELECT f.feature, CAST(b.bin AS INTEGER) AS bin FROM (SELECT DISTINCT feature FROM vals) f, range(10) b(bin)
+)
+SELECT g.feature, g.bin, count(bins.bin) AS n FROM grid g LEFT JOIN bins USING (feature, bin) GROUP BY g.feature, g.bin
+"""
+
+# Reference SQL (DuckDB) for the release-year trends.
+RELEASE_YEAR_TRENDS_SQL = """
+WITH cur AS (
+  SELECT * FROM tracks QUALIFY row_number() OVER (PARTITION BY track_id ORDER BY ingested_at DESC) = 1
+), y AS (
+  SELECT *, TRY_CAST(CASE WHEN regexp_matches(substr(release_date, 1, 4), '^[0-9]{4}$') THEN substr(release_date, 1, 4) END AS INTEGER) AS yr
+  FROM cur
+)
+SELECT yr AS release_year, count(*) AS n_tracks,
+       avg(energy) FILTER (WHERE NOT isnan(energy)) AS avg_energy,
+       avg(danceability) FILTER (WHERE NOT isnan(danceability)) AS avg_danceability,
+       avg(valence) FILTER (WHERE NOT isnan(valence)) AS avg_valence,
+       avg(loudness) FILTER (WHERE NOT isnan(loudness)) AS avg_loudness
+FROM y WHERE yr BETWEEN 1900 AND 2026 GROUP BY yr
+"""
+
+# Reference SQL (DuckDB) for the genre spelling map.
+GENRE_NORMALIZE_SQL = """
+WITH raw AS (SELECT genre, count(*) AS n_rows FROM tracks WHERE genre IS NOT NULL GROUP BY genre)
+SELECT raw.genre AS raw_genre, g.genre_id, g.name, g.family, raw.n_rows
+FROM raw LEFT JOIN genres g
+  ON regexp_replace(lower(regexp_replace(raw.genre, '^[ \\t\\n\\r\\f\\v]+|[ \\t\\n\\r\\f\\v]+$', '', 'g')), '[ \\t\\n\\r\\f\\v]+', '-', 'g') = g.name
+"""

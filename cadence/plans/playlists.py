@@ -215,3 +215,38 @@ def request_delay_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(F.when(delay_us > 3_600_000_000, 1)).alias("n_late"),
         F.max(F.floor(delay_us / F.lit(1_000_000))).cast("bigint").alias("max_delay_s"),
     )
+
+
+# Reference SQL (DuckDB) for the placement counts, used to test the job.
+TRACK_PLAYLIST_COUNTS_SQL = """
+SELECT track_id, count(*) AS n_rows, count(DISTINCT playlist_id) AS n_playlists, min(added_at) AS first_added_at
+FROM playlist_items WHERE track_id IS NOT NULL GROUP BY track_id
+"""
+
+# Reference SQL (DuckDB) for the cleaned playlist items.
+PLAYLIST_ITEMS_CLEAN_SQL = """
+WITH kept AS (
+  SELECT DISTINCT i.playlist_id, i.track_id, i.position, i.added_at
+  FROM playlist_items i WHERE i.track_id IS NOT NULL AND i.track_id IN (SELECT track_id FROM tracks)
+), firsts AS (
+  SELECT playlist_id, track_id, position, added_at,
+         row_number() OVER (PARTITION BY playlist_id, track_id ORDER BY position, added_at) AS rn
+  FROM kept
+)
+SELECT playlist_id, track_id, position,
+       CAST(row_number() OVER (PARTITION BY playlist_id ORDER BY position, added_at, track_id) - 1 AS INTEGER) AS new_position,
+       added_at
+FROM firsts WHERE rn = 1
+"""
+
+# Reference SQL (DuckDB) for the daily request report.
+REQUEST_DELAY_REPORT_SQL = """
+WITH r AS (
+  SELECT request_id, first(client) AS client, min(requested_at) AS requested_at, min(received_at) AS received_at
+  FROM seed_requests GROUP BY request_id
+)
+SELECT CAST(timezone('UTC', requested_at) AS DATE) AS day, client, count(*) AS n_requests,
+       count(*) FILTER (WHERE epoch_us(received_at) - epoch_us(requested_at) > 3600000000) AS n_late,
+       max(CAST(floor((epoch_us(received_at) - epoch_us(requested_at)) / 1000000) AS BIGINT)) AS max_delay_s
+FROM r GROUP BY ALL
+"""

@@ -262,3 +262,35 @@ def artist_similarity(spark: SparkSession, tables_dir: str, n: int = 5, min_trac
     self_pairs = means.select(F.col("artist").alias("_q"), F.col("artist").alias("_c"))
     ranked = top_k_cosine(means, means, n, Z_COLUMNS, "artist", "artist", exclude=self_pairs)
     return ranked.toDF("artist", "rank", "other_artist", "score")
+
+
+# Reference SQL (DuckDB) for the ten most similar tracks per seed: the
+# scaler fitted over complete current tracks, cosine of scaled vectors.
+SIMILAR_ITEMS_SQL = """
+WITH cur AS (
+  SELECT * FROM tracks QUALIFY row_number() OVER (PARTITION BY track_id ORDER BY ingested_at DESC) = 1
+), complete_rows AS (
+  SELECT track_id, danceability, energy, loudness, speechiness, acousticness, instrumentalness, liveness, valence, tempo
+  FROM cur WHERE NOT (isnan(danceability) OR isnan(energy) OR isnan(loudness) OR isnan(speechiness) OR isnan(acousticness)
+    OR isnan(instrumentalness) OR isnan(liveness) OR isnan(valence) OR isnan(tempo))
+), st AS (
+  SELECT avg(danceability) m1, stddev_samp(danceability) s1, avg(energy) m2, stddev_samp(energy) s2,
+         avg(loudness) m3, stddev_samp(loudness) s3, avg(speechiness) m4, stddev_samp(speechiness) s4,
+         avg(acousticness) m5, stddev_samp(acousticness) s5, avg(instrumentalness) m6, stddev_samp(instrumentalness) s6,
+         avg(liveness) m7, stddev_samp(liveness) s7, avg(valence) m8, stddev_samp(valence) s8, avg(tempo) m9, stddev_samp(tempo) s9
+  FROM complete_rows
+), v AS (
+  SELECT track_id, [(danceability - m1) / s1, (energy - m2) / s2, (loudness - m3) / s3, (speechiness - m4) / s4,
+                    (acousticness - m5) / s5, (instrumentalness - m6) / s6, (liveness - m7) / s7, (valence - m8) / s8,
+                    (tempo - m9) / s9] AS x
+  FROM complete_rows, st
+), seeds AS (
+  SELECT DISTINCT track_id FROM seed_requests WHERE track_id IS NOT NULL AND track_id IN (SELECT track_id FROM v)
+), scored AS (
+  SELECT s.track_id AS seed_id, c.track_id, list_cosine_similarity(q.x, c.x) AS score
+  FROM seeds s JOIN v q ON q.track_id = s.track_id JOIN v c ON c.track_id <> s.track_id
+)
+SELECT seed_id, CAST(rank AS INTEGER) AS rank, track_id, score FROM (
+  SELECT *, row_number() OVER (PARTITION BY seed_id ORDER BY round(score, 6) DESC, track_id) AS rank FROM scored
+) WHERE rank <= 10
+"""

@@ -24,8 +24,10 @@ from pyspark.sql import functions as F
 # up to a line end. A stray quote that never closes falls back to plain text.
 RECORD_PATTERN = r'((?:"(?:[^"]++|"")*+"|[^"\r\n]++|")*+)(?:\r\n|\n|\r|$)'
 
-# A field inside one record: a fully quoted field, or anything up to a comma.
-FIELD_PATTERN = r'(?:^|,)("(?:[^"]++|"")*+"(?=,|$)|[^,]*+)'
+# A field inside one record, matched after the comma that precedes it (the
+# record is given a leading comma first, so no match is ever empty): a fully
+# quoted field, or anything up to the next comma.
+FIELD_PATTERN = r',("(?:[^"]++|"")*+"(?=,|$)|[^,]*+)'
 
 BOM = "﻿"
 
@@ -46,7 +48,7 @@ def split_fields(record: Column) -> Column:
     Unquoted empty fields become null; quoted fields lose their outer quotes
     and have doubled quotes collapsed; all other text is kept exactly.
     """
-    tokens = F.regexp_extract_all(record, F.lit(FIELD_PATTERN), 1)
+    tokens = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(FIELD_PATTERN), 1)
 
     def unquote(t: Column) -> Column:
         quoted = t.startswith('"') & t.endswith('"') & (F.length(t) >= 2)
