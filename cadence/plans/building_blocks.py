@@ -165,7 +165,7 @@ def request_settings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per request with its playlist length and cluster option."""
     req = tables.seed_requests(spark, tables_dir)
     return req.groupBy("request_id").agg(
-        F.first("n_items", ignorenulls=True).alias("n_items"),
+        F.max("n_items").alias("n_items"),
         F.bool_or("same_cluster").alias("same_cluster"),
     )
 

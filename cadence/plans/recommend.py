@@ -78,7 +78,7 @@ def seed_coverage_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(F.when(F.col("_by_id"), 1)).cast("int").alias("n_by_id"),
         F.count(F.when(F.col("_by_text"), 1)).cast("int").alias("n_by_text"),
         F.coalesce(F.bool_or(F.coalesce("_has_vec", F.lit(False))), F.lit(False)).alias("usable"),
-        F.first("n_items", ignorenulls=True).alias("_n_items"),
+        F.max("n_items").alias("_n_items"),
     )
     n = F.col("_n_items")
     return agg.select(
@@ -220,9 +220,9 @@ def serve_requests(spark: SparkSession, tables_dir: str, requests: DataFrame, cl
     by_id = rows.where(F.col("track_id").isNotNull()).select("request_id", "track_id")
     texts = text_seed_matches_for(spark, tables_dir, rows)
     seeds = by_id.unionByName(texts).distinct()
-    settings = rows.groupBy("request_id").agg(
-        F.first("n_items", ignorenulls=True).alias("_n"), F.bool_or("same_cluster").alias("_same")
-    )
+    # Request-level values repeat on every row; max and bool_or keep the
+    # choice deterministic should two rows of one id ever disagree.
+    settings = rows.groupBy("request_id").agg(F.max("n_items").alias("_n"), F.bool_or("same_cluster").alias("_same"))
     length = F.coalesce(F.col("_n"), F.lit(DEFAULT_LENGTH))
     settings = settings.where((length >= 1) & (length <= MAX_LENGTH)).select(
         "request_id", length.cast("int").alias("_len"), "_same"
