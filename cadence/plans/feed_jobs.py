@@ -189,7 +189,7 @@ def ingest(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Validate every record of every file under the fixed schema, binding
     columns by header name (case-insensitive). Returns ``(valid, quarantine)``:
     typed valid records, and ``(file_id, record_no, reason)`` for the rest."""
-    checked = bind_by_header(feed_records(feed, keep=("delivered_at",)))
+    checked = bind_by_header(feed_records(feed, keep=("delivered_at",), header_lookup=FEED_NAMES))
     valid = checked.where(F.col("reason").isNull()).select(*INGEST_COLUMNS)
     quarantine = checked.where(F.col("reason").isNotNull()).select("file_id", "record_no", "reason")
     return valid, quarantine
@@ -198,7 +198,7 @@ def ingest(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
 def catalog_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parse and validate all delivered files; writes the quarantine and the
     typed deliveries table and returns the typed valid records."""
-    checked = bind_by_header(feed_records(tables.track_feed(spark, tables_dir), keep=("delivered_at",)))
+    checked = bind_by_header(feed_records(tables.track_feed(spark, tables_dir), keep=("delivered_at",), header_lookup=FEED_NAMES))
     out = storage.job_dir(spark, "catalog_ingest")
     checked.write.mode("overwrite").parquet(f"{out}/checked")
     done = spark.read.parquet(f"{out}/checked")

@@ -58,26 +58,43 @@ def split_fields(record: Column) -> Column:
     return F.transform(tokens, unquote)
 
 
-def feed_records(feed: DataFrame, keep: tuple[str, ...] = ("delivered_at",)) -> DataFrame:
+def feed_records(
+    feed: DataFrame, keep: tuple[str, ...] = ("delivered_at",), header_lookup: tuple[str, ...] = ()
+) -> DataFrame:
     """One row per data record of every delivered file.
 
     Columns: ``file_id``, the ``keep`` columns of the feed, ``record_no``
     (from 1 within the file, header excluded), ``header`` (the file's header
-    fields), ``n_fields`` and ``fields`` (unquoted field texts). Empty and
-    header-only files give no rows.
+    fields), ``n_fields`` and ``fields`` (unquoted field texts). For each name
+    in ``header_lookup``, ``_p_<name>`` holds its 1-based position in the
+    header compared case-insensitively (0 when absent). Empty and header-only
+    files give no rows.
+
+    Fields are split per file, before the explode: generated columns are an
+    optimizer boundary, so later filters on derived values never re-run the
+    split once per reference.
     """
-    files = feed.select("file_id", *keep, split_records(F.col("content")).alias("_recs"))
-    files = files.where(F.size("_recs") > 0).withColumn("header", split_fields(F.col("_recs")[0]))
+    recs = split_records(F.col("content"))
+    files = feed.select("file_id", *keep, recs.alias("_recs")).where(F.size("_recs") > 0)
+    files = files.select("file_id", *keep, F.transform("_recs", split_fields).alias("_parsed"))
+    files = files.withColumn("header", F.col("_parsed")[0])
+    lookups = []
+    if header_lookup:
+        lower_header = F.transform(F.col("header"), lambda h: F.lower(F.trim(h)))
+        files = files.withColumn("_lh", lower_header)
+        lookups = [F.array_position(F.col("_lh"), name).cast("int").alias(f"_p_{name}") for name in header_lookup]
     rows = files.select(
-        "file_id", *keep, "header", F.posexplode(F.col("_recs")).alias("_pos", "_rec")
+        "file_id", *keep, "header", *lookups, F.posexplode(F.col("_parsed")).alias("_pos", "fields")
     ).where(F.col("_pos") > 0)
     return rows.select(
         "file_id",
         *keep,
         F.col("_pos").cast("int").alias("record_no"),
         "header",
-        split_fields(F.col("_rec")).alias("fields"),
-    ).withColumn("n_fields", F.size("fields").cast("int"))
+        *[f"_p_{name}" for name in header_lookup],
+        "fields",
+        F.size("fields").cast("int").alias("n_fields"),
+    )
 
 
 def feed_headers(feed: DataFrame) -> DataFrame:

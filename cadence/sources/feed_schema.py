@@ -90,19 +90,19 @@ def bind_by_position(records: DataFrame) -> DataFrame:
     field does not parse as its column's type. Bad and missing fields are
     null; extra fields are dropped.
     """
+    others = [c for c in records.columns if c not in ("fields", "header", "n_fields")]
+    located = records.select(
+        *others, "n_fields", *[F.get(F.col("fields"), i).alias(f"_t_{name}") for i, name in enumerate(FEED_NAMES)]
+    )
     cols = []
-    bad = []
-    for i, (name, sql_type) in enumerate(FEED_COLUMNS):
-        text = F.get(F.col("fields"), i)
+    any_bad = F.lit(False)
+    for name, sql_type in FEED_COLUMNS:
+        text = F.col(f"_t_{name}")
         cols.append(typed_value(text, sql_type).alias(name))
         if sql_type != "string":
-            bad.append(text.isNotNull() & ~F.coalesce(parses_as(text, sql_type), F.lit(False)))
-    any_bad = F.lit(False)
-    for b in bad:
-        any_bad = any_bad | b
+            any_bad = any_bad | (text.isNotNull() & ~F.coalesce(parses_as(text, sql_type), F.lit(False)))
     corrupt = (F.col("n_fields") != N_FEED_FIELDS) | any_bad
-    others = [c for c in records.columns if c not in ("fields", "header")]
-    return records.select(*others, *cols, corrupt.alias("is_corrupt"))
+    return located.select(*others, *cols, corrupt.alias("is_corrupt"))
 
 
 def bind_by_header(records: DataFrame) -> DataFrame:
@@ -110,12 +110,25 @@ def bind_by_header(records: DataFrame) -> DataFrame:
     case-insensitively; adds ``reason``: the first failed check among
     ``field_count``, ``bad_id``, ``bad_number``, ``bad_boolean`` (null when the
     record is valid).
+
+    Pass records built with ``feed_records(..., header_lookup=FEED_NAMES)``
+    so header positions are computed once per file rather than per record.
     """
-    lower_header = F.transform(F.col("header"), lambda h: F.lower(F.trim(h)))
-    texts = {}
-    for name, _ in FEED_COLUMNS:
-        pos = F.array_position(lower_header, name)
-        texts[name] = F.when(pos > 0, F.get(F.col("fields"), (pos - 1).cast("int")))
+    others = [c for c in records.columns if c not in ("fields", "header", "n_fields") and not c.startswith("_p_")]
+    if not all(f"_p_{name}" in records.columns for name in FEED_NAMES):
+        lower_header = F.transform(F.col("header"), lambda h: F.lower(F.trim(h)))
+        records = records.select(
+            "*", *[F.array_position(lower_header, name).cast("int").alias(f"_p_{name}") for name in FEED_NAMES]
+        )
+    located = records.select(
+        *others,
+        "n_fields",
+        *[
+            F.when(F.col(f"_p_{name}") > 0, F.get(F.col("fields"), F.col(f"_p_{name}") - 1)).alias(f"_t_{name}")
+            for name in FEED_NAMES
+        ],
+    )
+    texts = {name: F.col(f"_t_{name}") for name in FEED_NAMES}
     number_bad = F.lit(False)
     for name, sql_type in FEED_COLUMNS:
         if sql_type in ("int", "bigint", "double") and name != "track_id":
@@ -131,6 +144,5 @@ def bind_by_header(records: DataFrame) -> DataFrame:
         .when(number_bad, F.lit("bad_number"))
         .when(bool_bad, F.lit("bad_boolean"))
     )
-    others = [c for c in records.columns if c not in ("fields", "header", "n_fields")]
     typed = [typed_value(texts[n], t).alias(n) for n, t in FEED_COLUMNS]
-    return records.select(*others, *typed, reason.alias("reason"))
+    return located.select(*others, *typed, reason.alias("reason"))
