@@ -176,7 +176,9 @@ def top_k_cosine(
     qsel = [F.col(query_id).alias("_qid"), k_col.alias("_k"), *[F.col(c).cast("double").alias(c) for c in vec_cols]]
     if query_groups is not None:
         qsel.append(F.col(query_groups).alias("_groups"))
-    qdf = queries.select(*qsel)
+    # The query side is collected below anyway; persisting it means its
+    # lineage runs once for the size check and the collect.
+    qdf = queries.select(*qsel).persist()
     n_q = qdf.count()
     if n_q == 0:
         if min_score is not None:
@@ -236,6 +238,7 @@ def top_k_cosine(
         else:
             found = cdf.groupBy("_b").cogroup(edf.groupBy("_b")).applyInPandas(_two_sides(run), out_schema)
         pieces.append(found)
+    qdf.unpersist()
     found = pieces[0]
     for p in pieces[1:]:
         found = found.unionByName(p)

@@ -171,7 +171,8 @@ def _playlists(spark, tables_dir, seeds: DataFrame, settings: DataFrame, cl, clu
     request_id, ``_len`` (wanted length) and ``_same`` (restrict to the
     seeds' clusters)."""
     assigned = cl.assigned.select("track_id", *Z_COLUMNS, "cluster")
-    with_vec = seeds.join(assigned, "track_id")
+    # Seeds feed both the query means and the exclusions: resolve them once.
+    with_vec = seeds.join(assigned, "track_id").persist()
     means = with_vec.groupBy("request_id").agg(
         *[F.avg(c).alias(c) for c in Z_COLUMNS], F.collect_set("cluster").alias("_seed_clusters")
     )
