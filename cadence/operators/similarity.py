@@ -69,6 +69,35 @@ def _select(scores: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
     return idx[(np.arange(len(s)) - group_start) < k]
 
 
+def _select_block(s: np.ndarray, ids: np.ndarray, ks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Row and column indices of the candidates kept for every query row of
+    a score block (see ``_select``), vectorised over the rows; only rows
+    whose boundary holds more than k exactly tied scores fall back to the
+    per-row rule."""
+    n = s.shape[1]
+    keep = np.zeros(s.shape, dtype=bool)
+    finite = np.isfinite(s)
+    for k in np.unique(ks):
+        rows = np.nonzero(ks == k)[0]
+        if k <= 0 or len(rows) == 0:
+            continue
+        sub = s[rows]
+        if k < n:
+            kth = np.partition(sub, n - k, axis=1)[:, n - k]
+        else:
+            kth = np.full(len(rows), -np.inf)
+        band = np.where(np.isfinite(kth), kth - ROUND_BAND, -np.inf)
+        mask = (sub >= band[:, None]) & finite[rows]
+        keep[rows] = mask
+        over = np.nonzero(mask.sum(axis=1) > k)[0]
+        for j in over:
+            i = rows[j]
+            keep[i] = False
+            keep[i, _select(s[i], ids, int(k))] = True
+    r, c = np.nonzero(keep)
+    return r, c
+
+
 def _search_bucket(
     q: dict, cand: pd.DataFrame, excl: pd.DataFrame | None, vec_cols, cid: str, cgroup: str | None, min_score=None
 ):
@@ -102,16 +131,15 @@ def _search_bucket(
         if ex_q is not None and len(ex_q):
             lo, hi = np.searchsorted(ex_q, [start, stop])
             s[ex_q[lo:hi] - start, ex_c[lo:hi]] = -np.inf
-        for i in range(stop - start):
-            if min_score is not None:
-                sel = np.nonzero(s[i] >= min_score)[0]
-            else:
-                sel = _select(s[i], cids, int(qk[start + i]))
-            if len(sel):
-                out_q.append(np.repeat(qids[start + i : start + i + 1], len(sel)))
-                out_c.append(cids[sel])
-                out_s.append(s[i, sel])
-                out_k.append(np.full(len(sel), qk[start + i], dtype=np.int32))
+        if min_score is not None:
+            rows, cols = np.nonzero(s >= min_score)
+        else:
+            rows, cols = _select_block(s, cids, qk[start:stop])
+        if len(rows):
+            out_q.append(qids[start + rows])
+            out_c.append(cids[cols])
+            out_s.append(s[rows, cols])
+            out_k.append(qk[start + rows].astype(np.int32))
     if not out_q:
         return None
     return pd.DataFrame(
