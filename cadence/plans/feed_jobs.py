@@ -189,7 +189,10 @@ def ingest(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Validate every record of every file under the fixed schema, binding
     columns by header name (case-insensitive). Returns ``(valid, quarantine)``:
     typed valid records, and ``(file_id, record_no, reason)`` for the rest."""
-    checked = bind_by_header(feed_records(feed, keep=("delivered_at",), header_lookup=FEED_NAMES))
+    # Both outputs filter on the computed reason; persisting the checked
+    # records keeps the filter from being pushed into the typing expressions,
+    # which would re-run them once per reference.
+    checked = bind_by_header(feed_records(feed, keep=("delivered_at",), header_lookup=FEED_NAMES)).persist()
     valid = checked.where(F.col("reason").isNull()).select(*INGEST_COLUMNS)
     quarantine = checked.where(F.col("reason").isNotNull()).select("file_id", "record_no", "reason")
     return valid, quarantine
