@@ -44,8 +44,11 @@ VERSION_COLUMNS = (
 def current_rows(tracks: DataFrame) -> DataFrame:
     """All rows of each track's current version (one per genre listing,
     exact copies included)."""
-    latest = F.max("ingested_at").over(Window.partitionBy("track_id"))
-    return tracks.withColumn("_latest", latest).where(F.col("ingested_at") == F.col("_latest")).drop("_latest")
+    # The max is combined map-side, so a track with very many copies never
+    # sits in one task; the semi-join on (track_id, ingested_at) is a plain
+    # shuffle join that adaptive execution can split when one key is hot.
+    latest = tracks.groupBy("track_id").agg(F.max("ingested_at").alias("ingested_at"))
+    return tracks.join(latest, ["track_id", "ingested_at"], "left_semi").select(*tracks.columns)
 
 
 def current_tracks(tracks: DataFrame, columns=None) -> DataFrame:

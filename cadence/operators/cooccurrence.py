@@ -4,16 +4,17 @@ A pair can only reach ``min_support`` baskets when each of its items does
 (the Apriori bound), so items below the threshold are dropped first. That
 removes most of the long tail before any pair is formed.
 
-The remaining items of a basket are numbered and cut into blocks of
-``block`` items; pairs are formed per (basket, block i, block j) with
-i <= j, so the work for one huge basket is spread over many tasks and no
-single join key holds more than ``block`` x ``block`` pairs. Counts are
+The remaining items of a basket are hashed into ``ceil(n / block)``
+blocks; pairs are formed per (basket, block i, block j) with i <= j, so the
+work for one huge basket is spread over many tasks and no single join key
+holds much more than ``block`` x ``block`` pairs. No step orders a basket's
+items, so a huge basket never has to sit whole in one task. Counts are
 combined map-side before the shuffle on the pair.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -24,21 +25,21 @@ def frequent_pairs(baskets: DataFrame, basket_col: str, item_col: str, min_suppo
     pairs_in = baskets.select(F.col(basket_col).alias("_b"), F.col(item_col).alias("_i")).distinct()
     support = pairs_in.groupBy("_i").agg(F.count(F.lit(1)).alias("_s")).where(F.col("_s") >= min_support)
     kept = pairs_in.join(support.select("_i"), "_i", "left_semi")
-    w = Window.partitionBy("_b").orderBy("_i")
-    numbered = kept.select(
-        "_b",
-        "_i",
-        F.floor((F.row_number().over(w) - 1) / F.lit(block)).cast("int").alias("_blk"),
-        F.count(F.lit(1)).over(Window.partitionBy("_b")).alias("_n"),
+    sizes = kept.groupBy("_b").agg(F.count(F.lit(1)).alias("_n"))
+    n_blocks = F.ceil(F.col("_n") / F.lit(block)).cast("int")
+    numbered = kept.join(sizes, "_b").select(
+        "_b", "_i", F.pmod(F.xxhash64("_i"), n_blocks).cast("int").alias("_blk"), (n_blocks - 1).alias("_last")
     )
-    last = F.floor((F.col("_n") - 1) / F.lit(block)).cast("int")
     left = numbered.select(
-        "_b", F.col("_i").alias("_a"), F.col("_blk").alias("_bi"), F.explode(F.sequence(F.col("_blk"), last)).alias("_bj")
+        "_b", F.col("_i").alias("_a"), F.col("_blk").alias("_bi"), F.explode(F.sequence(F.col("_blk"), F.col("_last"))).alias("_bj")
     )
     right = numbered.select(
         "_b", F.col("_i").alias("_c"), F.col("_blk").alias("_bj"), F.explode(F.sequence(F.lit(0), F.col("_blk"))).alias("_bi")
     )
-    joined = left.join(right, ["_b", "_bi", "_bj"]).where(F.col("_a") < F.col("_c"))
+    # Within one block keep each pair once (a < c); across blocks each pair
+    # meets exactly once, in either order.
+    joined = left.join(right, ["_b", "_bi", "_bj"]).where((F.col("_bi") < F.col("_bj")) | (F.col("_a") < F.col("_c")))
+    joined = joined.select(F.least("_a", "_c").alias("_a"), F.greatest("_a", "_c").alias("_c"))
     counts = joined.groupBy("_a", "_c").agg(F.count(F.lit(1)).alias("n"))
     return counts.where(F.col("n") >= min_support).select(
         F.col("_a").alias("item_a"), F.col("_c").alias("item_b"), F.col("n").alias("n_baskets")
