@@ -10,13 +10,14 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadence.functions.features import AUDIO_FEATURES, Z_COLUMNS, all_numbers
 from cadence.functions.text import norm_text
 from cadence.operators import catalog as cat
 from cadence.operators.kmeans import KMeansModel, fit_lowest_id
+from cadence.operators.ordinal import number_within
 from cadence.operators.scaling import ScalerModel, fit_scaler
 from cadence.sources import tables
 
@@ -72,6 +73,10 @@ def clustering(spark: SparkSession, tables_dir: str, k: int = N_CLUSTERS, max_it
     return Clustering(scaled, model, assigned)
 
 
+# Playlist positions per numbering task when a playlist is very long.
+POSITION_RANGE = 4096
+
+
 def clean_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Playlist items without repeats, local files or unknown tracks; each
     track once per playlist (lowest position, then earliest added_at), with
@@ -85,14 +90,15 @@ def clean_items(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.min(F.struct("position", "added_at")).alias("_first")
     )
     first = first.join(known, "track_id", "left_semi")
-    w = Window.partitionBy("playlist_id").orderBy(F.col("_first.position"), F.col("_first.added_at"), F.col("track_id"))
-    return first.select(
-        "playlist_id",
-        "track_id",
-        F.col("_first.position").alias("position"),
-        (F.row_number().over(w) - 1).cast("int").alias("new_position"),
-        F.col("_first.added_at").alias("added_at"),
+    flat = first.select(
+        "playlist_id", "track_id", F.col("_first.position").alias("position"), F.col("_first.added_at").alias("added_at")
+    )
+    # Numbered per range of positions, so a huge playlist spreads over many tasks.
+    numbered = number_within(
+        flat, "playlist_id", [F.col("position"), F.col("added_at"), F.col("track_id")],
+        F.floor(F.col("position") / F.lit(POSITION_RANGE)), "new_position",
     )
+    return numbered.select("playlist_id", "track_id", "position", F.col("new_position").cast("int"), "added_at")
 
 
 def distinct_requests(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 from cadence import storage
 from cadence.functions.features import AUDIO_FEATURES, Z_COLUMNS
 from cadence.operators.cooccurrence import frequent_pairs
+from cadence.operators.ordinal import number_within
 from cadence.operators.similarity import cosine_expr, top_k_cosine
-from cadence.plans.building_blocks import clean_items, clustering, mean_vectors, scaled_catalog
+from cadence.plans.building_blocks import POSITION_RANGE, clean_items, clustering, mean_vectors, scaled_catalog
 from cadence.sources import tables
 
 log = logging.getLogger(__name__)
@@ -99,12 +100,16 @@ def playlist_holdout_eval(spark: SparkSession, tables_dir: str, n: int = 20, min
     vector-bearing tracks), recommend ``n`` from the rest, and count how many
     hidden tracks come back."""
     scaled, members = _members_with_vectors(spark, tables_dir)
-    w = Window.partitionBy("playlist_id").orderBy("new_position")
-    sized = members.select(
-        "playlist_id", "track_id",
-        F.row_number().over(w).alias("_i"),
-        F.count(F.lit(1)).over(Window.partitionBy("playlist_id")).alias("_n"),
-    ).where(F.col("_n") >= min_tracks)
+    # Both the numbering and the playlist sizes avoid one window over a whole
+    # playlist, so a very long playlist is split over many tasks.
+    numbered = number_within(
+        members.select("playlist_id", "track_id", "new_position"), "playlist_id", [F.col("new_position")],
+        F.floor(F.col("new_position") / F.lit(POSITION_RANGE)), "_i0",
+    )
+    counts = members.groupBy("playlist_id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= min_tracks)
+    sized = numbered.join(counts, "playlist_id").select(
+        "playlist_id", "track_id", (F.col("_i0") + 1).alias("_i"), "_n"
+    )
     n_held = F.floor(F.col("_n") / 5)
     split = sized.withColumn("_held", F.col("_i") > F.col("_n") - n_held)
     kept = split.where(~F.col("_held")).select("playlist_id", "track_id")
