@@ -77,10 +77,10 @@ def clustering(spark: SparkSession, tables_dir: str, k: int = N_CLUSTERS, max_it
 POSITION_RANGE = 4096
 
 
-def clean_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+def kept_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Playlist items without repeats, local files or unknown tracks; each
-    track once per playlist (lowest position, then earliest added_at), with
-    ``new_position`` numbering the kept rows from 0 by position."""
+    track once per playlist with its lowest position, then earliest
+    added_at. Jobs that need no renumbering start here."""
     items = tables.playlist_items(spark, tables_dir).select("playlist_id", "track_id", "position", "added_at")
     known = tables.tracks(spark, tables_dir).select("track_id").distinct()
     # Collapse repeats per (playlist, track) first: that shuffle is keyed on
@@ -90,12 +90,17 @@ def clean_items(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.min(F.struct("position", "added_at")).alias("_first")
     )
     first = first.join(known, "track_id", "left_semi")
-    flat = first.select(
+    return first.select(
         "playlist_id", "track_id", F.col("_first.position").alias("position"), F.col("_first.added_at").alias("added_at")
     )
+
+
+def clean_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The kept playlist items with ``new_position`` numbering each
+    playlist's rows from 0 by position (then added_at, then track_id)."""
     # Numbered per range of positions, so a huge playlist spreads over many tasks.
     numbered = number_within(
-        flat, "playlist_id", [F.col("position"), F.col("added_at"), F.col("track_id")],
+        kept_items(spark, tables_dir), "playlist_id", [F.col("position"), F.col("added_at"), F.col("track_id")],
         F.floor(F.col("position") / F.lit(POSITION_RANGE)), "new_position",
     )
     return numbered.select("playlist_id", "track_id", "position", F.col("new_position").cast("int"), "added_at")

@@ -21,7 +21,7 @@ from cadence.functions.features import AUDIO_FEATURES, Z_COLUMNS
 from cadence.operators.cooccurrence import frequent_pairs
 from cadence.operators.ordinal import number_within
 from cadence.operators.similarity import cosine_expr, top_k_cosine
-from cadence.plans.building_blocks import POSITION_RANGE, clean_items, clustering, mean_vectors, scaled_catalog
+from cadence.plans.building_blocks import POSITION_RANGE, clean_items, clustering, kept_items, mean_vectors, scaled_catalog
 from cadence.sources import tables
 
 log = logging.getLogger(__name__)
@@ -58,7 +58,7 @@ def playlist_feature_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean raw audio features of each playlist over its clean tracks that
     have a scaled vector."""
     scaled = scaled_catalog(spark, tables_dir)
-    members = clean_items(spark, tables_dir).select("playlist_id", "track_id").join(scaled.raw, "track_id")
+    members = kept_items(spark, tables_dir).select("playlist_id", "track_id").join(scaled.raw, "track_id")
     return members.groupBy("playlist_id").agg(
         F.count(F.lit(1)).alias("n_tracks"), *[F.avg(f).alias(f"avg_{f}") for f in AUDIO_FEATURES]
     )
@@ -90,7 +90,7 @@ def playlist_continuation(spark: SparkSession, tables_dir: str, n: int = 10) ->
     """The next ``n`` tracks for every playlist: nearest by cosine to the
     mean of its clean vector-bearing tracks, never a track already in it."""
     scaled = scaled_catalog(spark, tables_dir)
-    items = clean_items(spark, tables_dir).select("playlist_id", "track_id")
+    items = kept_items(spark, tables_dir).select("playlist_id", "track_id")
     seeds = items.join(scaled.vectors.select("track_id"), "track_id")
     return continuation(seeds, items, scaled.vectors, n)
 
@@ -139,7 +139,7 @@ def similar_playlists(spark: SparkSession, tables_dir: str, n: int = 5) -> DataF
 def playlist_cluster_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of each sound cluster among a playlist's clustered tracks."""
     cl = clustering(spark, tables_dir)
-    items = clean_items(spark, tables_dir).select("playlist_id", "track_id")
+    items = kept_items(spark, tables_dir).select("playlist_id", "track_id")
     per = items.join(cl.assigned.select("track_id", "cluster"), "track_id").groupBy("playlist_id", "cluster").agg(
         F.count(F.lit(1)).alias("n_tracks")
     )
@@ -165,7 +165,7 @@ def track_playlist_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def track_cooccurrence(spark: SparkSession, tables_dir: str, min_playlists: int = 20) -> DataFrame:
     """Pairs of tracks held together by at least ``min_playlists`` clean
     playlists."""
-    items = clean_items(spark, tables_dir).select("playlist_id", "track_id")
+    items = kept_items(spark, tables_dir).select("playlist_id", "track_id")
     return frequent_pairs(items, "playlist_id", "track_id", min_playlists).toDF("track_a", "track_b", "n_playlists")
 
 
