@@ -12,10 +12,11 @@ one row per track and task crosses the network.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cadence.functions.text import genre_norm
+from cadence.operators.ordinal import number_within
 
 VERSION_COLUMNS = (
     "track_uri",
@@ -223,16 +224,19 @@ def version_history(tracks: DataFrame, feed_valid: DataFrame) -> DataFrame:
     versions = all_versions(
         tracks.select("track_id", "ingested_at", "genre", *VERSION_COLUMNS, "album_id"), feed_valid
     ).select("track_id", "version_at", "source", "_src_rank", "file_id", "record_no", "popularity")
-    w = Window.partitionBy("track_id").orderBy(
-        "version_at", "_src_rank", F.coalesce("file_id", F.lit(-1)), F.coalesce("record_no", F.lit(-1))
-    )
-    nxt = F.lead("version_at").over(w)
-    return versions.select(
+    # Versions are numbered per (track, hour of version_at) and linked to the
+    # next version by a join on (track, number), so a track with very many
+    # versions is spread over many tasks instead of one window.
+    order = [F.col("version_at"), F.col("_src_rank"), F.coalesce("file_id", F.lit(-1)), F.coalesce("record_no", F.lit(-1))]
+    numbered = number_within(versions, "track_id", order, F.floor(F.unix_seconds("version_at") / F.lit(3600)), "_no")
+    nxt = numbered.select(F.col("track_id").alias("_t"), (F.col("_no") - 1).alias("_prev"), F.col("version_at").alias("valid_to"))
+    linked = numbered.join(nxt, numbered["track_id"].eqNullSafe(nxt["_t"]) & (numbered["_no"] == nxt["_prev"]), "left")
+    return linked.select(
         "track_id",
-        F.row_number().over(w).cast("int").alias("version_no"),
+        (F.col("_no") + 1).cast("int").alias("version_no"),
         F.col("version_at").alias("valid_from"),
-        nxt.alias("valid_to"),
-        nxt.isNull().alias("is_current"),
+        "valid_to",
+        F.col("_prev").isNull().alias("is_current"),
         "source",
         "popularity",
     )
