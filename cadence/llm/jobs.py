@@ -16,13 +16,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadence.llm import chat, exact_dedup, html_text, ngram_join, packing, pseudonyms, quality, token_counts
+from cadence.llm import chat, exact_dedup, html_text, ngram_join, packing, pseudonyms, quality, substring_dedup, token_counts
 from cadence.llm.bpe import codec, read_vocabulary
 from cadence.llm.text_arrays import SPACES
 from cadence.sources.tables import read_table
 
 SEQUENCE_TOKENS = 2048
 SHINGLE_WORDS, SIMILAR_PERCENT = 3, 90
+REPEATED_BYTES = 100
 KEY_SETTING = "spark.cadence.pseudonyms.key"
 
 
@@ -92,6 +93,12 @@ def pack_table(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
     return packing.pack_documents(docs, read_vocabulary(vocabulary or vocabulary_file("byte_bpe_50k.json")), SEQUENCE_TOKENS)
 
 
+def unrepeated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without the passages that stand earlier in the corpus."""
+    left = substring_dedup.drop_repeated_substrings(read_table(spark, tables_dir, "documents"), REPEATED_BYTES)
+    return left.withColumn("kept", F.sha2("kept", 256)).withColumnRenamed("kept", "kept_sha256")
+
+
 def pseudonymized_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with personal data replaced by pseudonyms."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
