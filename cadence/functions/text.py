@@ -14,6 +14,11 @@ from pyspark.sql import functions as F
 WS = r"[ \t\n\x0B\f\r]"
 
 
+def lower(c: Column) -> Column:
+    """Lower-case, with one form of sigma, so that texts differing only in case become equal."""
+    return F.translate(F.lower(c), "ς", "σ")
+
+
 def strip_ws(c: Column) -> Column:
     """Remove leading and trailing white space."""
     return F.regexp_replace(c, rf"^{WS}+|{WS}+$", "")
@@ -26,12 +31,12 @@ def collapse_ws(c: Column, sep: str = " ") -> Column:
 
 def norm_text(c: Column) -> Column:
     """Lower-case, strip outer white space, and make each inner run one space."""
-    return collapse_ws(strip_ws(F.lower(c)))
+    return collapse_ws(strip_ws(lower(c)))
 
 
 def genre_norm(c: Column) -> Column:
     """Genre grouping key: outer white space removed, then lower-cased."""
-    return F.lower(strip_ws(c))
+    return lower(strip_ws(c))
 
 
 def genre_canonical(c: Column) -> Column:

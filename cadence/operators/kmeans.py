@@ -33,9 +33,6 @@ from pyspark.sql import functions as F
 
 DIST_DECIMALS = 9
 ROUND_SCALE = float(10**DIST_DECIMALS)
-# Largest number of per-task partial rows merged on the driver instead of
-# by a shuffle.
-MAX_DRIVER_PARTIALS = 100_000
 
 
 @dataclass(frozen=True)
@@ -139,20 +136,6 @@ def _per_cluster_sums(vectors: DataFrame, columns, models: dict[int, "KMeansMode
         yield pd.DataFrame(rows, columns=["k", "c", "n", "sq", "cost", *[f"s{i}" for i in range(d)]])
 
     parts = vectors.select(*cols).mapInPandas(partial, schema)
-    n_partial = vectors.rdd.getNumPartitions() * sum(len(c) for c in cents.values())
-    if n_partial <= MAX_DRIVER_PARTIALS:
-        # Few enough partial rows (tasks x clusters): merge them on the driver
-        # and save a shuffle stage per update.
-        merged: dict[tuple[int, int], list] = {}
-        for r in parts.collect():
-            key = (r["k"], r["c"])
-            vals = [r["n"], r["sq"], r["cost"], *[r[f"s{i}"] for i in range(d)]]
-            if key in merged:
-                merged[key] = [a + b for a, b in zip(merged[key], vals)]
-            else:
-                merged[key] = vals
-        names = ["n", "sq", "cost", *[f"s{i}" for i in range(d)]]
-        return [dict(k=k, c=c, **dict(zip(names, vals))) for (k, c), vals in merged.items()]
     return (
         parts.groupBy("k", "c")
         .agg(F.sum("n").alias("n"), F.sum("sq").alias("sq"), F.sum("cost").alias("cost"),

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +19,7 @@ from cadence.operators.kmeans import KMeansModel, fit_lowest_id
 from cadence.operators.ordinal import number_within
 from cadence.operators.scaling import ScalerModel, fit_scaler
 from cadence.sources import tables
+from cadence.storage import stored
 
 N_CLUSTERS = 8
 N_UPDATES = 20
@@ -42,19 +42,15 @@ class ScaledCatalog:
     scaler: ScalerModel
 
 
-def scaled_catalog(spark: SparkSession, tables_dir: str, persist: bool = True) -> ScaledCatalog:
+def scaled_catalog(spark: SparkSession, tables_dir: str) -> ScaledCatalog:
     """Fit the scaler on complete current tracks and scale them.
 
-    The raw complete rows are persisted: the scaler fit and every later scan
+    Both tables are stored for this run: the scaler fit and every later scan
     of the vectors reuse them instead of re-deduplicating the catalog.
     """
-    raw = complete_features(spark, tables_dir)
-    if persist:
-        raw = raw.persist(StorageLevel.MEMORY_AND_DISK)
+    raw = stored(complete_features(spark, tables_dir), "complete_features")
     scaler = fit_scaler(raw, AUDIO_FEATURES)
-    vectors = scaler.transform(raw, keep=("track_id",), suffix="_z")
-    if persist:
-        vectors = vectors.persist(StorageLevel.MEMORY_AND_DISK)
+    vectors = stored(scaler.transform(raw, keep=("track_id",), suffix="_z"), "scaled_features")
     return ScaledCatalog(raw, vectors, scaler)
 
 

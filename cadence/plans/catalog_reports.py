@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cadence.functions.features import AUDIO_FEATURES, UNIT_FEATURES, all_numbers, is_number, mean_skip_nan
-from cadence.functions.text import artist_names, genre_canonical, genre_norm, release_year, strip_ws
+from cadence.functions.text import lower, artist_names, genre_canonical, genre_norm, release_year, strip_ws
 from cadence.operators import catalog as cat
 from cadence.sources import tables
 
@@ -68,7 +68,7 @@ def lower_text(spark: SparkSession, tables_dir: str) -> DataFrame:
         "ingested_at",
         "genre",
         genre_norm(F.col("genre")).alias("genre_norm"),
-        F.lower("title").alias("title_lower"),
+        lower(F.col("title")).alias("title_lower"),
     )
 
 
@@ -228,7 +228,7 @@ def feature_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
     aggs = [F.stddev_samp(f).alias(f"sd_{i}") for i, f in enumerate(feats)]
     for i in range(len(feats)):
         for j in range(i + 1, len(feats)):
-            aggs.append(F.corr(feats[i], feats[j]).alias(f"c_{i}_{j}"))
+            aggs.append(F.covar_samp(feats[i], feats[j]).alias(f"c_{i}_{j}"))
     one = full.agg(*aggs)
 
     def defined(i):
@@ -241,7 +241,7 @@ def feature_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
                 val = F.when(defined(i), F.lit(1.0))
             else:
                 lo, hi = min(i, j), max(i, j)
-                val = F.when(defined(i) & defined(j), F.col(f"c_{lo}_{hi}"))
+                val = F.try_divide(F.col(f"c_{lo}_{hi}"), F.col(f"sd_{i}") * F.col(f"sd_{j}"))
             entries.append(F.struct(F.lit(a).alias("feature_a"), F.lit(b).alias("feature_b"), val.alias("corr")))
     return one.select(F.explode(F.array(*entries)).alias("_e")).select("_e.*")
 

@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from cadence import storage
 from cadence.functions.features import AUDIO_FEATURES, Z_COLUMNS, all_numbers
+from cadence.functions.text import release_year
 from cadence.operators import catalog as cat
 from cadence.sources import tables
 from cadence.sources.feed_csv import feed_headers, feed_records, split_fields, strip_bom
@@ -189,10 +190,10 @@ def ingest(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Validate every record of every file under the fixed schema, binding
     columns by header name (case-insensitive). Returns ``(valid, quarantine)``:
     typed valid records, and ``(file_id, record_no, reason)`` for the rest."""
-    # Both outputs filter on the computed reason; persisting the checked
+    # Both outputs filter on the computed reason; storing the checked
     # records keeps the filter from being pushed into the typing expressions,
     # which would re-run them once per reference.
-    checked = bind_by_header(feed_records(feed, keep=("delivered_at",), header_lookup=FEED_NAMES)).persist()
+    checked = storage.stored(bind_by_header(feed_records(feed, keep=("delivered_at",), header_lookup=FEED_NAMES)), "checked_records")
     valid = checked.where(F.col("reason").isNull()).select(*INGEST_COLUMNS)
     quarantine = checked.where(F.col("reason").isNotNull()).select("file_id", "record_no", "reason")
     return valid, quarantine
@@ -311,8 +312,8 @@ def catalog_checkpoint(spark: SparkSession, tables_dir: str, directory: str | No
     if directory is not None:
         storage.require_absolute(directory)
     directory = directory or storage.checkpoint_root(spark)
-    merged = merged_catalog(spark, tables_dir).select("track_id", "version_at", "source")
-    return checkpoint_table(merged, directory, "catalog_checkpoint")
+    merged = merged_catalog(spark, tables_dir).select(*cat.UPSERT_COLUMNS)
+    return checkpoint_table(merged, directory, "catalog_checkpoint").select("track_id", "version_at", "source")
 
 
 EXPORT_SCHEMA = "track_id bigint, title string, artists string, genres string, popularity int"
@@ -379,11 +380,9 @@ def catalog_csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:
 def catalog_partitioned_write(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the merged catalog partitioned by release year (``unknown``
     when the date has no year from 1900 to 2026); reruns replace the
-    partitions they write. Returns the rows per partition as written."""
+    table. Returns the rows per partition as written."""
     merged = merged_catalog(spark, tables_dir).select(*cat.UPSERT_COLUMNS)
-    head = F.substring("release_date", 1, 4)
-    year_ok = head.rlike(r"^[0-9]{4}$") & (head.cast("int") >= 1900) & (head.cast("int") <= 2026)
-    rows = merged.withColumn("release_year", F.when(year_ok, head).otherwise(F.lit("unknown")))
+    rows = merged.withColumn("release_year", F.coalesce(release_year(F.col("release_date")).cast("string"), F.lit("unknown")))
     out = storage.job_dir(spark, "catalog_by_year")
     write_by_year(rows, out)
     written = spark.read.parquet(out)
@@ -393,12 +392,14 @@ def catalog_partitioned_write(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def write_by_year(rows: DataFrame, path: str) -> None:
-    """Write rows partitioned by ``release_year``, replacing only the
-    partitions present in ``rows`` (dynamic partition overwrite)."""
+    """Replace the table at ``path`` with ``rows``, one folder per ``release_year``.
+
+    Rows of a year are brought together, but a year with very many is split
+    over several tasks. A year without rows any more loses its folder."""
     (
-        rows.repartition("release_year")
+        rows.hint("rebalance", "release_year")
         .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        .option("partitionOverwriteMode", "static")
         .partitionBy("release_year")
         .parquet(path)
     )

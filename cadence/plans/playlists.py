@@ -23,6 +23,7 @@ from cadence.operators.ordinal import number_within
 from cadence.operators.similarity import cosine_expr, top_k_cosine
 from cadence.plans.building_blocks import POSITION_RANGE, clean_items, clustering, kept_items, mean_vectors, scaled_catalog
 from cadence.sources import tables
+from cadence.storage import stored
 
 log = logging.getLogger(__name__)
 
@@ -188,7 +189,8 @@ def _misra_gries(batches, counters: int):
             cut = totals.nlargest(counters + 1).iloc[-1]
             totals = totals[totals > cut] - cut
         rows += [(int(k), int(v)) for k, v in totals.items()]
-    yield pd.DataFrame(rows, columns=["track_id", "n"]).astype({"n": np.int64})
+    ids, counts = zip(*rows)
+    yield pd.DataFrame({"track_id": pd.array(ids, dtype="Int64"), "n": np.array(counts, np.int64)})
 
 
 def approx_top_tracks(spark: SparkSession, tables_dir: str, min_share: float = 0.01, counters: int = 2000) -> DataFrame:
@@ -199,7 +201,7 @@ def approx_top_tracks(spark: SparkSession, tables_dir: str, min_share: float = 0
     skewed the data."""
     items = tables.playlist_items(spark, tables_dir).where(F.col("track_id").isNotNull()).select("track_id")
     summaries = items.mapInPandas(lambda it: _misra_gries(it, counters), "track_id bigint, n bigint")
-    merged = summaries.groupBy("track_id").agg(F.sum("n").alias("n")).persist()
+    merged = stored(summaries.groupBy("track_id").agg(F.sum("n").alias("n")), "track_counts")
     total = merged.where(F.col("track_id").isNull()).first()["n"] or 0
     slack = 1.0 / (counters + 1)
     picked = merged.where(F.col("track_id").isNotNull() & (F.col("n") >= (min_share - slack) * total))

@@ -28,6 +28,7 @@ from cadence.plans.building_blocks import (
 )
 from cadence.plans.catalog_reports import current_artists
 from cadence.sources import tables
+from cadence.storage import stored
 
 log = logging.getLogger(__name__)
 
@@ -172,7 +173,7 @@ def _playlists(spark, tables_dir, seeds: DataFrame, settings: DataFrame, cl, clu
     seeds' clusters)."""
     assigned = cl.assigned.select("track_id", *Z_COLUMNS, "cluster")
     # Seeds feed both the query means and the exclusions: resolve them once.
-    with_vec = seeds.join(assigned, "track_id").persist()
+    with_vec = stored(seeds.join(assigned, "track_id"), "request_seeds")
     means = with_vec.groupBy("request_id").agg(
         *[F.avg(c).alias(c) for c in Z_COLUMNS], F.collect_set("cluster").alias("_seed_clusters")
     )

@@ -13,7 +13,7 @@ import re
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -38,9 +38,22 @@ def checkpoint_root(spark: SparkSession) -> str:
             "no checkpoint folder: set spark.checkpoint.dir (or call "
             "SparkContext.setCheckpointDir) to a folder shared by the cluster"
         )
+    if re.search(r"(^|/)~", root):
+        raise ValueError(f"checkpoint folder {root!r} holds a '~', which is never expanded")
     return root.rstrip("/")
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to the shared checkpoint folder and read back.
+
+    Several later reads then share one computation. Unlike a cached table it
+    belongs to this run alone, so the next run sees new input files.
+    """
+    path = job_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def job_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder for one run of the job ``name``."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
