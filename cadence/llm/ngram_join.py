@@ -8,17 +8,19 @@ that follow from the sizes of the sets find them:
 1. Documents in a link have sizes in the ratio of the threshold at least, so
    they lie in the same or in neighbouring size classes.
 2. Their sets differ in at most H n-grams, H following from the size class.
-   Cut the columns into H + 1 ranges: two linked documents agree on one whole
-   range. Documents that agree on no range are never compared.
+   Cut the columns into more than H ranges: two linked documents agree on one
+   whole range. Documents that agree on no range are never compared.
 
-What agrees on a range falls into candidate clusters. For each cluster the
-product is taken in blocks of bounded size, adding up overlaps column by
+What agrees on a range falls into candidate clusters. A short sketch of each set
+bounds from below in how many n-grams two sets differ, and splits the clusters
+further. For each cluster left the product is taken in blocks of bounded size, adding up overlaps column by
 column, and cells below the bound of their pair are discarded. The result is
 exact up to collisions of 64-bit hashes.
 """
 
 from __future__ import annotations
 
+import math
 from bisect import bisect_right
 from functools import lru_cache
 
@@ -32,7 +34,8 @@ from cadence.llm.text_arrays import LOWER, mix, utf8_slices, word_hashes, word_s
 from cadence.storage import job_dir
 
 BLOCK_GRAMS = 1 << 19
-BLOCK_ROWS = 2048
+BLOCK_ROWS = 1024
+SKETCH_GRAMS = 1 << 22
 FAMILIES = 4
 PAIRS_AT_ONCE = 1 << 22
 
@@ -77,35 +80,49 @@ def size_classes(percent: int, most: int = 1 << 31) -> list[int]:
 
 
 @lru_cache(maxsize=4096)
-def column_ranges(size_class: int, percent: int) -> np.ndarray:
-    """Inner bounds of the hash ranges for pairs whose smaller set is in ``size_class``."""
-    small = size_classes(percent)[size_class + 1] - 1
+def column_ranges(size_class: int, percent: int) -> tuple[np.ndarray, int]:
+    """Inner bounds of the hash ranges for pairs whose smaller set is in ``size_class``, and a number of spare ranges.
+
+    Two linked sets agree on one range more than the spare ones. So they agree on
+    a range with grams in it, unless both have more empty ranges than that. The
+    number of spare ranges is what sets of the class rarely exceed.
+    """
+    least = size_classes(percent)
+    small = least[size_class + 1] - 1
     differ = (small + small * 100 // percent) * (100 - percent) // (100 + percent)
-    return np.array([k * 2**64 // (differ + 1) for k in range(1, differ + 1)], np.uint64)
+    spare = 0
+    for _ in range(8):
+        count = differ + 1 + spare
+        empty = count * math.exp(-least[size_class] / count)
+        spare = min(differ // 4, math.ceil(empty + 2 * math.sqrt(empty)))
+    count = differ + 1 + spare
+    return np.array([k * 2**64 // count for k in range(1, count)], np.uint64), spare
 
 
 def range_keys(grams: np.ndarray, percent: int) -> np.ndarray:
     """Keys of which two linked sets share at least one.
 
-    One key per hash range, made from all grams in it. An empty range says
-    little, so a set with one also gets the keys of another hash family, and so
-    on; only the last family has keys for empty ranges.
+    One key per hash range with grams in it, made from all of them. A set with
+    more empty ranges than there are to spare also gets the keys of another hash
+    family, and so on; only the last family has keys for empty ranges.
     """
     own = bisect_right(size_classes(percent), len(grams)) - 1
     keys = []
     for size_class in (own, own - 1) if own else (own,):
+        inner, spare = column_ranges(size_class, percent)
         for family in range(FAMILIES):
             hashes = grams if not family else np.sort(mix(grams + np.uint64(family)))
-            inner = column_ranges(size_class, percent)
             cuts = np.concatenate(([0], np.searchsorted(hashes, inner), [len(hashes)]))
             sums = np.zeros(len(hashes) + 1, np.uint64)
             np.cumsum(mix(hashes), out=sums[1:])
             made = mix(mix(sums[cuts[1:]] - sums[cuts[:-1]]) + np.arange(len(cuts) - 1, dtype=np.uint64) + np.uint64((size_class * FAMILIES + family) << 32))
             full = cuts[1:] > cuts[:-1]
-            if full.all() or family == FAMILIES - 1:
+            if family == FAMILIES - 1:
                 keys.append(made)
                 break
             keys.append(made[full])
+            if len(full) - full.sum() <= spare:
+                break
     return np.concatenate(keys)
 
 
@@ -129,6 +146,11 @@ def linked_rows(sets: list[np.ndarray], sides: np.ndarray, percent: int) -> tupl
         return rows[:0], rows[:0]
     overlap = _overlaps(owner[shared], columns[shared], len(rows)).astype(np.int64)
     links = overlap * (100 + percent) >= percent * (sizes[:, None] + sizes[None, :])
+    return _hung(links, rows, sides)
+
+
+def _hung(links: np.ndarray, rows: np.ndarray, sides: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Rows that reach a lesser one by links, each with the least; with two sides only links between them count."""
     if sides.any():
         links &= sides[rows][:, None] != sides[rows][None, :]
     np.fill_diagonal(links, True)
@@ -143,6 +165,28 @@ def linked_rows(sets: list[np.ndarray], sides: np.ndarray, percent: int) -> tupl
     return rows[hung], rows[least[hung]]
 
 
+def parity_sketch(grams: np.ndarray) -> bytes:
+    """One bit per bucket: whether an odd number of grams falls into it.
+
+    Two sketches differ in no more bits than the sets differ in grams. There are
+    two to four buckets per gram; halves of a sketch combine into the next smaller one.
+    """
+    buckets = 1 << max(8, (2 * len(grams)).bit_length())
+    return np.packbits((np.bincount((grams & np.uint64(buckets - 1)).astype(np.int64), minlength=buckets) & 1).astype(bool)).tobytes()
+
+
+def similar_sketches(sketches: list[bytes], sizes: np.ndarray, sides: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Like ``linked_rows``, for pairs whose sketches leave room for a link."""
+    width = min(map(len, sketches))
+    bits = np.empty((len(sketches), 8 * width), np.float32)
+    for row, sketch in enumerate(sketches):
+        bits[row] = np.unpackbits(np.bitwise_xor.reduce(np.frombuffer(sketch, np.uint8).reshape(-1, width), axis=0))
+    ones = bits.sum(axis=1)
+    differ = ones[:, None] + ones[None, :] - 2 * (bits @ bits.T)
+    links = differ * (100 + percent) <= (100 - percent) * (sizes[:, None] + sizes[None, :])
+    return _hung(links, np.arange(len(sketches)), sides)
+
+
 def _overlaps(owner: np.ndarray, columns: np.ndarray, n: int) -> np.ndarray:
     """Product of the incidence matrix with its transpose, as counts per pair of rows.
 
@@ -189,34 +233,48 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str
     spark = docs.sparkSession
     source = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("body"))
 
+    def measured(batches):
+        for batch in batches:
+            for row, data, offsets in utf8_slices(batch.column("body")):
+                sets = gram_sets(data, offsets, n)
+                prints = [int(s.sum()).to_bytes(8) + int(mix(s + np.uint64(1)).sum()).to_bytes(8) for s in sets]
+                yield pa.RecordBatch.from_arrays([batch.column("id").slice(row, len(sets)), pa.array([len(s) for s in sets], pa.int64()), pa.array(prints, pa.binary()), pa.array(map(parity_sketch, sets), pa.binary())], ["id", "n_shingles", "print", "sketch"])
+
     def keyed(batches):
         for batch in batches:
             for row, data, offsets in utf8_slices(batch.column("body")):
                 sets = gram_sets(data, offsets, n)
-                keys = [range_keys(s, percent).view(np.int64) if len(s) else np.zeros(0, np.int64) for s in sets]
-                ends = np.cumsum([0, *map(len, keys)])
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        batch.column("id").slice(row, len(sets)),
-                        pa.array([len(s) for s in sets], pa.int64()),
-                        pa.array([int(s.sum()).to_bytes(8) + int(mix(s + np.uint64(1)).sum()).to_bytes(8) for s in sets], pa.binary()),
-                        pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(keys))),
-                    ],
-                    ["id", "n_shingles", "print", "keys"],
-                )
-
-    path = job_dir(spark, "gram-sets")
-    source.mapInArrow(keyed, "id long, n_shingles long, print binary, keys array<long>").write.parquet(path)
-    sets = spark.read.parquet(path)
+                keys = [range_keys(s, percent) if len(s) else s for s in sets]
+                ids = np.repeat(batch.column("id").to_numpy(zero_copy_only=False)[row : row + len(sets)], [len(k) for k in keys])
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys).view(np.int64)), pa.array(ids, pa.int64())], ["key", "id"])
+
+    folder = job_dir(spark, "near-duplicates")
+    source.mapInArrow(measured, "id long, n_shingles long, print binary, sketch binary").write.parquet(f"{folder}/sets")
+    sets = spark.read.parquet(f"{folder}/sets")
     same = sets.where("n_shingles > 0").groupBy("n_shingles", "print").agg(F.min("id").alias("first"))
-    members = sets.select("id", "n_shingles", "print").join(same, ["n_shingles", "print"], "left").select("id", "n_shingles", F.coalesce("first", "id").alias("first"))
+    joined = sets.join(same, ["n_shingles", "print"], "left").select("id", "n_shingles", F.coalesce("first", "id").alias("first"))
+    joined.write.parquet(f"{folder}/members")
+    members = spark.read.parquet(f"{folder}/members")
+
+    keys = source.mapInArrow(keyed, "key long, id long")
+    keys.join(keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key"), "key").write.parquet(f"{folder}/keys")
+    shared = spark.read.parquet(f"{folder}/keys")
+    hubs = shared.groupBy("key").agg(F.min("id").alias("hub"))
+    candidates = shared.join(hubs, "key").where("id > hub").select("id", "hub").distinct()
+    first_of = [members.select(F.col("id").alias(name), F.col("first").alias(end)) for name, end in (("id", "a"), ("hub", "b"))]
+    clusters = connected_components(candidates.join(first_of[0], "id").join(first_of[1], "hub").select("a", "b"))
+
+    def likely(table: pa.Table) -> pa.Table:
+        table = table.sort_by("id")
+        ids, sketches = table.column("id").to_numpy(), table.column("sketch").to_pylist()
+        found, least = similar_sketches(sketches, table.column("n_shingles").to_numpy(), table.column("side").to_numpy(), percent)
+        return pa.table({"a": ids[found], "b": ids[least]})
 
-    distinct = sets.join(same.select(F.col("first").alias("id")), "id", "left_semi")
-    keys = distinct.select("id", F.explode("keys").alias("key"))
-    hubs = keys.groupBy("key").agg(F.min("id").alias("hub"), F.max("id").alias("last")).where("hub < last").select("key", "hub")
-    clusters = connected_components(keys.join(hubs, "key").where("id > hub").select(F.col("id").alias("a"), F.col("hub").alias("b")).distinct())
+    sketched = _blocks(clusters.join(members, F.col("node") == F.col("id")).select("id", "component", "n_shingles"), percent, SKETCH_GRAMS)
+    pairs = sketched.join(sets.select("id", "n_shingles", "sketch"), "id").select("id", "n_shingles", "sketch", F.inline("blocks")).groupBy("block").applyInArrow(likely, "a long, b long")
+    clusters = connected_components(pairs)
 
-    blocks = _blocks(clusters.join(sets.select("id", "n_shingles"), F.col("node") == F.col("id")).select("id", "component", "n_shingles"), percent)
+    blocks = _blocks(clusters.join(members, F.col("node") == F.col("id")).select("id", "component", "n_shingles"), percent, BLOCK_GRAMS)
 
     def with_grams(batches):
         for batch in batches:
@@ -245,7 +303,7 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str
     )
 
 
-def _blocks(clusters: DataFrame, percent: int) -> DataFrame:
+def _blocks(clusters: DataFrame, percent: int, most_grams: int) -> DataFrame:
     """The blocks of the product that each candidate takes part in, as ``(block, side)`` pairs.
 
     A small cluster is one block. In a large one each size class is dealt into
@@ -254,7 +312,7 @@ def _blocks(clusters: DataFrame, percent: int) -> DataFrame:
     bounds = F.array(*(F.lit(b) for b in size_classes(percent)))
     rows = clusters.withColumn("class", F.size(F.filter(bounds, lambda b: b <= F.col("n_shingles"))))
     grams, count = F.sum("n_shingles"), F.count("*")
-    parts = F.greatest(F.ceil(grams / BLOCK_GRAMS), F.ceil(count / BLOCK_ROWS))
+    parts = F.greatest(F.ceil(grams / most_grams), F.ceil(count / BLOCK_ROWS))
     large = rows.groupBy("component").agg(parts.alias("all")).where("all > 1").select("component")
     split = rows.join(large, "component").groupBy("component", "class").agg(parts.cast("int").alias("parts"))
     shifted = [split.select("component", (F.col("class") + by).alias("class"), F.col("parts").alias(name)) for by, name in ((0, "same"), (-1, "above"), (1, "below"))]
