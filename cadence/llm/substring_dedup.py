@@ -216,7 +216,8 @@ def drop_repeated_substrings(docs: DataFrame, length: int = 100, id_col: str = "
     if length < GRAM_BYTES + 8:
         raise ValueError(f"length must be at least {GRAM_BYTES + 8}")
     spark = docs.sparkSession
-    source = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("body"))
+    # the condition makes both joins below read one and the same shuffle of the texts
+    source = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("body")).where("id is not null")
 
     def cut(batches):
         for batch in batches:
