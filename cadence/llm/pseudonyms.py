@@ -9,6 +9,8 @@ without the key can go back. Everything is made of built-in SQL functions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,7 +26,15 @@ DATE = r"(?<![\d./-])(?:\d{4}-\d{2}-\d{2}|\d{2}/\d{2}/\d{4}|\d{2}\.\d{2}\.\d{4})
 ADDRESS = r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)\.){3}(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)(?!\d|\.\d)"
 CARD = r"(?<!\d)(?:\d{13,19}|\d{4}([ -])\d{4}\1\d{4}\1\d{4})(?!\d)"
 SECRET = r"(?<![\p{L}\d])(?:[0-9a-f]{32,64}|[0-9A-F]{32,64})(?![\p{L}\d])"
-PERSONAL = "|".join((EMAIL, PHONE, TAX_NUMBER, DATE, ADDRESS, CARD, SECRET))
+#: Any of them; a glance at the next characters spares most places the slower patterns.
+PERSONAL = rf"{EMAIL}|(?=[\d+(])(?:{'|'.join((PHONE, TAX_NUMBER, DATE, ADDRESS, CARD))})|(?=[\da-fA-F]{{8}}){SECRET}"
+#: Stands around each match while a text is taken apart; doubled where the text holds it already.
+MARK = "\x01"
+
+
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
 def _draw(key: str, kind: str, step: int, value: Column) -> Column:
@@ -53,11 +63,15 @@ def feistel(left: Column, right: Column, left_size: Column, right_size: Column,
 
 def permuted_digits(digits: Column, key: str, kind: str) -> Column:
     """Another string of as many digits (2 to 18), one to one."""
-    half = F.floor(F.length(digits) / 2).cast("int")
-    rest = F.length(digits) - half
     ten = lambda n: F.rpad(F.lit("1"), n + 1, "0").cast("long")
-    made = feistel(F.substring(digits, F.lit(1), half), F.substring(digits, half + 1, rest), ten(half), ten(rest), key, kind)
-    return F.concat(F.lpad(made["l"].cast("string"), half, "0"), F.lpad(made["r"].cast("string"), rest, "0"))
+
+    def permuted(digits: Column) -> Column:
+        half = F.floor(F.length(digits) / 2).cast("int")
+        rest = F.length(digits) - half
+        made = feistel(F.substring(digits, F.lit(1), half), F.substring(digits, half + 1, rest), ten(half), ten(rest), key, kind)
+        return let(made, lambda pair: F.concat(F.lpad(pair["l"].cast("string"), half, "0"), F.lpad(pair["r"].cast("string"), rest, "0")))
+
+    return let(digits, permuted)
 
 
 def check_digit(digits: Column) -> Column:
@@ -84,8 +98,8 @@ def _laid_out(digits: Column, like: Column) -> Column:
 def _card(found: Column, key: str) -> Column:
     digits = F.regexp_replace(found, r"\D", "")
     body, last = F.substring(digits, F.lit(1), F.length(digits) - 1), F.substring(digits, -1, 1).cast("int")
-    made = permuted_digits(body, key, "card")
-    return _laid_out(F.concat(made, F.pmod(check_digit(made) + last - check_digit(body), F.lit(10)).cast("string")), found)
+    whole = lambda made: F.concat(made, F.pmod(check_digit(made) + last - check_digit(body), F.lit(10)).cast("string"))
+    return _laid_out(let(permuted_digits(body, key, "card"), whole), found)
 
 
 def _phone(found: Column, key: str) -> Column:
@@ -99,17 +113,21 @@ def _address(found: Column, key: str) -> Column:
     part = lambda n: F.split_part(found, F.lit("."), F.lit(n)).cast("int")
     made = feistel(part(1) * 256 + part(2), part(3) * 256 + part(4), F.lit(65536), F.lit(65536), key, "address")
     half = lambda n: F.concat_ws(".", F.floor(n / 256), n % 256)
-    return F.concat_ws(".", half(made["l"]), half(made["r"]))
+    return let(made, lambda pair: F.concat_ws(".", half(pair["l"]), half(pair["r"])))
 
 
 def _date(found: Column, key: str) -> Column:
     """A valid date from 1900 to 2100 becomes another one; anything else stays."""
+    first, (parts, size) = F.lit(FIRST_DAY).cast("date"), DAY_PARTS
+
+    def moved(day: Column) -> Column:
+        made = feistel(F.floor(day / size), day % size, F.lit(parts), F.lit(size), key, "date")
+        return let(made, lambda pair: F.date_add(first, (pair["l"] * size + pair["r"]).cast("int")))
+
     result = found
     for pattern in ("MM/dd/yyyy", "dd.MM.yyyy", "dd/MM/yyyy", "yyyy-MM-dd"):
-        day = F.datediff(F.try_to_timestamp(found, F.lit(pattern)).cast("date"), F.lit(FIRST_DAY).cast("date"))
-        made = feistel(F.floor(day / DAY_PARTS[1]), day % DAY_PARTS[1], F.lit(DAY_PARTS[0]), F.lit(DAY_PARTS[1]), key, "date")
-        moved = F.date_add(F.lit(FIRST_DAY).cast("date"), (made["l"] * DAY_PARTS[1] + made["r"]).cast("int"))
-        result = F.when(day.between(0, DAY_PARTS[0] * DAY_PARTS[1] - 1), F.date_format(moved, pattern)).otherwise(result)
+        day = F.datediff(F.try_to_timestamp(found, F.lit(pattern)).cast("date"), first)
+        result = F.when(day.between(0, parts * size - 1), F.date_format(let(day, moved), pattern)).otherwise(result)
     return result
 
 
@@ -147,9 +165,14 @@ def pseudonymize(docs: DataFrame, key: str, text_col: str = "text", count_col: s
     with the number of replacements. Null and empty texts stay as they are, other
     columns and repeated rows pass through. Rows are handled alone, without a shuffle.
     """
-    text = F.col(f"`{text_col}`")
-    found = F.regexp_extract_all(text, F.lit(PERSONAL), F.lit(0))
-    between = F.split(text, PERSONAL, -1)
-    replaced = F.array_join(F.zip_with(between, F.transform(found, lambda m: pseudonym(m, key)), lambda gap, m: F.concat(gap, F.coalesce(m, F.lit("")))), "")
-    counted = docs.withColumn(count_col, F.coalesce(F.size(found), F.lit(0))) if count_col else docs
-    return counted.withColumn(text_col, F.when(text.rlike(r"[@\d]"), replaced).otherwise(text))
+    marked = F.regexp_replace(F.replace(F.col(f"`{text_col}`"), F.lit(MARK), F.lit(MARK * 2)), PERSONAL, f"{MARK}$0{MARK}")
+    pieces = "".join(docs.columns) + "_"  # longer than any other column's name
+    taken_apart = docs.withColumn(pieces, F.split(marked, MARK, -1))
+
+    def written(piece: Column, at: Column) -> Column:
+        return F.when(at % 2 == 0, piece).when(piece == "", MARK).otherwise(F.coalesce(pseudonym(piece, key), F.lit("")))
+
+    if count_col:
+        matches = F.filter(F.col(f"`{pieces}`"), lambda piece, at: (at % 2 == 1) & (piece != ""))
+        taken_apart = taken_apart.withColumn(count_col, F.greatest(F.size(matches), F.lit(0)))
+    return taken_apart.withColumn(text_col, F.array_join(F.transform(F.col(f"`{pieces}`"), written), "")).drop(pieces)
