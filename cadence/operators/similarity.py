@@ -4,13 +4,10 @@
 
 Plan:
 
-1. The query side (seeds, playlists, artists) is collected behind a size
-   check and broadcast as a normalised matrix; above the bound it is split
-   into chunks that are searched one after another.
-2. Candidates are hash-bucketed on their id (bucket size bounded, so no task
-   holds an unbounded group). When exclusions are given, the (query,
-   candidate) pairs to skip are shuffled to the same buckets and both sides
-   are co-grouped.
+1. Queries and candidates are both hashed into blocks of bounded size, and
+   every block of queries meets every bucket of candidates in a task of its own.
+2. The (query, candidate) pairs to skip travel with the queries, to the one task
+   where both meet, so a candidate that every query skips is spread as well.
 3. Inside a bucket, numpy scores query blocks against the bucket's
    candidates with one matrix product per block and keeps, per query, every
    candidate that can still reach the global top k (a superset that includes
@@ -28,6 +25,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cadence.storage import stored
+
 # Scores within this distance of the k-th best raw score may round to the
 # same 6-decimal value and so are kept for the exact final ordering.
 ROUND_BAND = 1.5e-6
@@ -152,18 +151,13 @@ def _search_bucket(
     )
 
 
-def _one_side(run):
-    def search(cand_pdf):
-        return run(cand_pdf)
-
-    return search
-
-
-def _two_sides(run):
-    def search(cand_pdf, excl_pdf):
-        return run(cand_pdf, excl_pdf)
-
-    return search
+def _allowed(groups: pd.Series, n_groups: int | None) -> np.ndarray:
+    """One row per query, true at the candidate groups it may take from."""
+    n = n_groups or 1 + max((int(g) for row in groups if row is not None for g in row if g is not None), default=0)
+    allowed = np.zeros((len(groups), n), dtype=bool)
+    for i, row in enumerate(groups):
+        allowed[i, [int(g) for g in (row if row is not None else ()) if g is not None and 0 <= g < n]] = True
+    return allowed
 
 
 def top_k_cosine(
@@ -177,7 +171,7 @@ def top_k_cosine(
     query_groups: str | None = None,
     cand_group: str | None = None,
     n_groups: int | None = None,
-    max_query_rows: int = 500_000,
+    rows_per_block: int = 20_000,
     rows_per_bucket: int = 50_000,
     min_rows_per_bucket: int = 5_000,
     min_score: float | None = None,
@@ -196,80 +190,58 @@ def top_k_cosine(
     a score at least ``min_score`` is returned as ``(query_id, cand_id,
     score)``.
     """
-    spark = queries.sparkSession
     vec_cols = list(vec_cols)
     qtype = dict(queries.dtypes)[query_id]
     ctype = dict(candidates.dtypes)[cand_id]
     k_col = F.col(k).cast("int") if isinstance(k, str) else F.lit(int(k))
-    qsel = [F.col(query_id).alias("_qid"), k_col.alias("_k"), *[F.col(c).cast("double").alias(c) for c in vec_cols]]
-    if query_groups is not None:
-        qsel.append(F.col(query_groups).alias("_groups"))
-    # The query side is collected below anyway; persisting it means its
-    # lineage runs once for the size check and the collect.
-    qdf = queries.select(*qsel).persist()
-    n_q = qdf.count()
-    if n_q == 0:
-        if min_score is not None:
-            return spark.createDataFrame([], f"{query_id} {qtype}, {cand_id} {ctype}, score double")
-        return spark.createDataFrame([], f"{query_id} {qtype}, rank int, {cand_id} {ctype}, score double")
-    n_chunks = max(1, math.ceil(n_q / max_query_rows))
+    groups = F.lit(None) if query_groups is None else F.col(query_groups)
+    vectors = [F.col(c).cast("double").alias(c) for c in vec_cols]
+    qdf = stored(
+        queries.select(F.col(query_id).alias("_qid"), F.coalesce(k_col, F.lit(0)).alias("_k"), *vectors, groups.cast("array<int>").alias("_groups")),
+        "query_vectors",
+    )
+    group = F.lit(None) if cand_group is None else F.col(cand_group)
+    cdf = candidates.select(F.col(cand_id).alias("_cid"), *vectors, group.cast("int").alias("_group"))
 
-    csel = [F.col(cand_id).alias("_cid"), *[F.col(c).cast("double").alias(c) for c in vec_cols]]
-    if cand_group is not None:
-        csel.append(F.col(cand_group).cast("int").alias("_group"))
-    cdf = candidates.select(*csel)
     n_c = cdf.count()
-    default_par = spark.sparkContext.defaultParallelism
-    n_buckets = max(1, math.ceil(n_c / rows_per_bucket), min(default_par, math.ceil(n_c / min_rows_per_bucket)))
-    bucket = F.pmod(F.xxhash64(F.col("_cid")), F.lit(n_buckets))
-    cdf = cdf.withColumn("_b", bucket)
-    edf = None
-    if exclude is not None:
-        edf = exclude.select(F.col("_q"), F.col("_c")).withColumn("_b", F.pmod(F.xxhash64(F.col("_c")), F.lit(n_buckets)))
+    parallel = candidates.sparkSession.sparkContext.defaultParallelism
+    n_buckets = max(1, math.ceil(n_c / rows_per_bucket), min(parallel, math.ceil(n_c / min_rows_per_bucket)))
+    n_blocks = max(1, math.ceil(qdf.count() / rows_per_block))
 
-    out_schema = f"_qid {qtype}, _cid {ctype}, score double, _k int"
-    cgroup = "_group" if cand_group is not None else None
-    pieces = []
-    for chunk in range(n_chunks):
-        part = qdf if n_chunks == 1 else qdf.where(F.pmod(F.xxhash64("_qid"), F.lit(n_chunks)) == chunk)
-        pdf = part.toPandas()
-        if len(pdf) == 0:
-            continue
-        allowed = None
-        if query_groups is not None:
-            g = n_groups or (int(max((max(x) if x is not None and len(x) else -1) for x in pdf["_groups"])) + 1)
-            allowed = np.zeros((len(pdf), max(g, 1)), dtype=bool)
-            for i, gs in enumerate(pdf["_groups"]):
-                if gs is not None:
-                    for x in gs:
-                        if x is not None and 0 <= int(x) < allowed.shape[1]:
-                            allowed[i, int(x)] = True
-        payload = {
-            "ids": pdf["_qid"].to_numpy(),
-            "vec": _unit_rows(pdf[vec_cols].to_numpy(dtype=np.float64)),
-            "k": pdf["_k"].fillna(0).to_numpy(dtype=np.int64),
-            "allowed": allowed,
-        }
-        bc = spark.sparkContext.broadcast(payload)
+    def part(value, n):
+        return F.pmod(F.xxhash64(value), F.lit(n)).cast("int")
 
-        def run(cand_pdf, excl_pdf=None, _bc=bc):
-            q = dict(_bc.value)
-            q["pos"] = pd.Index(q["ids"])
-            res = _search_bucket(q, cand_pdf, excl_pdf, vec_cols, "_cid", cgroup, min_score)
-            return res if res is not None else pd.DataFrame(
-                {"_qid": pd.Series([], dtype=object), "_cid": pd.Series([], dtype=object),
-                 "score": pd.Series([], dtype="float64"), "_k": pd.Series([], dtype="int32")}
-            )
+    def every(n):
+        return F.sequence(F.lit(0), F.lit(n - 1))
 
-        if edf is None:
-            found = cdf.groupBy("_b").applyInPandas(_one_side(run), out_schema)
-        else:
-            found = cdf.groupBy("_b").cogroup(edf.groupBy("_b")).applyInPandas(_two_sides(run), out_schema)
-        pieces.append(found)
-    qdf.unpersist()
-    found = pieces[0]
-    for p in pieces[1:]:
-        found = found.unionByName(p)
+    # A pair to skip is a query row with ``_skip`` set and the candidate in ``_c``;
+    # no id is ever null, as pandas would turn whole numbers into floats.
+    asked = qdf.select("*", F.lit(False).alias("_skip"), F.lit("0").cast(ctype).alias("_c"), F.explode(every(n_buckets)).alias("_b"))
+    if exclude is not None:
+        pairs = exclude.where(F.col("_q").isNotNull() & F.col("_c").isNotNull())
+        asked = asked.unionByName(pairs.select(
+            F.col("_q").cast(qtype).alias("_qid"), F.lit(0).alias("_k"), *[F.lit(0.0).alias(c) for c in vec_cols],
+            F.lit(None).cast("array<int>").alias("_groups"), F.lit(True).alias("_skip"), F.col("_c").cast(ctype).alias("_c"),
+            part(F.col("_c").cast(ctype), n_buckets).alias("_b"),
+        ))
+    asked = asked.withColumn("_block", part(F.col("_qid"), n_blocks))
+    offered = cdf.select("*", part(F.col("_cid"), n_buckets).alias("_b"), F.explode(every(n_blocks)).alias("_block"))
+
+    def search(cand, rows):
+        own, skipped = rows[~rows["_skip"]], rows[rows["_skip"]]
+        q = {
+            "ids": own["_qid"].to_numpy(),
+            "pos": pd.Index(own["_qid"]),
+            "vec": _unit_rows(own[vec_cols].to_numpy(dtype=np.float64)),
+            "k": own["_k"].to_numpy(dtype=np.int64),
+            "allowed": None if query_groups is None else _allowed(own["_groups"], n_groups),
+        }
+        pairs = pd.DataFrame({"_q": skipped["_qid"], "_c": skipped["_c"]})
+        found = _search_bucket(q, cand, pairs, vec_cols, "_cid", None if cand_group is None else "_group", min_score)
+        return pd.DataFrame(columns=["_qid", "_cid", "score", "_k"]) if found is None else found
+
+    meeting = offered.groupBy("_block", "_b").cogroup(asked.groupBy("_block", "_b"))
+    found = meeting.applyInPandas(search, f"_qid {qtype}, _cid {ctype}, score double, _k int")
     if min_score is not None:
         return found.select(F.col("_qid").alias(query_id), F.col("_cid").alias(cand_id), "score")
     w = Window.partitionBy("_qid").orderBy(F.round("score", 6).desc(), F.col("_cid").asc())

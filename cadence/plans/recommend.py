@@ -1,9 +1,8 @@
 """Recommendation jobs: seed resolution, similar items, playlists from
 seed requests, and artist similarity.
 
-All rankings go through ``operators.similarity.top_k_cosine``: the query side
-(seeds, requests, artists) is broadcast behind a size check, the catalog is
-bucketed, and only candidates that can reach a top-k list leave their task.
+All rankings go through ``operators.similarity.top_k_cosine``: seeds, requests
+or artists meet the catalog block by block, and only candidates that can reach a top-k list leave their task.
 """
 
 from __future__ import annotations
