@@ -132,6 +132,10 @@ UPSERT_COLUMNS = (
     "source",
 )
 
+# What a merged table carries besides, so that later deliveries can be merged into it:
+# the winning feed record, and the time of the catalog version that gave ``album_id``.
+MERGE_COLUMNS = ("file_id", "record_no", "album_at")
+
 # Tie order among versions with the same time: catalog before feed.
 SOURCE_RANK = {"catalog": 0, "feed": 1}
 
@@ -193,8 +197,9 @@ def upsert(tracks: DataFrame, feed_valid: DataFrame) -> DataFrame:
         F.col("_album.album_id").alias("album_id"),
         F.col("_v.file_id").alias("file_id"),
         F.col("_v.record_no").alias("record_no"),
+        F.col("_album.version_at").alias("album_at"),
     )
-    return out.select(*UPSERT_COLUMNS, "file_id", "record_no")
+    return out.select(*UPSERT_COLUMNS, *MERGE_COLUMNS)
 
 
 def merge_into(existing: DataFrame, tracks: DataFrame, feed_valid: DataFrame) -> DataFrame:
@@ -204,17 +209,18 @@ def merge_into(existing: DataFrame, tracks: DataFrame, feed_valid: DataFrame) ->
     inputs again returns the same rows.
     """
     fresh = upsert(tracks, feed_valid)
-    both = existing.select(*UPSERT_COLUMNS, "file_id", "record_no").unionByName(fresh)
+    both = existing.select(*UPSERT_COLUMNS, *MERGE_COLUMNS).unionByName(fresh)
     order = F.struct(
         "version_at",
         F.when(F.col("source") == "feed", 1).otherwise(0),
         F.coalesce("file_id", F.lit(-1)),
         F.coalesce("record_no", F.lit(-1)),
     )
-    payload = F.struct(*[F.col(c) for c in UPSERT_COLUMNS if c != "track_id"], "file_id", "record_no")
-    agg = both.groupBy("track_id").agg(F.max_by(payload, order).alias("_v"))
-    return agg.select("track_id", *[F.col(f"_v.{c}").alias(c) for c in UPSERT_COLUMNS if c != "track_id"],
-                      F.col("_v.file_id").alias("file_id"), F.col("_v.record_no").alias("record_no"))
+    # The album comes from the catalog alone, so it is merged by its own time.
+    carried = [c for c in (*UPSERT_COLUMNS, "file_id", "record_no") if c not in ("track_id", "album_id")]
+    album = F.when(F.col("album_at").isNotNull(), F.struct("album_at", "album_id"))
+    agg = both.groupBy("track_id").agg(F.max_by(F.struct(*carried), order).alias("_v"), F.max(album).alias("_album"))
+    return agg.select("track_id", "_v.*", "_album.*").select(*UPSERT_COLUMNS, *MERGE_COLUMNS)
 
 
 def version_history(tracks: DataFrame, feed_valid: DataFrame) -> DataFrame:

@@ -120,7 +120,7 @@ def _search_bucket(
     out_q, out_c, out_s, out_k = [], [], [], []
     for start in range(0, len(qids), block):
         stop = min(len(qids), start + block)
-        s = qvec[start:stop] @ cvec.T
+        s = np.clip(qvec[start:stop] @ cvec.T, -1.0, 1.0)
         if allowed is not None:
             has = ~pd.isna(cg)
             gi = np.where(has, cg, 0).astype(np.int64)

@@ -21,7 +21,7 @@ from cadence.sources import tables
 
 def first_row(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One tracks row with the smallest track_id, columns unchanged: the
-    reference's ``first()`` made repeatable (a top-1, not a sort)."""
+    ``first()`` made repeatable (a top-1, not a sort)."""
     return tables.tracks(spark, tables_dir).orderBy("track_id").limit(1)
 
 

@@ -33,8 +33,8 @@ INGEST_COLUMNS = ("file_id", "record_no", "delivered_at", *FEED_NAMES)
 
 
 def csv_scan_default(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each file read with Spark's CSV parser under its default options, as
-    the reference reads its input: a header line, backslash escape and one
+    """Each file read with Spark's CSV parser under its default options:
+    a header line, backslash escape and one
     record per physical line (so quoted line breaks split records and doubled
     quotes are not unescaped). Returns ``file_id``, ``line_no`` (data lines
     from 1), the 22 positional string fields and ``is_malformed``."""
@@ -71,7 +71,7 @@ def infer_column_types(records: DataFrame) -> DataFrame:
     """Per (file_id, ordinal): the first of int, bigint, double, boolean,
     date, timestamp that every non-empty field at that position parses as;
     else string. One partial aggregate over the exploded fields."""
-    cells = records.select("file_id", F.posexplode("fields").alias("_p", "v")).where(F.col("v").isNotNull())
+    cells = records.select("file_id", F.posexplode("fields").alias("_p", "v")).where(F.col("v") != "")
     flags = [F.bool_and(parses_as(F.col("v"), t)).alias(t) for t in TYPE_ORDER]
     agg = cells.groupBy("file_id", (F.col("_p") + 1).cast("int").alias("ordinal")).agg(*flags)
     chosen = F.lit("string")
@@ -81,18 +81,28 @@ def infer_column_types(records: DataFrame) -> DataFrame:
 
 
 def catalog_first_look(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The reference's own job on every delivered file: header names,
-    inferred column types and the first record, as rows per (file, column).
+    """Header names, inferred column types and first record of every delivered
+    file, as rows per (file, column).
 
-    The session's checkpoint folder is required up front, as the reference
-    sets one before reading."""
+    A missing checkpoint folder is an error before anything is read."""
     storage.checkpoint_root(spark)
-    feed = tables.track_feed(spark, tables_dir)
+    return first_look(tables.track_feed(spark, tables_dir))
+
+
+def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """CSV files on disk as ``file_id`` and ``content``; those of a delivery lie
+    in ``folder/file_id=N``."""
+    return spark.read.schema("content string, file_id bigint").option("wholetext", True).text(folder)
+
+
+def first_look(feed: DataFrame) -> DataFrame:
+    """``file_id``, ``ordinal``, ``column_name``, ``inferred_type`` and
+    ``first_value`` for every header cell. A quoted empty field counts as empty."""
     heads = feed_headers(feed).where(F.col("header").isNotNull())
     cols = heads.select("file_id", F.posexplode("header").alias("_p", "_name")).select(
         "file_id",
         (F.col("_p") + 1).cast("int").alias("ordinal"),
-        F.coalesce(F.col("_name"), F.concat(F.lit("_c"), F.col("_p").cast("string"))).alias("column_name"),
+        F.coalesce(F.nullif(F.col("_name"), F.lit("")), F.concat(F.lit("_c"), F.col("_p").cast("string"))).alias("column_name"),
     )
     recs = feed_records(feed, keep=())
     types = infer_column_types(recs)
@@ -101,7 +111,8 @@ def catalog_first_look(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     out = cols.join(types, ["file_id", "ordinal"], "left").join(first, ["file_id", "ordinal"], "left")
     return out.select(
-        "file_id", "ordinal", "column_name", F.coalesce("inferred_type", F.lit("string")).alias("inferred_type"), "first_value"
+        "file_id", "ordinal", "column_name", F.coalesce("inferred_type", F.lit("string")).alias("inferred_type"),
+        F.nullif(F.col("first_value"), F.lit("")).alias("first_value"),
     )
 
 

@@ -119,6 +119,23 @@ def similar_items(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFram
     return ranked.toDF("seed_id", "rank", "track_id", "score")
 
 
+def embeddings_similar_items(spark: SparkSession, tables_dir: str, n: int = 10, size: int = 64) -> DataFrame:
+    """The ``n`` most similar other vectors for every vector of the embeddings
+    table. Vectors of another length or with a missing or infinite number are
+    left out; of rows that share an id, the smallest vector counts."""
+    x = F.col("embedding")
+    whole = (F.size(x) == size) & F.forall(x, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
+    rows = tables.read_table(spark, tables_dir, "embeddings").where(F.col("vec_id").isNotNull() & whole)
+    names = [f"x{i}" for i in range(size)]
+    vectors = stored(
+        rows.groupBy("vec_id").agg(F.min(x).alias("embedding")).select("vec_id", *[x[i].cast("double").alias(c) for i, c in enumerate(names)]),
+        "vectors",
+    )
+    self_pairs = vectors.select(F.col("vec_id").alias("_q"), F.col("vec_id").alias("_c"))
+    ranked = top_k_cosine(vectors, vectors, n, names, "vec_id", "vec_id", exclude=self_pairs)
+    return ranked.toDF("vec_id", "rank", "neighbour_id", "score")
+
+
 def similar_items_in_cluster(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
     """The ``n`` most similar tracks to each seed from the seed's own
     cluster of the reproducible clustering."""

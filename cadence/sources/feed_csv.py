@@ -20,9 +20,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A record: quoted fields (which may span lines) or runs of other characters,
-# up to a line end. A stray quote that never closes falls back to plain text.
-RECORD_PATTERN = r'((?:"(?:[^"]++|"")*+"|[^"\r\n]++|")*+)(?:\r\n|\n|\r|$)'
+# A record: fields with commas between them, up to a line end. Only a field that
+# is quoted as a whole may span lines; a stray quote is plain text.
+RECORD_FIELD = r'(?:"(?:[^"]++|"")*+"(?=[,\r\n]|$)|[^,\r\n]*+)'
+RECORD_PATTERN = rf"({RECORD_FIELD}(?:,{RECORD_FIELD})*+)(?:\r\n|\n|\r|$)"
 
 # A field inside one record, matched after the comma that precedes it (the
 # record is given a leading comma first, so no match is ever empty): a fully

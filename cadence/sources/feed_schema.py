@@ -7,7 +7,7 @@ strict textual rules, evaluated as Spark SQL expressions:
 * integers: optional sign and digits only, within the type's range;
 * doubles: decimal or exponent notation, or NaN / Infinity;
 * booleans: ``true`` or ``false`` in any case;
-* an empty (null) field is always acceptable and stays null.
+* an empty field, quoted or not, is always acceptable; only text keeps a quoted one apart from null.
 """
 
 from __future__ import annotations
@@ -49,6 +49,11 @@ DOUBLE_TEXT = r"^[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?$"
 SPECIAL_DOUBLE_TEXT = r"^(?i)[+-]?(?:nan|inf|infinity)$"
 
 
+def is_bad(text: Column, sql_type: str) -> Column:
+    """True when the field holds something that doesn't parse as ``sql_type``."""
+    return F.coalesce((text != "") & ~parses_as(text, sql_type), F.lit(False))
+
+
 def parses_as(text: Column, sql_type: str) -> Column:
     """True when a non-null field text parses as ``sql_type``; null input is null."""
     if sql_type in ("int", "bigint"):
@@ -100,7 +105,7 @@ def bind_by_position(records: DataFrame) -> DataFrame:
         text = F.col(f"_t_{name}")
         cols.append(typed_value(text, sql_type).alias(name))
         if sql_type != "string":
-            any_bad = any_bad | (text.isNotNull() & ~F.coalesce(parses_as(text, sql_type), F.lit(False)))
+            any_bad = any_bad | is_bad(text, sql_type)
     corrupt = (F.col("n_fields") != N_FEED_FIELDS) | any_bad
     return located.select(*others, *cols, corrupt.alias("is_corrupt"))
 
@@ -132,17 +137,14 @@ def bind_by_header(records: DataFrame) -> DataFrame:
     number_bad = F.lit(False)
     for name, sql_type in FEED_COLUMNS:
         if sql_type in ("int", "bigint", "double") and name != "track_id":
-            t = texts[name]
-            number_bad = number_bad | (t.isNotNull() & ~F.coalesce(parses_as(t, sql_type), F.lit(False)))
+            number_bad = number_bad | is_bad(texts[name], sql_type)
     tid = texts["track_id"]
     id_ok = F.coalesce(tid.rlike(r"^\+?[0-9]+$") & (tid.try_cast("bigint") > 0), F.lit(False))
-    expl = texts["explicit"]
-    bool_bad = expl.isNotNull() & ~F.lower(expl).isin("true", "false")
     reason = (
         F.when(F.col("n_fields") != N_FEED_FIELDS, F.lit("field_count"))
         .when(~id_ok, F.lit("bad_id"))
         .when(number_bad, F.lit("bad_number"))
-        .when(bool_bad, F.lit("bad_boolean"))
+        .when(is_bad(texts["explicit"], "boolean"), F.lit("bad_boolean"))
     )
     typed = [typed_value(texts[n], t).alias(n) for n, t in FEED_COLUMNS]
     return located.select(*others, *typed, reason.alias("reason"))
