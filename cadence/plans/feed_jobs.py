@@ -92,7 +92,7 @@ def catalog_first_look(spark: SparkSession, tables_dir: str) -> DataFrame:
 def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     """CSV files on disk as ``file_id`` and ``content``; those of a delivery lie
     in ``folder/file_id=N``."""
-    return spark.read.schema("content string, file_id bigint").option("wholetext", True).text(folder)
+    return spark.read.schema("content string, file_id bigint").text(folder, wholetext=True)
 
 
 def first_look(feed: DataFrame) -> DataFrame:

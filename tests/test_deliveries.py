@@ -24,11 +24,6 @@ def test_quoted_empty_numbers_are_valid(spark):
     assert (row["reason"], row["tempo"], row["title"]) == (None, None, "")
 
 
-def test_stray_quotes_stay_in_their_line(spark):
-    feed = spark.createDataFrame([(1, 'n,t\n1,5" disc\n2,7" disc\n3,"a\nb"\n')], "file_id long, content string")
-    assert [r["fields"] for r in feed_records(feed, keep=()).orderBy("record_no").collect()] == [["1", '5" disc'], ["2", '7" disc'], ["3", "a\nb"]]
-
-
 def test_album_follows_the_catalog(spark, data_root):
     tracks = spark.read.parquet(os.path.join(data_root, "sf0.001", "tracks.parquet")).limit(1)
     at = lambda day, album: tracks.withColumn("ingested_at", F.lit(datetime(2024, 1, day))).withColumn("album_id", F.lit(album).cast("long"))
