@@ -9,10 +9,12 @@ task beyond the split itself.
 
 from __future__ import annotations
 
+import itertools
 import logging
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -340,15 +342,28 @@ CSV_OPTIONS = {
 }
 
 
+def csv_field(value: Column) -> Column:
+    """A value as a CSV field: quoted if it is empty, holds a comma, quote or
+    line break, or has outer white space; null gives an empty field."""
+    text = value.cast("string")
+    quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+    bare = (text != "") & ~text.rlike(r'(?U)[",\r\n]|^\s|\s\z')
+    return F.coalesce(F.when(bare, text).otherwise(quoted), F.lit(""))
+
+
 def export_csv(df: DataFrame, path: str) -> None:
-    """Write ``df`` as RFC 4180 CSV files with a header: fields with a
-    comma, quote, line break or outer white space quoted (inner quotes
-    doubled), null as an empty field, empty string as ``""``."""
-    opts = dict(CSV_OPTIONS)
-    opts.pop("multiLine")
-    opts["quoteAll"] = "false"
-    opts["emptyValue"] = '""'
-    df.write.mode("errorifexists").options(**opts).csv(path)
+    """Write ``df`` as RFC 4180 CSV files, each with a header.
+
+    The lines are made here because Spark's CSV writer leaves outer white
+    space unquoted."""
+    header = df.columns
+
+    def with_header(batches):
+        for values in itertools.chain([pa.array([",".join(header)])], (batch.column(0) for batch in batches)):
+            yield pa.RecordBatch.from_arrays([values], ["value"])
+
+    lines = df.select(F.concat_ws(",", *[csv_field(F.col(c)) for c in header]).alias("value"))
+    lines.mapInArrow(with_header, "value string").write.mode("errorifexists").text(path)
 
 
 # Spark's reader maps a quoted empty field to ``emptyValue`` and an unquoted

@@ -79,3 +79,18 @@ def test_partitioned_write_replaces_partitions(spark, sf001):
     feed_jobs.write_by_year(rows, path)
     back = spark.read.parquet(path)
     assert back.count() == rows.count()
+
+
+def test_csv_export_quotes_outer_white_space(spark, tmp_path):
+    schema = "id int, title string, artists string"
+    rows = [(1, " lead", "trail "), (2, "\ttab", None), (3, "", 'say "hi", now'), (4, "two\r\nlines", "plain words"), (5, " é", "\\")]
+    path = str(tmp_path / "export")
+    feed_jobs.export_csv(spark.createDataFrame(rows, schema).coalesce(1), path)
+    assert sorted(map(tuple, feed_jobs.read_csv(spark, path, schema).collect())) == rows
+    (file,) = (tmp_path / "export").glob("part-*")
+    lines = ["id,title,artists", '1," lead","trail "', '2,"\ttab",', '3,"","say ""hi"", now"', '4,"two\r\nlines",plain words', '5," é",\\']
+    assert file.read_bytes().decode() == "".join(line + "\n" for line in lines)
+
+
+def test_csv_export_job_is_lossless(spark, sf001):
+    assert feed_jobs.catalog_csv_export(spark, sf001).count() == feed_jobs.merged_catalog(spark, sf001).count()
