@@ -1,10 +1,9 @@
 r"""Format-preserving pseudonyms for personal data in texts.
 
 Numbers and dates are permuted within their own format by a keyed Feistel
-network: a card number becomes another card number with the same validity, an
-address another address, a date another date. The same value gets the same
-pseudonym in every document, so what was linked stays linked, and nobody
-without the key can go back. Everything is made of built-in SQL functions.
+network: a valid card number becomes another valid one, an address another
+address, a date another date. The same value gets the same pseudonym in every
+document, so what was linked stays linked, and nobody without the key can go back. Everything is made of built-in SQL functions.
 """
 
 from __future__ import annotations
@@ -95,11 +94,16 @@ def _laid_out(digits: Column, like: Column) -> Column:
     return F.reduce(F.split(like, ""), F.struct(F.lit("").alias("out"), F.lit(1).alias("at")), put, lambda s: s["out"])
 
 
+def _is_number(found: Column) -> Column:
+    """Whether a match has the form of a card number but not its check digit: an order number, a time, a book number."""
+    wrong = lambda digits: check_digit(F.substring(digits, F.lit(1), F.length(digits) - 1)) != F.substring(digits, -1, 1).cast("int")
+    return F.when(found.rlike(f"^(?:{CARD})$"), let(F.regexp_replace(found, r"\D", ""), wrong)).otherwise(False)
+
+
 def _card(found: Column, key: str) -> Column:
     digits = F.regexp_replace(found, r"\D", "")
-    body, last = F.substring(digits, F.lit(1), F.length(digits) - 1), F.substring(digits, -1, 1).cast("int")
-    whole = lambda made: F.concat(made, F.pmod(check_digit(made) + last - check_digit(body), F.lit(10)).cast("string"))
-    return _laid_out(let(permuted_digits(body, key, "card"), whole), found)
+    made = permuted_digits(F.substring(digits, F.lit(1), F.length(digits) - 1), key, "card")
+    return _laid_out(let(made, lambda body: F.concat(body, check_digit(body).cast("string"))), found)
 
 
 def _phone(found: Column, key: str) -> Column:
@@ -152,7 +156,8 @@ def pseudonym(found: Column, key: str) -> Column:
         .when(is_like(TAX_NUMBER), _laid_out(permuted_digits(F.regexp_replace(found, "-", ""), key, "tax"), found))
         .when(is_like(DATE), _date(found, key))
         .when(is_like(ADDRESS), _address(found, key))
-        .when(is_like(r"[\d -]{13,19}"), _card(found, key))
+        .when(_is_number(found), found)
+        .when(is_like(CARD), _card(found, key))
         .otherwise(_secret(found, key))
     )
 
@@ -160,9 +165,10 @@ def pseudonym(found: Column, key: str) -> Column:
 def pseudonymize(docs: DataFrame, key: str, text_col: str = "text", count_col: str | None = None) -> DataFrame:
     """``docs`` with the personal data in its texts replaced by pseudonyms.
 
-    Covers e-mail addresses, phone, tax, card and account numbers, dates, IPv4
-    addresses and long hexadecimal secrets. ``count_col`` names an added column
-    with the number of replacements. Null and empty texts stay as they are, other
+    Covers e-mail addresses, phone, tax and card numbers, dates, IPv4 addresses and
+    long hexadecimal secrets. A run of digits counts as a card number only if its
+    check digit is right; others stay. ``count_col`` names an added column with the
+    number of replacements. Null and empty texts stay as they are, other
     columns and repeated rows pass through. Rows are handled alone, without a shuffle.
     """
     marked = F.regexp_replace(F.replace(F.col(f"`{text_col}`"), F.lit(MARK), F.lit(MARK * 2)), PERSONAL, f"{MARK}$0{MARK}")
@@ -173,6 +179,6 @@ def pseudonymize(docs: DataFrame, key: str, text_col: str = "text", count_col: s
         return F.when(at % 2 == 0, piece).when(piece == "", MARK).otherwise(F.coalesce(pseudonym(piece, key), F.lit("")))
 
     if count_col:
-        matches = F.filter(F.col(f"`{pieces}`"), lambda piece, at: (at % 2 == 1) & (piece != ""))
+        matches = F.filter(F.col(f"`{pieces}`"), lambda piece, at: (at % 2 == 1) & (piece != "") & ~_is_number(piece))
         taken_apart = taken_apart.withColumn(count_col, F.greatest(F.size(matches), F.lit(0)))
     return taken_apart.withColumn(text_col, F.array_join(F.transform(F.col(f"`{pieces}`"), written), "")).drop(pieces)

@@ -174,6 +174,16 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert not any(value in one for value in ("a.b@mail", "1999-12-31", " 10.0.0.1.", "555-0100"))
 
 
+def test_only_valid_card_numbers_are_replaced(spark):
+    """The numbers are made up."""
+    cards = ["4111111111111111", "4111-1111-1111-1111", "378282246310005"]
+    others = ["4111111111111112", "4111 1111 1111 1112", "1700000000000", "9780306406158"]
+    rows = spark.createDataFrame([(n, f"no. {n}.") for n in cards + others], "number string, text string")
+    found = {r["number"]: (r["text"], r["n"]) for r in pseudonyms.pseudonymize(rows, "key", count_col="n").collect()}
+    assert all(found[n] == (f"no. {n}.", 0) for n in others)
+    assert all(n not in found[n][0] and found[n][1] == 1 for n in cards)
+
+
 def test_feistel_is_a_permutation(spark):
     rows = spark.range(1000).selectExpr("lpad(id, 3, '0') AS d")
     assert rows.select(pseudonyms.permuted_digits(rows["d"], "key", "test").alias("p")).distinct().count() == 1000
