@@ -34,12 +34,15 @@ VOID_TAGS = frozenset("area base br col embed hr img input link meta param sourc
 SILENT_TAGS = frozenset("applet audio button canvas datalist dialog embed form head iframe input map math menu nav noembed noframes noscript object script select style svg template textarea title video".split())
 FURNITURE_TAGS = frozenset("aside footer header".split())
 ARTICLE_TAGS = frozenset("article main".split())
+HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Words in class, id or role that mark furniture.
 FURNITURE_NAME = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert(?:s|isement|ising)?|alert|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?|consent|disqus|foot(?:er)?|gdpr|header|masthead|menu|modal|nav(?:bar|igation)?"
+    r"(?:^|[\s_-])(?:ads?|advert(?:s|isement|ising)?|alert|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?|consent|disqus|foot(?:er)?|gdpr|masthead|menu|modal|nav(?:bar|igation)?"
     r"|newsletter|notice|pagination|popup|promo(?:tion)?|related|repl(?:y|ies)|search|share|sharing|sidebar|social|sponsor(?:ed|s)?|subscribe|toolbar|widget)(?:$|[\s_-])",
     re.I,
 )
+#: Marks furniture too, but not on a heading or in an article, which have headers of their own.
+HEADER_NAME = re.compile(r"(?:^|[\s_-])header(?:$|[\s_-])", re.I)
 HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 SPACE_RUN = re.compile(r"\s+")
 #: A start tag of the key closes an open element of the values.
@@ -56,36 +59,82 @@ class Block(NamedTuple):
     place: str  # "article", "furniture" or "open"
 
 
+class Region(NamedTuple):
+    """An element that tells something about the text in it."""
+
+    parent: int
+    kind: str  # "article", "furniture", "named" like furniture, or "page"
+    in_article: bool
+
+
+#: Stands for the region of text that is never shown.
+SILENT = -1
+
+
+def region_places(regions: list[Region], chars: list[int]) -> list[str]:
+    """The place of each region's text; ``chars`` is the length of the text right in it.
+
+    A name is weak evidence: layout wrappers are named after a sidebar or a search
+    too. It doesn't count on an element with most of the page's text, nor for the
+    page's longest article.
+    """
+    sizes = list(chars)
+    for at in range(len(regions) - 1, 0, -1):
+        sizes[regions[at].parent] += sizes[at]
+    longest = max((size for size, region in zip(sizes, regions) if region.kind == "article"), default=0)
+    places, by_name = ["open"], [False]  # by_name: furniture for no other reason than a name
+    for at, (parent, kind, _) in enumerate(regions[1:], 1):
+        place, weak = places[parent], by_name[parent]
+        if kind == "furniture":
+            place, weak = "furniture", False
+        elif kind == "named" and place != "furniture" and 2 * sizes[at] <= sizes[0]:
+            place, weak = "furniture", True
+        elif kind == "article" and (place != "furniture" or weak and sizes[at] == longest):
+            place, weak = "article", False
+        places.append(place)
+        by_name.append(weak)
+    return places
+
+
 class Blocks(HTMLParser):
     """Cuts a page into blocks of text with the facts that the rules need."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.blocks: list[Block] = []
-        self.stack: list[tuple[str, str]] = []  # open elements with their place
+        self.found: list[tuple[str, int, int]] = []  # text, characters in links, region
+        self.regions = [Region(0, "page", False)]
+        self.stack: list[tuple[str, int]] = []  # open elements with their region
         self.parts: list[str] = []
         self.link_chars = self.links = 0
 
     @property
-    def place(self) -> str:
-        return self.stack[-1][1] if self.stack else "open"
+    def region(self) -> int:
+        return self.stack[-1][1] if self.stack else 0
+
+    @property
+    def blocks(self) -> list[Block]:
+        chars = [0] * len(self.regions)
+        for text, _, region in self.found:
+            chars[region] += len(text)
+        places = region_places(self.regions, chars)
+        return [Block(text, link_chars, places[region]) for text, link_chars, region in self.found]
 
     def end_block(self) -> None:
         if self.parts:
             text = SPACE_RUN.sub(" ", "".join(self.parts)).strip()
             if text:
-                self.blocks.append(Block(text, self.link_chars, self.place))
+                self.found.append((text, self.link_chars, self.region))
             self.parts, self.link_chars = [], 0
 
-    def _move(self, place: str) -> None:
+    def _move(self, region: int) -> None:
         """End the block where the text goes on in another part of the page."""
-        if place != self.place and "silent" not in (place, self.place):
+        if region != self.region and SILENT not in (region, self.region):
             self.end_block()
 
     def _close(self, tags: Iterable[str], within: Iterable[str] = ()) -> None:
         for at in range(len(self.stack) - 1, -1, -1):
             if self.stack[at][0] in tags:
-                self._move(self.stack[at - 1][1] if at else "open")
+                self._move(self.stack[at - 1][1] if at else 0)
                 self.links -= sum(tag == "a" for tag, _ in self.stack[at:])
                 del self.stack[at:]
                 return
@@ -102,19 +151,27 @@ class Blocks(HTMLParser):
             self.parts.append(" ")
         if tag in VOID_TAGS:
             return
-        place = self.place
+        region = self.region
         values = {name: value or "" for name, value in attributes}
-        names = " ".join(values.get(name, "") for name in ("class", "id", "role"))
         hidden = "hidden" in values or values.get("aria-hidden", "").lower() == "true" or HIDDEN.search(values.get("style", ""))
-        if place == "silent" or tag in SILENT_TAGS or hidden:
-            place = "silent"
-        elif tag in FURNITURE_TAGS and not (tag == "header" and place == "article") or names.strip() and tag not in ("html", "body") and FURNITURE_NAME.search(names):
-            place = "furniture"
-        elif tag in ARTICLE_TAGS and place == "open":
-            place = "article"
-        self._move(place)
+        if region == SILENT or tag in SILENT_TAGS or hidden:
+            region = SILENT
+        elif kind := self._kind(tag, " ".join(values.get(name, "") for name in ("class", "id", "role"))):
+            self.regions.append(Region(region, kind, kind == "article" or self.regions[region].in_article))
+            region = len(self.regions) - 1
+        self._move(region)
         self.links += tag == "a"
-        self.stack.append((tag, place))
+        self.stack.append((tag, region))
+
+    def _kind(self, tag: str, names: str) -> str | None:
+        """What an element tells about its text, by its tag and its names."""
+        in_article = self.regions[self.region].in_article
+        if tag in FURNITURE_TAGS and not (tag == "header" and in_article):
+            return "furniture"
+        if names.strip() and tag not in ("html", "body"):
+            if FURNITURE_NAME.search(names) or tag not in HEADING_TAGS and not in_article and HEADER_NAME.search(names):
+                return "named"
+        return "article" if tag in ARTICLE_TAGS else None
 
     def handle_startendtag(self, tag: str, attributes: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attributes)
@@ -125,7 +182,7 @@ class Blocks(HTMLParser):
         self._close({tag}, {"table"} if tag in ("p", "li") else ())
 
     def handle_data(self, data: str) -> None:
-        if self.place != "silent":
+        if self.region != SILENT:
             self.parts.append(data)
             if self.links:
                 self.link_chars += len(data)

@@ -196,6 +196,27 @@ def test_main_text(spark):
     assert [r["text"] for r in html_text.extract_main_text(pages).orderBy("page_id").collect()] == [html_text.main_text(page), "", ""]
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<div class='content has-sidebar'><article>{}</article><div class='sidebar'>Old news</div></div>",
+        "<div id='search-page'><div><p>{}</div></div>",
+        "<div class='no-comments'><main>{}</main></div><footer>" + "All rights reserved. " * 40 + "</footer>",
+        "<main class='with-sidebar'>{}</main>",
+    ],
+)
+def test_layout_wrappers_keep_their_text(page):
+    text = "It was the first day of the year and the snow had not yet come to the town."
+    assert html_text.main_text(page.format(f"<h1 class='post-header'>A title</h1><p>{text}</p>")) == f"A title\n\n{text}"
+
+
+def test_furniture_by_name_goes():
+    text = "It was the first day of the year and the snow had not yet come to the town."
+    page = f"<article><header class='entry-header'><h1>A title</h1></header><p>{text}</p><div class='share'>Tell it to all of your friends and to the people that you know</div></article>"
+    related = "<div class='related'><article>The one that you have to read</article><article>And the other one of them</article></div>"
+    assert html_text.main_text(page + related) == f"A title\n\n{text}"
+
+
 def test_empty_tables(docs):
     none = docs.where("doc_id < 0")
     definition = vocabulary("byte_bpe_50k.json")
