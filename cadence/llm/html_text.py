@@ -1,9 +1,10 @@
 """Main text of web pages by two-pass block rules.
 
 A page is cut into blocks at its block-level tags. The first pass decides what
-it can: blocks in menus, forms, notices and other furniture go, blocks in the
-article's own element stay, and elsewhere stop-word density, length and link
-density decide. Short blocks stay open. In the second pass each of them takes the
+it can: blocks in menus, forms, notices and other furniture go, and so do blocks
+that are mostly links. Of the others those stay for which two of three things speak:
+their length, their density of stop words, and an article element around them.
+Short blocks without that stay open. In the second pass each of them takes the
 label of the nearest decided blocks around it.
 """
 
@@ -57,6 +58,7 @@ class Block(NamedTuple):
     text: str
     link_chars: int
     place: str  # "article", "furniture" or "open"
+    heading: bool
 
 
 class Region(NamedTuple):
@@ -101,7 +103,7 @@ class Blocks(HTMLParser):
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.found: list[tuple[str, int, int]] = []  # text, characters in links, region
+        self.found: list[tuple[str, int, int, bool]] = []  # text, characters in links, region, whether a heading
         self.regions = [Region(0, "page", False)]
         self.stack: list[tuple[str, int]] = []  # open elements with their region
         self.parts: list[str] = []
@@ -114,16 +116,17 @@ class Blocks(HTMLParser):
     @property
     def blocks(self) -> list[Block]:
         chars = [0] * len(self.regions)
-        for text, _, region in self.found:
+        for text, _, region, _ in self.found:
             chars[region] += len(text)
         places = region_places(self.regions, chars)
-        return [Block(text, link_chars, places[region]) for text, link_chars, region in self.found]
+        return [Block(text, link_chars, places[region], heading) for text, link_chars, region, heading in self.found]
 
     def end_block(self) -> None:
         if self.parts:
             text = SPACE_RUN.sub(" ", "".join(self.parts)).strip()
             if text:
-                self.found.append((text, self.link_chars, self.region))
+                element = next((tag for tag, _ in reversed(self.stack) if tag in BLOCK_TAGS), "")
+                self.found.append((text, self.link_chars, self.region, element in HEADING_TAGS))
             self.parts, self.link_chars = [], 0
 
     def _move(self, region: int) -> None:
@@ -188,45 +191,54 @@ class Blocks(HTMLParser):
                 self.link_chars += len(data)
 
 
-def first_label(block: Block, has_article: bool) -> bool | None:
+def first_label(block: Block) -> bool | None:
     """Whether a block is main text, or None where only its neighbours can tell."""
-    words = block.text.split()
-    linked = block.link_chars > LINK_DENSITY * len(block.text)
     if block.place == "furniture":
         return False
-    if block.place == "article":
+    if block.link_chars > LINK_DENSITY * len(block.text):
+        return None if block.heading else False
+    words = block.text.split()
+    long = len(words) >= SHORT_WORDS
+    fluent = sum(word.strip(".,;:!?\"'()").lower() in STOP_WORDS for word in words) >= STOP_DENSITY * len(words)
+    if long + fluent + (block.place == "article") >= 2:
         return True
-    if has_article or linked:
-        return False
-    if len(words) < SHORT_WORDS:
-        return None
-    return sum(word.strip(".,;:!?\"'()").lower() in STOP_WORDS for word in words) >= STOP_DENSITY * len(words)
+    return False if long else None
 
 
-def main_text(html: str) -> str:
-    """The page's article: its blocks in order, two line breaks between them."""
-    parser = Blocks()
-    parser.feed(html)
-    parser.close()
-    parser.end_block()
-    blocks = parser.blocks
-    has_article = any(block.place == "article" for block in blocks)
-    labels = [first_label(block, has_article) for block in blocks]
+def settled(labels: list[bool | None]) -> list[bool]:
+    """The labels with each open one taken from the nearest decided ones around it.
+
+    Where nothing is main text for sure, the open blocks are all there is, and stay.
+    """
+    if True not in labels:
+        return [label is None for label in labels]
     before: list[tuple[int, bool | None]] = []
     last = (-1, None)
     for at, label in enumerate(labels):
         last = (at, label) if label is not None else last
         before.append(last)
-    after = (len(blocks), None)
-    kept = []
-    for at in range(len(blocks) - 1, -1, -1):
+    after = (len(labels), None)
+    found = []
+    for at in range(len(labels) - 1, -1, -1):
         if labels[at] is not None:
             after = (at, labels[at])
         near, far = sorted((before[at], after), key=lambda found: (found[1] is None, abs(found[0] - at), not found[1]))
-        label = near[1] if near[1] is not None else far[1]
-        if label or label is None:  # a page of short blocks only has nothing to set them apart
-            kept.append(blocks[at].text)
-    return "\n\n".join(reversed(kept))
+        found.append(bool(near[1] if near[1] is not None else far[1]))
+    return found[::-1]
+
+
+def main_text(html: str) -> str:
+    """The page's main text: its blocks in order, two line breaks between them."""
+    parser = Blocks()
+    parser.feed(html)
+    parser.close()
+    parser.end_block()
+    blocks = parser.blocks
+    labels = [first_label(block) for block in blocks]
+    inside = [at for at, block in enumerate(blocks) if block.place == "article"]
+    for at, label in zip(inside, settled([labels[at] for at in inside])):  # what stands beside an article says little about its short blocks
+        labels[at] = label
+    return "\n\n".join(block.text for block, label in zip(blocks, settled(labels)) if label)
 
 
 def extract_main_text(pages: DataFrame, html_col: str = "html", text_col: str = "text") -> DataFrame:

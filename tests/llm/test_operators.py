@@ -217,6 +217,16 @@ def test_furniture_by_name_goes():
     assert html_text.main_text(page + related) == f"A title\n\n{text}"
 
 
+def test_an_article_element_is_only_one_sign_of_main_text():
+    text = "It was the first day of the year and the snow had not yet come to the town."
+    links = "<ul><li><a href=/1>One more story</a><li><a href=/2>Another story</a></ul>"
+    teaser = "<article><p>Read this one too</p></article>"
+    assert html_text.main_text(f"<div><h1>A title</h1><p>{text}</p><p>{text}</p></div>{teaser}").startswith(f"A title\n\n{text}\n\n{text}")
+    assert html_text.main_text(f"<main><h1><a href=/>A title</a></h1><p>{text}</p>{links}</main>") == f"A title\n\n{text}"
+    assert html_text.main_text(f"<div>Buy shoes, hats, coats, gloves, scarves, belts, socks, shirts, ties, bags</div><article><p>{text}</p><p>Short end</p></article>") == f"{text}\n\nShort end"
+    assert html_text.main_text(f"<article><h1>Poem</h1><p>Snow falls</p>{links}</article>") == "Poem\n\nSnow falls"
+
+
 def test_empty_tables(docs):
     none = docs.where("doc_id < 0")
     definition = vocabulary("byte_bpe_50k.json")
