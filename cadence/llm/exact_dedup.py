@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cadence.llm.row_keys import with_row_key
 from cadence.llm.text_arrays import SPACES
 from cadence.storage import job_dir
 
@@ -57,9 +58,10 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
     Returns one row per document: its id (long), ``keep_id`` (the row that stays: most
     characters in the original text, then the smallest id), ``group_size``,
-    ``kept``, and the columns named in ``carry`` unchanged. Ids must be unique
-    and not null. A null text counts as empty, and all empty texts form one
-    group. An empty table gives an empty result.
+    ``kept``, and the columns named in ``carry`` unchanged. Exactly one row of a
+    group is kept, also where rows are repeated with their ids; a row without an id
+    is kept only if no row as long has one. A null text counts as empty, and all
+    empty texts form one group. An empty table gives an empty result.
 
     Every document sends one small row through the shuffle; only texts that
     share a fingerprint are read again. Their chunks meet as a minimum and a
@@ -67,9 +69,9 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     cost no more there than two.
     """
     spark = docs.sparkSession
-    source = docs.select(
-        F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("body"), F.struct(F.coalesce(F.length(text_col), F.lit(0)).alias("chars"), *(F.col(c) for c in carry)).alias("row")
-    )
+    docs, key = with_row_key(docs, id_col)
+    facts = F.coalesce(F.length(text_col), F.lit(0)).alias("chars"), F.col(id_col).cast("long").alias("doc")
+    source = docs.select(F.col(f"`{key}`").cast("long").alias("id"), F.col(text_col).alias("body"), F.struct(*facts, F.struct(F.lit(0).alias("_"), *(F.col(c) for c in carry)).alias("carry")).alias("row"))
 
     def prints(batches):
         for batch in batches:
@@ -90,12 +92,12 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         texts = source.join(suspects.join(mixed, "print"), "id").select("id", F.translate(F.coalesce("body", F.lit("")), SPACES.decode(), "").alias("part"))
         rows = rows.drop("part").join(texts, "id", "left")
 
-    best = F.max(F.struct(F.col("row.chars"), -F.col("id"))).alias("best")
+    best = F.max(F.struct(F.col("row.chars"), -F.col("id"), F.col("row.doc"))).alias("best")
     groups = rows.groupBy("print", "part").agg(F.count("*").alias("group_size"), best)
     same = (F.col("r.print") == F.col("g.print")) & F.col("r.part").eqNullSafe(F.col("g.part"))
-    keep_id = -F.col("g.best.col2")
+    kept = F.col("r.id") == -F.col("g.best.col2")
     return rows.alias("r").join(groups.alias("g"), same).select(
-        F.col("r.id").alias(id_col), keep_id.alias("keep_id"), "g.group_size", (F.col("r.id") == keep_id).alias("kept"), *(F.col(f"r.row.{c}").alias(c) for c in carry)
+        F.col("r.row.doc").alias(id_col), F.col("g.best.doc").alias("keep_id"), "g.group_size", kept.alias("kept"), *(F.col(f"r.row.carry.{c}").alias(c) for c in carry)
     )
 
 
@@ -117,5 +119,6 @@ def _unequal(texts: DataFrame) -> DataFrame:
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """``docs`` with one row left of each group of equal texts, columns unchanged."""
-    kept = exact_duplicates(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    keyed, key = with_row_key(docs)
+    kept = exact_duplicates(keyed, key).where("kept").select(key)
+    return keyed.join(kept, key, "left_semi").select(docs.columns)

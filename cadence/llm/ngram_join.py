@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cadence.llm.components import connected_components
+from cadence.llm.row_keys import with_row_key
 from cadence.llm.text_arrays import LOWER, mix, utf8_slices, word_hashes, word_spans
 from cadence.storage import job_dir
 
@@ -341,5 +342,6 @@ def _blocks(clusters: DataFrame, percent: int, most_grams: int) -> DataFrame:
 
 def drop_near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` with the smallest id left of each group of near copies, columns unchanged."""
-    kept = near_duplicates(docs, n, percent).where("doc_id = component_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    keyed, key = with_row_key(docs)
+    kept = near_duplicates(keyed, n, percent, key).where(F.col(key) == F.col("component_id")).select(key)
+    return keyed.join(kept, key, "left_semi").select(docs.columns)

@@ -10,7 +10,7 @@ rejects", so it doesn't depend on the order.
 from __future__ import annotations
 
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -154,6 +154,17 @@ class Cascade:
         return rows[kept]
 
 
+def verdicts(texts: pa.Array, cascade: Cascade) -> Iterator[tuple[int, dict[str, np.ndarray], np.ndarray, np.ndarray]]:
+    """For each slice of the texts: its first row, the counts, which texts fail the base limits and which are kept."""
+    for row, data, offsets in utf8_slices(texts):
+        counts = base_counts(data, offsets)
+        words = counts["n_words"]
+        failed = (words < MIN_WORDS) | (100 * counts["n_repeat_words"] > MAX_REPEAT_PERCENT * words)
+        kept = np.zeros(len(words), bool)
+        kept[cascade.passes(data, offsets, np.flatnonzero(~failed))] = True
+        yield row, counts, failed, kept
+
+
 def quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Counts and verdict for every document.
 
@@ -167,14 +178,9 @@ def quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
     def judged(batches):
         cascade = Cascade()
         for batch in batches:
-            for row, data, offsets in utf8_slices(batch.column(1)):
-                counts = base_counts(data, offsets)
-                words = counts["n_words"]
-                failed = (words < MIN_WORDS) | (100 * counts["n_repeat_words"] > MAX_REPEAT_PERCENT * words)
-                kept = np.zeros(len(words), bool)
-                kept[cascade.passes(data, offsets, np.flatnonzero(~failed))] = True
+            for row, counts, failed, kept in verdicts(batch.column(1), cascade):
                 columns = [pa.array(c.astype(np.int64)) for c in counts.values()]
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, len(words)), *columns, pa.array(failed), pa.array(kept)], [id_col, *counts, "base_failed", "kept"])
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, len(kept)), *columns, pa.array(failed), pa.array(kept)], [id_col, *counts, "base_failed", "kept"])
 
     counts = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
     return docs.select(F.col(id_col).cast("long"), text_col).mapInArrow(judged, f"`{id_col}` long, {counts}, base_failed boolean, kept boolean")
@@ -182,5 +188,11 @@ def quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
 
 def drop_low_quality(docs: DataFrame) -> DataFrame:
     """``docs`` without the documents that the rules reject, columns unchanged."""
-    kept = quality(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+
+    def passed(batches):
+        cascade = Cascade()
+        for batch in batches:
+            for row, _, _, kept in verdicts(batch.column("text"), cascade):
+                yield batch.slice(row, len(kept)).filter(pa.array(kept))
+
+    return docs.mapInArrow(passed, docs.schema)

@@ -55,6 +55,20 @@ def test_exact_duplicates(docs, texts, modulus):
     assert found == {n: (min(g)[1], len(g), n == min(g)[1]) for g in groups.values() for _, n in g}
 
 
+def test_stages_judge_each_row_alone(spark):
+    """Rows repeated with their ids, ids shared by different texts, and rows without an id."""
+    one, two, three = (" ".join(f"{w}{n} the" for n in range(30)) for w in ("one", "two", "three"))
+    rows = [(1, one), (1, one), (2, one), (2, two), (2, "bad"), (None, two), (None, three), (None, three), (None, None), (3, None)]
+    table = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    rest = lambda made: Counter(map(tuple, made.collect()))
+    assert rest(quality.drop_low_quality(table)) == Counter(r for r in rows if r[1] not in ("bad", None))
+    left = Counter([(1, one), (2, two), (None, three)])
+    assert rest(exact_dedup.drop_exact_duplicates(table)) == left + Counter([(2, "bad"), (3, None)])
+    assert rest(ngram_join.drop_near_duplicates(table.where("length(text) > 3"))) == left
+    found = exact_dedup.exact_duplicates(table, modulus=3).collect()
+    assert len(found) == len(rows) and Counter((r["doc_id"], r["keep_id"]) for r in found if r["kept"]) == Counter([(1, 1), (2, 2), (2, 2), (None, None), (3, 3)])
+
+
 def test_fingerprints_compose():
     text = random.Random(1).randbytes(1000)
     assert exact_dedup.fingerprint([text]) == exact_dedup.fingerprint([text[:1], b"", text[1:700], text[700:]])
