@@ -11,8 +11,9 @@ sorted: tasks take shards of contexts and put their suffixes in order by
 induction, and neighbours in that order with a common prefix of ``length`` bytes are
 equal strings.
 
-The queues of the induction go to the task's own disk when they grow, so one
-very frequent gram may fill a shard far larger than the usual size.
+A gram with more text around it than a shard holds is not sorted in one task.
+Its strings are hashed one by one instead, and the earliest start of each is an
+aggregate that combines before the shuffle.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cadence.llm.text_arrays import mix, utf8_slices, word_hashes
-from cadence.storage import job_dir
+from cadence.storage import job_dir, stored
 
 GRAM_BYTES = 24
 PIECE_BYTES = 1 << 20
@@ -239,8 +240,31 @@ def drop_repeated_substrings(docs: DataFrame, length: int = 100, id_col: str = "
     later = shared.join(firsts, context).where(F.struct("id", "start") != F.col("first"))
     whole = later.select("id", F.col("start").alias("begin"), (F.col("start") + F.col("count") + length - 1).alias("end"))
 
-    mixed = firsts.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram")
-    wanted = firsts.join(mixed, "gram").groupBy(F.col("first.id").alias("id")).agg(F.collect_list(F.struct("gram", F.col("first.start").alias("start"), "count")).alias("wanted"))
+    mixed = firsts.groupBy("gram").agg(F.count("*").alias("n"), F.sum(F.col("count") + length).alias("bytes")).where("n > 1")
+    large = mixed.where(F.col("bytes") > SHARD_BYTES)
+
+    def wanted_of(grams: DataFrame) -> DataFrame:
+        """The different contexts of ``grams``, by the document that each is read from."""
+        return firsts.join(grams.select("gram"), "gram").groupBy(F.col("first.id").alias("id")).agg(F.collect_list(F.struct("gram", F.col("first.start").alias("start"), "count")).alias("wanted"))
+
+    def strings(batches):
+        for batch in batches:
+            for at in range(len(batch)):
+                data, found = np.frombuffer(batch.column("body")[at].as_buffer(), np.uint8), batch.column("wanted")[at].values
+                count = found.field("count").to_numpy()
+                start = np.concatenate([np.arange(s, s + n) for s, n in zip(found.field("start").to_numpy(), count)])
+                order = np.argsort(start)
+                start, grams = start[order], np.repeat(found.field("gram").to_numpy(), count)[order]
+                hashes = word_hashes(data, start, start + length).view(np.int64)
+                ids = np.full(len(start), batch.column("id")[at].as_py())
+                yield pa.RecordBatch.from_arrays([pa.array(grams), pa.array(hashes), pa.array(ids), pa.array(start.astype(np.int32))], ["gram", "string", "id", "start"])
+
+    if not large.isEmpty():
+        single = stored(source.join(wanted_of(large), "id").select("id", "body", "wanted").mapInArrow(strings, "gram long, string long, id long, start int"), "frequent-strings")
+        earliest = single.groupBy("gram", "string").agg(F.min(F.struct("id", "start")).alias("first"))
+        again = single.join(earliest, ["gram", "string"]).where(F.struct("id", "start") != F.col("first"))
+        whole = whole.unionByName(again.select("id", F.col("start").alias("begin"), (F.col("start") + length).alias("end")))
+    wanted = wanted_of(mixed.where(F.col("bytes") <= SHARD_BYTES))
 
     def fetch(batches):
         for batch in batches:

@@ -150,7 +150,11 @@ def test_packing_fills_sequences_without_gaps(docs):
         assert [offset for offset, _ in sorted(pieces)] == ends[:-1].tolist() and ends[-1] <= 64
 
 
-def test_repeated_substrings(docs, texts):
+@pytest.mark.parametrize("all_frequent", [False, True])
+def test_repeated_substrings(docs, texts, monkeypatch, all_frequent):
+    if all_frequent:  # no gram fits into a shard, so nothing may be sorted in one task
+        monkeypatch.setattr(substring_dedup, "SHARD_BYTES", 0)
+        monkeypatch.setattr(substring_dedup, "repeated_starts", None)
     seen, expected = set(), {}
     for number, text in sorted(texts.items()):
         data = (text or "").encode()
