@@ -16,14 +16,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadence.llm import chat, exact_dedup, html_text, ngram_join, packing, pseudonyms, quality, substring_dedup, token_counts
+from cadence.llm import centroid_tables, chat, exact_dedup, html_text, infill, ngram_join, packing, pseudonyms, quality, source_mix, substring_dedup, token_counts
 from cadence.llm.bpe import codec, read_vocabulary
 from cadence.llm.text_arrays import SPACES
 from cadence.sources.tables import read_table
+from cadence.storage import stored
 
 SEQUENCE_TOKENS = 2048
 SHINGLE_WORDS, SIMILAR_PERCENT = 3, 90
 REPEATED_BYTES = 100
+#: Weights of a source in the three phases of training, dealt to sources in turn. They add up
+#: to 5 : 2 : 1; the first kind of source leads early, the others catch up later.
+MIX_SCHEDULES = ((7.0, 5.0, 3.0), (1.0, 2.0, 3.0), (0.5, 1.0, 1.5))
+MIX_REPEATS = 3
 KEY_SETTING = "spark.cadence.pseudonyms.key"
 
 
@@ -108,3 +113,27 @@ def pseudonymized_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def pseudonym_key(spark: SparkSession) -> str:
     """The key from the session's settings; without one, values are linked within one run only."""
     return spark.conf.get(KEY_SETTING, None) or secrets.token_hex(32)
+
+
+def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of every document the training mix takes.
+
+    Writes the training order of all copies and counts what stands in it.
+    """
+    _, plan, _ = source_mix.planned_mix(read_table(spark, tables_dir, "documents"), MIX_SCHEDULES, MIX_REPEATS)
+    order = stored(source_mix.training_order(plan), "training-order")
+    taken = order.groupBy("key").agg(F.sum("size").alias("taken"))
+    found = plan.join(taken, "key", "left")
+    return found.select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"))
+
+
+def fill_in_middle_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document rearranged for fill-in-middle training, as digests of the new and the rebuilt text."""
+    framed = stored(infill.framed_texts(read_table(spark, tables_dir, "documents")), "text-frames")
+    return infill.output_digests(infill.fill_in_middle(framed)).withColumnRenamed("id", "doc_id")
+
+
+def clustered_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding's cluster and its distance to the cluster's centroid."""
+    found = centroid_tables.centroid_clusters(read_table(spark, tables_dir, "embeddings"))
+    return found.withColumn("centroid", F.sha2(F.array_join("centroid", ","), 256)).withColumnRenamed("centroid", "centroid_sha256")
