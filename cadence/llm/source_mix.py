@@ -18,7 +18,7 @@ from cadence.llm.row_keys import with_row_key
 from cadence.storage import stored
 
 #: Documents of a source are numbered in parts of about this many rows.
-PART_ROWS = 20_000
+PART_ROWS = 4_096
 
 
 def word_count(text: Column) -> Column:
