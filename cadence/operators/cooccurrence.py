@@ -18,6 +18,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def _in_blocks(rows: DataFrame, members: DataFrame, block: int) -> DataFrame:
+    """``rows`` (``_b``, ``_i``) with the number of blocks that basket ``_b`` has for ``members``, and each item's block."""
+    sizes = members.groupBy("_b").agg(F.ceil(F.count(F.lit(1)) / F.lit(block)).cast("int").alias("_blocks"))
+    return rows.join(sizes, "_b").select("_b", "_i", "_blocks", F.pmod(F.xxhash64("_i"), F.col("_blocks")).cast("int").alias("_blk"))
+
+
 def frequent_pairs(baskets: DataFrame, basket_col: str, item_col: str, min_support: int, block: int = 256) -> DataFrame:
     """``(item_a, item_b, n_baskets)`` with ``item_a < item_b`` for every pair
     held together by at least ``min_support`` baskets. ``baskets`` holds
@@ -25,13 +31,10 @@ def frequent_pairs(baskets: DataFrame, basket_col: str, item_col: str, min_suppo
     pairs_in = baskets.select(F.col(basket_col).alias("_b"), F.col(item_col).alias("_i")).distinct()
     support = pairs_in.groupBy("_i").agg(F.count(F.lit(1)).alias("_s")).where(F.col("_s") >= min_support)
     kept = pairs_in.join(support.select("_i"), "_i", "left_semi")
-    sizes = kept.groupBy("_b").agg(F.count(F.lit(1)).alias("_n"))
-    n_blocks = F.ceil(F.col("_n") / F.lit(block)).cast("int")
-    numbered = kept.join(sizes, "_b").select(
-        "_b", "_i", F.pmod(F.xxhash64("_i"), n_blocks).cast("int").alias("_blk"), (n_blocks - 1).alias("_last")
-    )
+    numbered = _in_blocks(kept, kept, block)
+    last = F.col("_blocks") - 1
     left = numbered.select(
-        "_b", F.col("_i").alias("_a"), F.col("_blk").alias("_bi"), F.explode(F.sequence(F.col("_blk"), F.col("_last"))).alias("_bj")
+        "_b", F.col("_i").alias("_a"), F.col("_blk").alias("_bi"), F.explode(F.sequence(F.col("_blk"), last)).alias("_bj")
     )
     right = numbered.select(
         "_b", F.col("_i").alias("_c"), F.col("_blk").alias("_bj"), F.explode(F.sequence(F.lit(0), F.col("_blk"))).alias("_bi")
@@ -44,3 +47,18 @@ def frequent_pairs(baskets: DataFrame, basket_col: str, item_col: str, min_suppo
     return counts.where(F.col("n") >= min_support).select(
         F.col("_a").alias("item_a"), F.col("_c").alias("item_b"), F.col("n").alias("n_baskets")
     )
+
+
+def pairs_with(baskets: DataFrame, items: DataFrame, basket_col: str, item_col: str, block: int = 256) -> DataFrame:
+    """``(item_a, item_b, n_baskets)`` for every ``item_a`` in ``items`` and each other item it
+    shares a basket with. ``baskets`` holds distinct (basket, item) rows.
+
+    Only baskets with such an item form pairs, per (basket, block of a, block of b), so a
+    huge basket is split over many tasks and an item in most baskets over all of them."""
+    rows = baskets.select(F.col(basket_col).alias("_b"), F.col(item_col).alias("_i"))
+    asked = rows.join(items.select(F.col(item_col).alias("_i")).distinct(), "_i", "left_semi")
+    left = _in_blocks(asked, rows, block).select("_b", F.col("_i").alias("item_a"), F.col("_blk").alias("_bi"), F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)).alias("_bj"))
+    able = rows.join(asked.select("_b").distinct(), "_b", "left_semi")
+    right = _in_blocks(able, rows, block).select("_b", F.col("_i").alias("item_b"), F.col("_blk").alias("_bj"), F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)).alias("_bi"))
+    met = left.join(right, ["_b", "_bi", "_bj"]).where(F.col("item_a") != F.col("item_b"))
+    return met.groupBy("item_a", "item_b").agg(F.count(F.lit(1)).alias("n_baskets"))
