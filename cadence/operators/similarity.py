@@ -1,163 +1,255 @@
-"""Cosine top-k search between query vectors and candidate vectors.
+"""Exact cosine search between query vectors and candidate vectors, with pruning.
 
 ``score = dot(x, y) / (|x| |y|)``, in double; a zero vector scores 0.
 
-Plan:
-
-1. Queries and candidates are both hashed into blocks of bounded size, and
-   every block of queries meets every bucket of candidates in a task of its own.
-2. The (query, candidate) pairs to skip travel with the queries, to the one task
-   where both meet, so a candidate that every query skips is spread as well.
-3. Inside a bucket, numpy scores query blocks against the bucket's
-   candidates with one matrix product per block and keeps, per query, every
-   candidate that can still reach the global top k (a superset that includes
-   ties at the boundary). No pair rows are materialised beyond that.
-4. The exact order - score rounded to 6 decimals descending, then candidate
-   id ascending - is applied by a Spark window over the small superset.
+Candidates are dealt to cells: those nearest to the same pivot (one of some drawn
+candidates), in a ring of similar angles around it, and of the same group. The
+angle between a query and a pivot then bounds the angle between the query and
+anything in a cell, so most cells are never scored:
+
+1. Every query looks into the cells around its nearest pivots, enough of them to
+   hold as many candidates as it wants. Its k-th best score there is a lower bound.
+2. It then looks only into the other cells that can hold a better score, and takes
+   only candidates that reach the bound. With ``min_score``, that is the bound
+   from the start.
+3. Spark ranks what is left: score rounded to 6 decimals descending, then
+   candidate id ascending.
+
+Cells lie together in shards of bounded size. Queries near each other form blocks,
+and a shard is sent only to the blocks that ask for it.
 """
 
 from __future__ import annotations
 
+import logging
 import math
+from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadence.storage import stored
 
+log = logging.getLogger(__name__)
+
 # Scores within this distance of the k-th best raw score may round to the
 # same 6-decimal value and so are kept for the exact final ordering.
 ROUND_BAND = 1.5e-6
-# Largest query block x bucket product scored at once (doubles).
-BLOCK_CELLS = 4_000_000
+# Bounds on angles are loosened by this much against rounding errors.
+ANGLE_SLACK = 1e-6
+RING = 0.2  # radians
+MOST_PIVOTS = 8192
+# Up to this many pairs, scoring all takes less time than finding out which to skip.
+FEW_PAIRS = 500_000_000
+# A block and a shard meet in one task, so their product bounds what it can return.
+ROWS_PER_BLOCK, ROWS_PER_SHARD = 2_000, 5_000
+# Scores held at once.
+CHUNK = 2_000_000
 
 
 def _unit_rows(m: np.ndarray) -> np.ndarray:
-    norms = np.sqrt((m * m).sum(axis=1))
-    out = np.zeros_like(m)
-    nz = norms > 0
-    out[nz] = m[nz] / norms[nz, None]
-    return out
+    norms = np.sqrt((m * m).sum(axis=1))[:, None]
+    return np.divide(m, norms, out=np.zeros_like(m), where=norms > 0)
 
 
-def _select(scores: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
-    """Indices of candidates that may belong to the top k of one query row.
+def _units(column) -> np.ndarray:
+    """An Arrow column of equally long arrays as a matrix of unit rows."""
+    if isinstance(column, pa.ChunkedArray):
+        column = column.combine_chunks()
+    return _unit_rows(column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)) if len(column) else np.zeros((0, 1))
 
-    Keeps every finite score at least the k-th best minus the rounding band,
-    but of candidates sharing an identical score only the k lowest ids.
-    """
-    valid = np.isfinite(scores)
-    n_valid = int(valid.sum())
-    if n_valid == 0 or k <= 0:
-        return np.empty(0, dtype=np.int64)
-    if n_valid > k:
-        kth = np.partition(scores[valid], n_valid - k)[n_valid - k]
-        idx = np.nonzero(scores >= kth - ROUND_BAND)[0]
-    else:
-        idx = np.nonzero(valid)[0]
-    if len(idx) <= k:
-        return idx
-    s = scores[idx]
-    order = np.lexsort((ids[idx], -s))
-    idx, s = idx[order], s[order]
-    new_group = np.ones(len(s), dtype=bool)
-    new_group[1:] = s[1:] != s[:-1]
-    group_start = np.maximum.accumulate(np.where(new_group, np.arange(len(s)), 0))
-    return idx[(np.arange(len(s)) - group_start) < k]
-
-
-def _select_block(s: np.ndarray, ids: np.ndarray, ks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Row and column indices of the candidates kept for every query row of
-    a score block (see ``_select``), vectorised over the rows; only rows
-    whose boundary holds more than k exactly tied scores fall back to the
-    per-row rule."""
-    n = s.shape[1]
-    keep = np.zeros(s.shape, dtype=bool)
-    finite = np.isfinite(s)
-    for k in np.unique(ks):
-        rows = np.nonzero(ks == k)[0]
-        if k <= 0 or len(rows) == 0:
-            continue
-        sub = s[rows]
+
+def _angles(x: np.ndarray, pivots: np.ndarray) -> np.ndarray:
+    return np.arccos(np.clip(x @ pivots.T, -1.0, 1.0))
+
+
+def _best(scores: np.ndarray, ks: np.ndarray, floors: np.ndarray) -> np.ndarray:
+    """Which scores reach their row's floor and may be among its top k.
+
+    Columns are in the order of candidate ids: of exactly equal scores only the first k can matter."""
+    keep = (scores >= floors[:, None]) & np.isfinite(scores)
+    n = scores.shape[1]
+    for k in np.unique(ks[keep.sum(axis=1) > ks]):
+        rows = np.flatnonzero(ks == k)
         if k < n:
-            kth = np.partition(sub, n - k, axis=1)[:, n - k]
-        else:
-            kth = np.full(len(rows), -np.inf)
-        band = np.where(np.isfinite(kth), kth - ROUND_BAND, -np.inf)
-        mask = (sub >= band[:, None]) & finite[rows]
-        keep[rows] = mask
-        over = np.nonzero(mask.sum(axis=1) > k)[0]
-        for j in over:
-            i = rows[j]
-            keep[i] = False
-            keep[i, _select(s[i], ids, int(k))] = True
-    r, c = np.nonzero(keep)
-    return r, c
-
-
-def _search_bucket(
-    q: dict, cand: pd.DataFrame, excl: pd.DataFrame | None, vec_cols, cid: str, cgroup: str | None, min_score=None
-):
-    n = len(cand)
-    if n == 0:
-        return None
-    cvec = _unit_rows(cand[list(vec_cols)].to_numpy(dtype=np.float64))
-    cids = cand[cid].to_numpy()
-    qvec, qids, qk, allowed = q["vec"], q["ids"], q["k"], q["allowed"]
-    qpos = q["pos"]
-    ex_q = ex_c = None
-    if excl is not None and len(excl):
-        ex_q = qpos.get_indexer(excl["_q"].to_numpy())
-        ex_c = pd.Index(cids).get_indexer(excl["_c"].to_numpy())
-        ok = (ex_q >= 0) & (ex_c >= 0)
-        ex_q, ex_c = ex_q[ok], ex_c[ok]
-        order = np.argsort(ex_q, kind="stable")
-        ex_q, ex_c = ex_q[order], ex_c[order]
-    cg = cand[cgroup].to_numpy() if cgroup is not None else None
-    block = max(1, BLOCK_CELLS // n)
-    out_q, out_c, out_s, out_k = [], [], [], []
-    for start in range(0, len(qids), block):
-        stop = min(len(qids), start + block)
-        s = np.clip(qvec[start:stop] @ cvec.T, -1.0, 1.0)
-        if allowed is not None:
-            has = ~pd.isna(cg)
-            gi = np.where(has, cg, 0).astype(np.int64)
-            mask = np.zeros((stop - start, n), dtype=bool)
-            mask[:, has] = allowed[start:stop][:, gi[has]]
-            s[~mask] = -np.inf
-        if ex_q is not None and len(ex_q):
-            lo, hi = np.searchsorted(ex_q, [start, stop])
-            s[ex_q[lo:hi] - start, ex_c[lo:hi]] = -np.inf
-        if min_score is not None:
-            rows, cols = np.nonzero(s >= min_score)
-        else:
-            rows, cols = _select_block(s, cids, qk[start:stop])
-        if len(rows):
-            out_q.append(qids[start + rows])
-            out_c.append(cids[cols])
-            out_s.append(s[rows, cols])
-            out_k.append(qk[start + rows].astype(np.int32))
-    if not out_q:
-        return None
-    return pd.DataFrame(
-        {
-            "_qid": np.concatenate(out_q),
-            "_cid": np.concatenate(out_c),
-            "score": np.concatenate(out_s).astype(np.float64),
-            "_k": np.concatenate(out_k),
-        }
-    )
-
-
-def _allowed(groups: pd.Series, n_groups: int | None) -> np.ndarray:
-    """One row per query, true at the candidate groups it may take from."""
-    n = n_groups or 1 + max((int(g) for row in groups if row is not None for g in row if g is not None), default=0)
-    allowed = np.zeros((len(groups), n), dtype=bool)
-    for i, row in enumerate(groups):
-        allowed[i, [int(g) for g in (row if row is not None else ()) if g is not None and 0 <= g < n]] = True
-    return allowed
+            keep[rows] &= scores[rows] >= np.partition(scores[rows], n - k, axis=1)[:, n - k, None] - ROUND_BAND
+        for i in rows[keep[rows].sum(axis=1) > k]:
+            at = np.flatnonzero(keep[i])
+            at = at[np.argsort(-scores[i, at], kind="stable")]
+            place = np.arange(len(at))
+            first_equal = np.maximum.accumulate(np.where(np.diff(scores[i, at], prepend=np.inf) != 0, place, 0))
+            keep[i, at[place - first_equal >= k]] = False
+    return keep
+
+
+@dataclass(frozen=True)
+class Cells:
+    """What every task knows of the cells: one entry per cell, and the pivots."""
+
+    pivots: np.ndarray
+    pivot: np.ndarray
+    nearest: np.ndarray  # least and greatest angle between the pivot and a candidate
+    farthest: np.ndarray
+    group: np.ndarray
+    size: np.ndarray
+    shard: np.ndarray  # the first of ``slices`` shards that hold the cell
+    slices: np.ndarray
+
+    def wanted(self, angles: np.ndarray, look: str, enough: int, groups, floor: float | None) -> np.ndarray:
+        """Cells that a query with these angles to the pivots looks into.
+
+        The ``first`` look takes cells of near pivots until they hold ``enough`` candidates;
+        the ``second`` takes the others, and ``only`` all, where they can reach the floor."""
+        to_pivot = angles[self.pivot]
+        # No candidate of a cell can be nearer to the query than this.
+        least = np.maximum(np.maximum(self.nearest - to_pivot, to_pivot - self.farthest), 0.0)
+        order = np.lexsort((least, to_pivot))
+        if groups is not None:
+            order = order[np.isin(self.group[order], [g for g in groups if g is not None])]
+        if look != "only":
+            cut = int(np.searchsorted(np.cumsum(self.size[order]), enough)) + 1
+            order = order[:cut] if look == "first" else order[cut:]
+        if floor is None:
+            return order
+        return order[np.cos(np.maximum(least[order] - ANGLE_SLACK, 0.0)) >= floor - ROUND_BAND]
+
+
+def _in_cells(candidates: DataFrame, pivots: np.ndarray) -> tuple[Cells, DataFrame]:
+    """The cells of ``candidates`` (``_cid``, ``_x``, ``_group``), and these with ``_cell`` and ``_shard``."""
+    id_kind = dict(candidates.dtypes)["_cid"]
+
+    def place(batches):
+        for batch in batches:
+            angles = _angles(_units(batch.column(1)), pivots)
+            pivot = angles.argmin(axis=1)
+            angle = angles[np.arange(len(pivot)), pivot]
+            found = [pa.array(pivot.astype(np.int32)), pa.array((angle / RING).astype(np.int32)), pa.array(angle)]
+            yield pa.RecordBatch.from_arrays([*batch.columns, *found], ["_cid", "_x", "_group", "_pivot", "_ring", "_angle"])
+
+    if len(pivots) > 1:
+        placed = stored(candidates.mapInArrow(place, f"_cid {id_kind}, _x array<double>, _group int, _pivot int, _ring int, _angle double"), "placed-candidates")
+        bounds = F.min("_angle"), F.max("_angle")
+    else:
+        placed = candidates.select("*", F.lit(0).alias("_pivot"), F.lit(0).alias("_ring"))
+        bounds = F.lit(0.0), F.lit(math.pi)
+    # A few rings and groups for each pivot: that many rows fit the driver.
+    rows = placed.groupBy("_group", "_pivot", "_ring").agg(bounds[0].alias("a"), bounds[1].alias("b"), F.count("*").alias("n")).orderBy("_group", "_pivot", "_ring").collect()
+    shards, slices, number, filled = [], [], 0, 0
+    for row in rows:
+        parts = -(-row["n"] // ROWS_PER_SHARD)
+        if filled and filled + row["n"] > ROWS_PER_SHARD:
+            number, filled = number + 1, 0
+        shards.append(number)
+        slices.append(parts)
+        number, filled = (number + parts, 0) if parts > 1 else (number, filled + row["n"])
+    columns = (np.array([row[c] for row in rows], kind) for c, kind in (("_pivot", int), ("a", float), ("b", float), ("_group", int), ("n", int)))
+    numbers = [(*row[:3], i, shards[i], slices[i]) for i, row in enumerate(rows)]
+    table = candidates.sparkSession.createDataFrame(numbers, "_group int, _pivot int, _ring int, _cell int, _first int, _slices int")
+    shard = F.col("_first") + F.pmod(F.xxhash64("_cid"), F.col("_slices")).cast("int")
+    offered = placed.join(F.broadcast(table), ["_group", "_pivot", "_ring"]).select("_cid", "_x", "_cell", shard.alias("_shard"))
+    return Cells(pivots, *columns, np.array(shards, int), np.array(slices, int)), offered
+
+
+def _in_blocks(asked: DataFrame, pivots: np.ndarray) -> DataFrame:
+    """Queries with ``_block``: those near the same pivots, split where they are many."""
+    kinds = asked.schema.simpleString()[7:-1].replace(":", " ")
+
+    def nearest(batches):
+        for batch in batches:
+            near = _angles(_units(batch.column(batch.schema.get_field_index("_x"))), pivots).argmin(axis=1)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(near.astype(np.int32))], [*batch.schema.names, "_near"])
+
+    near = stored(asked.mapInArrow(nearest, f"{kinds}, _near int"), "near-pivots") if len(pivots) > 1 else asked.withColumn("_near", F.lit(0))
+    blocks, number, filled = [], 0, 0
+    for row in near.groupBy("_near").count().orderBy("_near").collect():  # at most one row per pivot
+        parts = -(-row["count"] // ROWS_PER_BLOCK)
+        if filled and filled + row["count"] > ROWS_PER_BLOCK:
+            number, filled = number + 1, 0
+        blocks.append((row["_near"], number, parts))
+        number, filled = (number + parts, 0) if parts > 1 else (number, filled + row["count"])
+    table = asked.sparkSession.createDataFrame(blocks, "_near int, _first int, _parts int")
+    block = F.col("_first") + F.pmod(F.xxhash64("_qid"), F.col("_parts")).cast("int")
+    return near.join(F.broadcast(table), "_near").select(*asked.columns, block.alias("_block"))
+
+
+def _visits(asked: DataFrame, cells: Cells, look: str) -> DataFrame:
+    """A row for every query and shard it looks into, with the cells it wants there and their candidates' number."""
+    kind = dict(asked.dtypes)["_qid"]
+
+    def visit(batches):
+        for batch in batches:
+            angles = _angles(_units(batch.column(1)), cells.pivots)
+            rows, shards, lists, sizes = [], [], [], []
+            for i, (enough, groups, floor) in enumerate(zip(*(batch.column(c).to_pylist() for c in (3, 4, 5)))):
+                found: dict[int, list[int]] = {}
+                for cell in cells.wanted(angles[i], look, enough, groups, floor):
+                    for part in range(cells.slices[cell]):
+                        found.setdefault(int(cells.shard[cell]) + part, []).append(int(cell))
+                rows += [i] * len(found)
+                shards += found
+                lists += found.values()
+                sizes += [int((cells.size[own] / cells.slices[own]).sum()) for own in found.values()]
+            taken = batch.take(pa.array(rows, pa.int64()))
+            yield pa.RecordBatch.from_arrays(
+                [*(taken.column(c) for c in (0, 1, 2, 5, 6)), pa.array(shards, pa.int32()), pa.array(lists, pa.list_(pa.int32())), pa.array(sizes, pa.int64())],
+                ["_qid", "_x", "_k", "_floor", "_block", "_shard", "_cells", "_n"],
+            )
+
+    schema = f"_qid {kind}, _x array<double>, _k int, _floor double, _block int, _shard int, _cells array<int>, _n long"
+    return stored(asked.select("_qid", "_x", "_k", "_enough", "_groups", "_floor", "_block").mapInArrow(visit, schema), "cell-visits")
+
+
+def _search(visits: DataFrame, offered: DataFrame, skipped: DataFrame | None, skip_self: bool, ranked: bool) -> DataFrame:
+    """Score every visit; ``skipped`` are pairs (``_qid``, ``_c``) with the ``_block`` and ``_shard`` where they meet."""
+    qtype, ctype = dict(visits.dtypes)["_qid"], dict(offered.dtypes)["_cid"]
+    asking = visits.select(F.col("_block").alias("_to"), F.col("_shard").alias("_of")).distinct()
+    met = offered.join(asking, F.col("_shard") == F.col("_of")).drop("_shard")
+    rows = visits.drop("_n").withColumn("_c", F.lit(None).cast(ctype))
+    if skipped is not None:
+        rows = rows.unionByName(skipped.select("_qid", "_block", "_shard", "_c"), allowMissingColumns=True)
+    names = ["_qid", "_cid", "score", "_k"]
+
+    def search(candidates: pa.Table, wanted: pa.Table) -> pa.Table:
+        candidates = candidates.sort_by([("_cell", "ascending"), ("_cid", "ascending")])
+        skips, own = wanted.filter(pc.is_valid(wanted["_c"])), wanted.filter(pc.is_null(wanted["_c"]))
+        out = []
+        if len(candidates) and len(own):
+            x, q = _units(candidates["_x"]), _units(own["_x"])
+            ks, floors = own["_k"].to_numpy(), own["_floor"].fill_null(-np.inf).to_numpy()
+            cell = candidates["_cell"].to_numpy()
+            ids = candidates["_cid"].combine_chunks()
+            out_q, out_c = skips["_qid"], skips["_c"]
+            if skip_self:
+                out_q, out_c = (pa.chunked_array([*side.chunks, *own["_qid"].chunks]) for side in (out_q, out_c))
+            skip_q = pc.index_in(out_q, own["_qid"].combine_chunks()).fill_null(-1).to_numpy()
+            skip_c = pc.index_in(out_c, ids).fill_null(-1).to_numpy()
+            lists = own["_cells"].combine_chunks()
+            visitor = np.repeat(np.arange(len(own)), lists.value_lengths().to_numpy())
+            visited = lists.flatten().to_numpy()
+            order = np.argsort(visited, kind="stable")
+            visitor, visited = visitor[order], visited[order]
+            for number in np.unique(visited):
+                first, last = np.searchsorted(cell, [number, number + 1])
+                here = visitor[slice(*np.searchsorted(visited, [number, number + 1]))]
+                inside = (skip_c >= first) & (skip_c < last)
+                step = max(1, CHUNK // max(1, last - first))
+                for at in range(0, len(here) if last > first else 0, step):
+                    part = here[at : at + step]
+                    scores = np.clip(q[part] @ x[first:last].T, -1.0, 1.0)
+                    place = np.minimum(np.searchsorted(part, skip_q[inside]), len(part) - 1)
+                    hit = part[place] == skip_q[inside]
+                    scores[place[hit], skip_c[inside][hit] - first] = -np.inf
+                    found = _best(scores, ks[part], floors[part]) if ranked else scores >= floors[part][:, None]
+                    r, c = np.nonzero(found)
+                    out.append((part[r], c + first, scores[r, c]))
+        r, c, score = map(np.concatenate, zip(*out)) if out else (np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))
+        return pa.Table.from_arrays([own["_qid"].take(pa.array(r)), candidates["_cid"].take(pa.array(c)), pa.array(score), own["_k"].take(pa.array(r))], names)
+
+    meeting = met.groupBy("_to", "_of").cogroup(rows.groupBy("_block", "_shard"))
+    return meeting.applyInArrow(search, f"_qid {qtype}, _cid {ctype}, score double, _k int")
 
 
 def top_k_cosine(
@@ -168,12 +260,9 @@ def top_k_cosine(
     query_id: str,
     cand_id: str,
     exclude: DataFrame | None = None,
+    skip_self: bool = False,
     query_groups: str | None = None,
     cand_group: str | None = None,
-    n_groups: int | None = None,
-    rows_per_block: int = 20_000,
-    rows_per_bucket: int = 50_000,
-    min_rows_per_bucket: int = 5_000,
     min_score: float | None = None,
 ) -> DataFrame:
     """Top-k candidates per query by cosine of the ``vec_cols`` vectors.
@@ -181,74 +270,60 @@ def top_k_cosine(
     ``queries``: ``query_id``, the vector columns, optionally an allowed-group
     array column ``query_groups`` and a per-query length column when ``k`` is
     a column name. ``candidates``: ``cand_id``, the vector columns,
-    optionally the int group column ``cand_group``. ``exclude``: pairs
-    ``(_q, _c)`` never returned. Returns ``(query_id, rank, cand_id, score)``
-    with rank from 1 by score rounded to 6 decimals descending, then
-    candidate id ascending. Shorter lists are never padded.
-
-    With ``min_score``, ranking is skipped and every non-excluded pair with
-    a score at least ``min_score`` is returned as ``(query_id, cand_id,
-    score)``.
+    optionally the int group column ``cand_group``. Never returned: the pairs
+    ``(_q, _c)`` in ``exclude`` or, with ``skip_self``, a query's own id.
+    Returns ``(query_id, rank, cand_id, score)`` with rank from 1 by score
+    rounded to 6 decimals descending, then candidate id ascending. Shorter
+    lists are never padded.
+
+    With ``min_score``, ranking is skipped and every other pair with a score at
+    least ``min_score`` is returned as ``(query_id, cand_id, score)``.
     """
-    vec_cols = list(vec_cols)
-    qtype = dict(queries.dtypes)[query_id]
-    ctype = dict(candidates.dtypes)[cand_id]
-    k_col = F.col(k).cast("int") if isinstance(k, str) else F.lit(int(k))
+    ranked = min_score is None
+    vector = F.array(*[F.col(c).cast("double") for c in vec_cols]).alias("_x")
+    wanted = (F.col(k) if isinstance(k, str) else F.lit(k)).cast("int")
     groups = F.lit(None) if query_groups is None else F.col(query_groups)
-    vectors = [F.col(c).cast("double").alias(c) for c in vec_cols]
-    qdf = stored(
-        queries.select(F.col(query_id).alias("_qid"), F.coalesce(k_col, F.lit(0)).alias("_k"), *vectors, groups.cast("array<int>").alias("_groups")),
-        "query_vectors",
-    )
-    group = F.lit(None) if cand_group is None else F.col(cand_group)
-    cdf = candidates.select(F.col(cand_id).alias("_cid"), *vectors, group.cast("int").alias("_group"))
-
-    n_c = cdf.count()
-    parallel = candidates.sparkSession.sparkContext.defaultParallelism
-    n_buckets = max(1, math.ceil(n_c / rows_per_bucket), min(parallel, math.ceil(n_c / min_rows_per_bucket)))
-    n_blocks = max(1, math.ceil(qdf.count() / rows_per_block))
-
-    def part(value, n):
-        return F.pmod(F.xxhash64(value), F.lit(n)).cast("int")
-
-    def every(n):
-        return F.sequence(F.lit(0), F.lit(n - 1))
-
-    # A pair to skip is a query row with ``_skip`` set and the candidate in ``_c``;
-    # no id is ever null, as pandas would turn whole numbers into floats.
-    asked = qdf.select("*", F.lit(False).alias("_skip"), F.lit("0").cast(ctype).alias("_c"), F.explode(every(n_buckets)).alias("_b"))
+    group = F.lit(0) if cand_group is None else F.coalesce(F.col(cand_group), F.lit(-1))
+    asked = stored(queries.select(F.col(query_id).alias("_qid"), vector, wanted.alias("_k"), groups.cast("array<int>").alias("_groups")).where((F.col("_k") > 0) | F.lit(not ranked)), "query-vectors")
+    known = stored(candidates.select(F.col(cand_id).alias("_cid"), vector, group.cast("int").alias("_group")), "candidate-vectors")
+
+    pairs = asked.count() * known.count()
+    prune = pairs > FEW_PAIRS
+    drawn = min(MOST_PIVOTS, math.ceil(math.sqrt(known.count()))) if prune else 0
+    pivots = [row["_x"] for row in known.orderBy(F.xxhash64("_cid"), "_cid").limit(drawn).collect()] if drawn else [[1.0] + [0.0] * (len(vec_cols) - 1)]
+    pivots = _unit_rows(np.array(pivots, np.float64))
+    cells, offered = _in_cells(known, pivots)
+    asked = _in_blocks(asked, pivots)
+
+    skipped, enough = None, F.col("_k") + F.lit(int(skip_self))
     if exclude is not None:
-        pairs = exclude.where(F.col("_q").isNotNull() & F.col("_c").isNotNull())
-        asked = asked.unionByName(pairs.select(
-            F.col("_q").cast(qtype).alias("_qid"), F.lit(0).alias("_k"), *[F.lit(0.0).alias(c) for c in vec_cols],
-            F.lit(None).cast("array<int>").alias("_groups"), F.lit(True).alias("_skip"), F.col("_c").cast(ctype).alias("_c"),
-            part(F.col("_c").cast(ctype), n_buckets).alias("_b"),
-        ))
-    asked = asked.withColumn("_block", part(F.col("_qid"), n_blocks))
-    offered = cdf.select("*", part(F.col("_cid"), n_buckets).alias("_b"), F.explode(every(n_blocks)).alias("_block"))
-
-    def search(cand, rows):
-        own, skipped = rows[~rows["_skip"]], rows[rows["_skip"]]
-        q = {
-            "ids": own["_qid"].to_numpy(),
-            "pos": pd.Index(own["_qid"]),
-            "vec": _unit_rows(own[vec_cols].to_numpy(dtype=np.float64)),
-            "k": own["_k"].to_numpy(dtype=np.int64),
-            "allowed": None if query_groups is None else _allowed(own["_groups"], n_groups),
-        }
-        pairs = pd.DataFrame({"_q": skipped["_qid"], "_c": skipped["_c"]})
-        found = _search_bucket(q, cand, pairs, vec_cols, "_cid", None if cand_group is None else "_group", min_score)
-        return pd.DataFrame(columns=["_qid", "_cid", "score", "_k"]) if found is None else found
-
-    meeting = offered.groupBy("_block", "_b").cogroup(asked.groupBy("_block", "_b"))
-    found = meeting.applyInPandas(search, f"_qid {qtype}, _cid {ctype}, score double, _k int")
-    if min_score is not None:
+        pairs_out = exclude.select(F.col("_q").alias("_qid"), F.col("_c").alias("_cid")).join(asked.select("_qid", "_block"), "_qid").join(offered.select("_cid", "_shard"), "_cid")
+        skipped = pairs_out.withColumnRenamed("_cid", "_c")
+        if prune:
+            skipped = stored(skipped, "skipped-pairs")
+            asked = asked.join(skipped.groupBy("_qid").agg(F.count("*").alias("_out")), "_qid", "left")
+            enough = enough + F.coalesce("_out", F.lit(0))
+    asked = asked.select("_qid", "_x", "_k", enough.cast("long").alias("_enough"), "_groups", F.lit(min_score).cast("double").alias("_floor"), "_block")
+
+    if prune and ranked:
+        first = _visits(asked, cells, "first")
+        found = stored(_search(first, offered, skipped, skip_self, ranked), "first-look")
+        place = F.row_number().over(Window.partitionBy("_qid").orderBy(F.desc("score")))
+        floors = found.withColumn("_place", place).where(F.col("_place") == F.col("_k")).select("_qid", F.col("score").alias("_floor"))
+        second = _visits(asked.drop("_floor").join(floors, "_qid", "left"), cells, "second")
+        visits = first.unionByName(second)
+        found = found.unionByName(_search(second, offered, skipped, skip_self, ranked))
+    else:
+        visits = _visits(asked, cells, "only")
+        found = _search(visits, offered, skipped, skip_self, ranked)
+    if prune:
+        log.info("cosine search: %.1f %% of %d pairs scored", 100 * (visits.agg(F.sum("_n")).first()[0] or 0) / pairs, pairs)
+
+    if not ranked:
         return found.select(F.col("_qid").alias(query_id), F.col("_cid").alias(cand_id), "score")
-    w = Window.partitionBy("_qid").orderBy(F.round("score", 6).desc(), F.col("_cid").asc())
-    ranked = found.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= F.col("_k"))
-    return ranked.select(
-        F.col("_qid").alias(query_id), "rank", F.col("_cid").alias(cand_id), "score"
-    )
+    order = Window.partitionBy("_qid").orderBy(F.round("score", 6).desc(), F.col("_cid").asc())
+    best = found.withColumn("rank", F.row_number().over(order).cast("int")).where(F.col("rank") <= F.col("_k"))
+    return best.select(F.col("_qid").alias(query_id), "rank", F.col("_cid").alias(cand_id), "score")
 
 
 def cosine_expr(x_cols, y_cols):

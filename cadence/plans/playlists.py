@@ -132,8 +132,7 @@ def similar_playlists(spark: SparkSession, tables_dir: str, n: int = 5) -> DataF
     each playlist's."""
     _, members = _members_with_vectors(spark, tables_dir)
     means = members.groupBy("playlist_id").agg(*[F.avg(c).alias(c) for c in Z_COLUMNS])
-    self_pairs = means.select(F.col("playlist_id").alias("_q"), F.col("playlist_id").alias("_c"))
-    ranked = top_k_cosine(means, means, n, Z_COLUMNS, "playlist_id", "playlist_id", exclude=self_pairs)
+    ranked = top_k_cosine(means, means, n, Z_COLUMNS, "playlist_id", "playlist_id", skip_self=True)
     return ranked.toDF("playlist_id", "rank", "other_id", "score")
 
 

@@ -103,9 +103,8 @@ def cosine_similarity(spark: SparkSession, tables_dir: str, min_score: float = 0
     paired with itself."""
     vectors = scaled_catalog(spark, tables_dir).vectors
     seeds = request_id_seeds(spark, tables_dir).join(vectors, "track_id")
-    self_pairs = seeds.select(F.col("track_id").alias("_q"), F.col("track_id").alias("_c"))
     found = top_k_cosine(
-        seeds, vectors, 0, Z_COLUMNS, "track_id", "track_id", exclude=self_pairs, min_score=min_score
+        seeds, vectors, 0, Z_COLUMNS, "track_id", "track_id", skip_self=True, min_score=min_score
     )
     return found.toDF("left_id", "right_id", "score")
 
@@ -114,8 +113,7 @@ def similar_items(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFram
     """The ``n`` catalog tracks most similar to each seed track."""
     vectors = scaled_catalog(spark, tables_dir).vectors
     seeds = request_id_seeds(spark, tables_dir).join(vectors, "track_id")
-    self_pairs = seeds.select(F.col("track_id").alias("_q"), F.col("track_id").alias("_c"))
-    ranked = top_k_cosine(seeds, vectors, n, Z_COLUMNS, "track_id", "track_id", exclude=self_pairs)
+    ranked = top_k_cosine(seeds, vectors, n, Z_COLUMNS, "track_id", "track_id", skip_self=True)
     return ranked.toDF("seed_id", "rank", "track_id", "score")
 
 
@@ -131,8 +129,7 @@ def embeddings_similar_items(spark: SparkSession, tables_dir: str, n: int = 10,
         rows.groupBy("vec_id").agg(F.min(x).alias("embedding")).select("vec_id", *[x[i].cast("double").alias(c) for i, c in enumerate(names)]),
         "vectors",
     )
-    self_pairs = vectors.select(F.col("vec_id").alias("_q"), F.col("vec_id").alias("_c"))
-    ranked = top_k_cosine(vectors, vectors, n, names, "vec_id", "vec_id", exclude=self_pairs)
+    ranked = top_k_cosine(vectors, vectors, n, names, "vec_id", "vec_id", skip_self=True)
     return ranked.toDF("vec_id", "rank", "neighbour_id", "score")
 
 
@@ -142,10 +139,9 @@ def similar_items_in_cluster(spark: SparkSession, tables_dir: str, n: int = 10)
     cl = clustering(spark, tables_dir)
     assigned = cl.assigned.select("track_id", *Z_COLUMNS, "cluster")
     seeds = request_id_seeds(spark, tables_dir).join(assigned, "track_id").withColumn("_groups", F.array("cluster"))
-    self_pairs = seeds.select(F.col("track_id").alias("_q"), F.col("track_id").alias("_c"))
     ranked = top_k_cosine(
-        seeds, assigned, n, Z_COLUMNS, "track_id", "track_id", exclude=self_pairs,
-        query_groups="_groups", cand_group="cluster", n_groups=cl.model.k,
+        seeds, assigned, n, Z_COLUMNS, "track_id", "track_id", skip_self=True,
+        query_groups="_groups", cand_group="cluster",
     )
     return ranked.toDF("seed_id", "rank", "track_id", "score")
 
@@ -154,7 +150,8 @@ def approx_similar_items(spark: SparkSession, tables_dir: str, n: int = 10, n_pr
     """Approximate ``n`` nearest tracks per seed with an inverted-file
     search: the reproducible clustering partitions the catalog into cells,
     each seed is scored only against the ``n_probe`` cells whose centroids
-    are most similar to it, and scores within those cells are exact."""
+    are most similar to it, and further ones while those hold fewer than ``n``
+    other tracks; scores within those cells are exact."""
     import numpy as np
 
     cl = clustering(spark, tables_dir)
@@ -171,12 +168,21 @@ def approx_similar_items(spark: SparkSession, tables_dir: str, n: int = 10, n_pr
     ranked_cells = F.array_sort(
         F.array(*[F.struct((-sims[j]).alias("neg"), F.lit(j).alias("cell")) for j in range(cl.model.k)])
     )
-    probes = F.transform(F.slice(ranked_cells, 1, min(n_probe, cl.model.k)), lambda x: x["cell"])
+    sizes = {row["cluster"]: row["count"] for row in assigned.groupBy("cluster").count().collect()}
+    size_of = F.array(*[F.lit(sizes.get(j, 0)).cast("long") for j in range(cl.model.k)])
+    # The seed is in one of the cells itself, hence more than n tracks are needed.
+    probes = F.aggregate(
+        ranked_cells,
+        F.struct(F.array().cast("array<int>").alias("cells"), F.lit(0).cast("long").alias("tracks")),
+        lambda probed, x: F.when((F.size(probed["cells"]) >= n_probe) & (probed["tracks"] > n), probed).otherwise(
+            F.struct(F.concat(probed["cells"], F.array(x["cell"])).alias("cells"), (probed["tracks"] + size_of[x["cell"]]).alias("tracks"))
+        ),
+        lambda probed: probed["cells"],
+    )
     seeds = seeds.withColumn("_groups", probes)
-    self_pairs = seeds.select(F.col("track_id").alias("_q"), F.col("track_id").alias("_c"))
     ranked = top_k_cosine(
-        seeds, assigned, n, Z_COLUMNS, "track_id", "track_id", exclude=self_pairs,
-        query_groups="_groups", cand_group="cluster", n_groups=cl.model.k,
+        seeds, assigned, n, Z_COLUMNS, "track_id", "track_id", skip_self=True,
+        query_groups="_groups", cand_group="cluster",
     )
     return ranked.toDF("seed_id", "rank", "track_id", "score")
 
@@ -199,7 +205,7 @@ def _playlists(spark, tables_dir, seeds: DataFrame, settings: DataFrame, cl, clu
     exclude = with_vec.select(F.col("request_id").alias("_q"), F.col("track_id").alias("_c"))
     ranked = top_k_cosine(
         q, assigned, "_len", Z_COLUMNS, "request_id", "track_id", exclude=exclude,
-        query_groups="_groups", cand_group="cluster", n_groups=cl.model.k,
+        query_groups="_groups", cand_group="cluster",
     )
     return ranked.toDF("request_id", "position", "track_id", "score")
 
@@ -277,8 +283,7 @@ def artist_similarity(spark: SparkSession, tables_dir: str, n: int = 5, min_trac
     vectors = scaled_catalog(spark, tables_dir).vectors
     credits = current_artists(spark, tables_dir).select("artist", "track_id").distinct()
     means = mean_vectors(credits, "artist", vectors).where(F.col("n_tracks") >= min_tracks)
-    self_pairs = means.select(F.col("artist").alias("_q"), F.col("artist").alias("_c"))
-    ranked = top_k_cosine(means, means, n, Z_COLUMNS, "artist", "artist", exclude=self_pairs)
+    ranked = top_k_cosine(means, means, n, Z_COLUMNS, "artist", "artist", skip_self=True)
     return ranked.toDF("artist", "rank", "other_artist", "score")
 
 

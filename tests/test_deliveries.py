@@ -5,7 +5,7 @@ from datetime import datetime
 
 from pyspark.sql import functions as F
 
-from cadence.operators import catalog
+from cadence.operators import catalog, similarity
 from cadence.operators.similarity import top_k_cosine
 from cadence.plans import feed_jobs
 from cadence.sources.feed_csv import feed_records
@@ -33,8 +33,10 @@ def test_album_follows_the_catalog(spark, data_root):
     assert (row["source"], row["album_id"]) == ("feed", 2)
 
 
-def test_candidate_that_every_query_skips(spark):
+def test_candidate_that_every_query_skips(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "ROWS_PER_BLOCK", 7)
+    monkeypatch.setattr(similarity, "ROWS_PER_SHARD", 11)
     vectors = spark.range(60).selectExpr("id", "cast(id + 1 as double) x", "1D y")
     skip = vectors.select(F.col("id").alias("_q"), F.lit(59).alias("_c"))
-    found = top_k_cosine(vectors, vectors, 60, ["x", "y"], "id", "id", exclude=skip, rows_per_block=7, rows_per_bucket=11, min_rows_per_bucket=5)
+    found = top_k_cosine(vectors, vectors, 60, ["x", "y"], "id", "id", exclude=skip)
     assert found.toDF("query", "rank", "found", "score").where("found < 59").count() == found.count() == 60 * 59

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from cadence.operators.kmeans import cluster_stats_multi, fit_lowest_id, silhouette_multi
 from cadence.operators.scaling import fit_scaler
+from cadence.operators import similarity
 from cadence.operators.similarity import top_k_cosine
 
 
@@ -90,14 +91,15 @@ def test_playlist_mean_ranking(spark):
     assert [round(r.score, 6) for r in out] == [1.0, 0.707107, 0.0, -0.707107]
 
 
-def test_top_k_matches_brute_force_with_ties(spark):
+def test_top_k_matches_brute_force_with_ties(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "ROWS_PER_SHARD", 50)
     rng = np.random.default_rng(7)
     base = rng.integers(-2, 3, size=(400, 3)).astype(float)  # many exact ties
     rows = [(i, *map(float, v)) for i, v in enumerate(base)]
     cands = spark.createDataFrame(rows, "id long, a double, b double, c double")
     seeds = cands.where("id < 40")
     excl = seeds.select(F.col("id").alias("_q"), F.col("id").alias("_c"))
-    got = {(r[0], r.rank): r[2] for r in top_k_cosine(seeds, cands, 7, ["a", "b", "c"], "id", "id", exclude=excl, rows_per_bucket=50, min_rows_per_bucket=10).collect()}
+    got = {(r[0], r.rank): r[2] for r in top_k_cosine(seeds, cands, 7, ["a", "b", "c"], "id", "id", exclude=excl).collect()}
     unit = base / np.where(np.linalg.norm(base, axis=1, keepdims=True) > 0, np.linalg.norm(base, axis=1, keepdims=True), 1)
     want = {}
     for q in range(40):
