@@ -25,9 +25,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     visible to other executors.
     """
     sc = spark.sparkContext
+    given = sc.getConf().get("spark.checkpoint.dir", None)
+    if given:  # Spark would expand a relative path under the working folder
+        require_absolute(given)
     root = sc.getCheckpointDir()
     if not root:
-        root = sc.getConf().get("spark.checkpoint.dir", None)
+        root = given
         if not root and sc.master.startswith("local"):
             root = tempfile.mkdtemp(prefix="cadence-")
         if root:
