@@ -14,7 +14,6 @@ import pyarrow as pa
 
 SPACES = b" \t\n\x0b\x0c\r"
 SLICE_BYTES = 1 << 20
-MULTIPLIER = 0x9E3779B97F4A7C15
 
 IS_SPACE = np.zeros(256, bool)
 IS_SPACE[list(SPACES)] = True
@@ -30,14 +29,20 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 def _powers(base: int) -> np.ndarray:
-    steps = np.full(SLICE_BYTES + 1, base % 2**64, np.uint64)
-    steps[0] = 1
-    return np.multiply.accumulate(steps)
+    """Powers of ``base`` modulo ``PRIME``, up to a slice's length."""
+    found = np.ones(1, np.int64)
+    while len(found) <= SLICE_BYTES:
+        found = np.concatenate((found, found * pow(base, len(found), PRIME) % PRIME))
+    return found
 
 
-BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64))
-POWERS = _powers(MULTIPLIER)
-INVERSES = _powers(pow(MULTIPLIER, -1, 2**64))
+#: Hashes are polynomials modulo a prime, at two points. Modulo a power of two, certain
+#: patterned texts would share their hash at any point.
+PRIME = 2**31 - 1
+BASES = (1_204_860_311, 793_581_407)
+BYTE_VALUES = (mix(np.arange(1, 257, dtype=np.uint64)) % np.uint64(PRIME)).astype(np.int64)
+POWERS = [_powers(base) for base in BASES]
+INVERSES = [_powers(pow(base, -1, PRIME)) for base in BASES]
 
 
 def utf8_slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -72,28 +77,41 @@ def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
 
 
 def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Hash of each word, by differences of one running polynomial sum per window."""
+    """Hash of each stretch of bytes, by differences of one running polynomial sum per window.
+
+    Stretches are in order and may overlap."""
     out = np.empty(len(starts), np.uint64)
     i = 0
     while i < len(starts):
         base = int(starts[i])
         j = int(np.searchsorted(ends, base + SLICE_BYTES, "right"))
         if j == i:
-            out[i] = _long_word(data, base, int(ends[i]))
+            out[i] = _joined(*(_long_word(data, base, int(ends[i]), point) for point in range(2)))
             i += 1
             continue
-        window = data[base : int(ends[j - 1])]
-        sums = np.zeros(len(window) + 1, np.uint64)
-        np.cumsum(BYTE_VALUES[window] * POWERS[: len(window)], out=sums[1:])
-        first = starts[i:j] - base
-        out[i:j] = (sums[ends[i:j] - base] - sums[first]) * INVERSES[first]
+        window, first = data[base : int(ends[j - 1])], starts[i:j] - base
+        values = BYTE_VALUES[window]
+        sums = (_running(values, powers) for powers in POWERS)
+        out[i:j] = _joined(*((total[ends[i:j] - base] - total[first]) % PRIME * inverse[first] % PRIME for total, inverse in zip(sums, INVERSES)))
         i = j
     return mix(out)
 
 
-def _long_word(data: np.ndarray, start: int, end: int) -> int:
+def _joined(low, high) -> np.ndarray:
+    return np.asarray(low + (high << 31)).astype(np.uint64)
+
+
+def _running(values: np.ndarray, powers: np.ndarray) -> np.ndarray:
+    """Running sum of the terms; each is below 2^32, so a window's sum fits 64 bits."""
+    terms = values * powers[: len(values)]
+    sums = np.zeros(len(values) + 1, np.int64)
+    np.cumsum((terms & PRIME) + (terms >> 31), out=sums[1:])
+    return sums
+
+
+def _long_word(data: np.ndarray, start: int, end: int, point: int) -> int:
     total = 0
     for at in range(start, end, SLICE_BYTES):
-        piece = data[at : min(end, at + SLICE_BYTES)]
-        total += int((BYTE_VALUES[piece] * POWERS[: len(piece)]).sum()) * pow(MULTIPLIER, at - start, 2**64)
-    return total % 2**64
+        piece = BYTE_VALUES[data[at : min(end, at + SLICE_BYTES)]]
+        total += int(_running(piece, POWERS[point])[-1]) * pow(BASES[point], at - start, PRIME)
+    return total % PRIME
