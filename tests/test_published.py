@@ -138,7 +138,7 @@ def version(r):
 def test_deliveries_in_turn_equal_one_merge(spark, sf001, tmp_path):
     tracks = tables.tracks(spark, sf001)
     valid = storage.stored(feed_jobs.ingest(tables.track_feed(spark, sf001))[0], "valid")
-    delivered = deliveries.DeliveredCatalog.at(spark, str(tmp_path), tracks, valid)
+    delivered = deliveries.DeliveredCatalog.at(spark, str(tmp_path), tracks, valid, buckets=4)
     start = {r["track_id"]: r for r in delivered.catalog.read().collect()}
     files = [r["file_id"] for r in valid.groupBy("file_id").agg(F.min("delivered_at").alias("at")).orderBy("at", "file_id").collect()]
 
@@ -177,7 +177,7 @@ def test_a_broken_off_merge_is_finished_later(spark, sf001, tmp_path):
     tracks = tables.tracks(spark, sf001)
     valid = feed_jobs.ingest(tables.track_feed(spark, sf001))[0]
     valid = storage.stored(valid.where(F.col("file_id") == valid.first()["file_id"]), "valid")
-    delivered = deliveries.DeliveredCatalog.at(spark, str(tmp_path), tracks, valid)
+    delivered = deliveries.DeliveredCatalog.at(spark, str(tmp_path), tracks, valid, buckets=4)
     put = KeyedTable.put
     try:
         KeyedTable.put = lambda self, rows: put(self, rows) if self.path.endswith("changes") else None
