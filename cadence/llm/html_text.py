@@ -4,6 +4,7 @@ A page is cut into blocks at its block-level tags. The first pass decides what
 it can: blocks in menus, forms, notices and other furniture go, and so do blocks
 that are mostly links. Of the others those stay for which two of three things speak:
 their length, their density of stop words, and an article element around them.
+In languages without listed stop words, sentence marks speak in their place.
 Short blocks without that stay open. In the second pass each of them takes the
 label of the nearest decided blocks around it.
 """
@@ -32,7 +33,7 @@ BLOCK_TAGS = frozenset(
 )
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose text is never part of a page's main text.
-SILENT_TAGS = frozenset("applet audio button canvas datalist dialog embed form head iframe input map math menu nav noembed noframes noscript object script select style svg template textarea title video".split())
+SILENT_TAGS = frozenset("annotation annotation-xml applet audio button canvas datalist dialog embed form head iframe input map menu nav noembed noframes noscript object script select style svg template textarea title video".split())
 FURNITURE_TAGS = frozenset("aside footer header".split())
 ARTICLE_TAGS = frozenset("article main".split())
 HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -49,8 +50,15 @@ SPACE_RUN = re.compile(r"\s+")
 #: A start tag of the key closes an open element of the values.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 
+#: Letters of scripts that put no spaces between words; two of them count as a word.
+UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
+#: A sentence's end, with quotes, brackets and note numbers after it. Thai and Lao write none, so their letters do.
+SENTENCE_END = re.compile("(?:[.!?:\u2026\u0589\u061f\u06d4\u0964\u0965\u104b\u1362\u17d4\u3002\uff01\uff0e\uff1a\uff1f\uff61]|[\u0e00-\u0eff])[\\s\\d\"'\u2019\u201c\u201d\u00bb\u00ab\u300d\u300f\uff09)\\[\\]]*$")
+
 SHORT_WORDS = 10
 STOP_DENSITY = 0.2
+#: A page in one of the listed languages has at least this share of stop words.
+LISTED_DENSITY = 0.3
 LINK_DENSITY = 0.5
 
 
@@ -191,18 +199,32 @@ class Blocks(HTMLParser):
                 self.link_chars += len(data)
 
 
-def first_label(block: Block) -> bool | None:
-    """Whether a block is main text, or None where only its neighbours can tell."""
-    if block.place == "furniture":
-        return False
-    if block.link_chars > LINK_DENSITY * len(block.text):
-        return None if block.heading else False
-    words = block.text.split()
-    long = len(words) >= SHORT_WORDS
-    fluent = sum(word.strip(".,;:!?\"'()").lower() in STOP_WORDS for word in words) >= STOP_DENSITY * len(words)
-    if long + fluent + (block.place == "article") >= 2:
-        return True
-    return False if long else None
+def word_counts(text: str) -> tuple[int, int]:
+    """Number of words and of stop words."""
+    words = text.split()
+    unspaced = 0 if text.isascii() else len(UNSPACED.findall(text))
+    return len(words) + unspaced // 2, sum(word.strip(".,;:!?\"'()").lower() in STOP_WORDS for word in words)
+
+
+def mostly_links(block: Block) -> bool:
+    """Whether links make up most of a block. In articles, whole sentences in links are text: references, say."""
+    return block.link_chars > LINK_DENSITY * len(block.text) and not (block.place == "article" and SENTENCE_END.search(block.text))
+
+
+def first_labels(blocks: list[Block]) -> list[bool | None]:
+    """Whether each block is main text, or None where only its neighbours can tell."""
+    judged = {at: word_counts(block.text) for at, block in enumerate(blocks) if block.place != "furniture" and not mostly_links(block)}
+    listed = sum(stops for _, stops in judged.values()) >= LISTED_DENSITY * sum(words for words, _ in judged.values())
+    labels: list[bool | None] = []
+    for at, block in enumerate(blocks):
+        if at not in judged:
+            labels.append(None if block.heading and block.place != "furniture" else False)
+            continue
+        words, stops = judged[at]
+        long = words >= SHORT_WORDS
+        fluent = stops >= STOP_DENSITY * words or not listed and bool(SENTENCE_END.search(block.text))
+        labels.append(True if long + fluent + (block.place == "article") >= 2 else False if long else None)
+    return labels
 
 
 def settled(labels: list[bool | None]) -> list[bool]:
@@ -234,7 +256,7 @@ def main_text(html: str) -> str:
     parser.close()
     parser.end_block()
     blocks = parser.blocks
-    labels = [first_label(block) for block in blocks]
+    labels = first_labels(blocks)
     inside = [at for at, block in enumerate(blocks) if block.place == "article"]
     for at, label in zip(inside, settled([labels[at] for at in inside])):  # what stands beside an article says little about its short blocks
         labels[at] = label

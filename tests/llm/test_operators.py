@@ -245,6 +245,33 @@ def test_an_article_element_is_only_one_sign_of_main_text():
     assert html_text.main_text(f"<article><h1>Poem</h1><p>Snow falls</p>{links}</article>") == "Poem\n\nSnow falls"
 
 
+@pytest.mark.parametrize(
+    "paragraphs",
+    [
+        ["Pierwszego dnia roku śnieg jeszcze nie dotarł do miasta, choć wszyscy czekali na niego od tygodni.", "Dzieci stały przy oknach, a starsi ludzie opowiadali sobie historie o dawnych, białych zimach."],
+        ["Het was de eerste dag van het jaar en de sneeuw had de stad nog altijd niet bereikt.", "Kinderen stonden voor het raam terwijl oude mensen verhalen vertelden over vroegere witte winters."],
+        ["Был первый день года, и снег ещё не дошёл до города, хотя все ждали его неделями.", "Дети стояли у окон, а старики рассказывали друг другу истории о прежних белых зимах."],
+        ["新年的第一天，雪还没有下到城里，虽然大家已经等了好几个星期。", "孩子们站在窗前，老人们互相讲着从前白色冬天的故事。"],
+        ["วันแรกของปีหิมะยังไม่มาถึงเมืองแม้ว่าทุกคนจะรอมาหลายสัปดาห์แล้ว", "เด็กๆยืนอยู่ที่หน้าต่างและผู้เฒ่าเล่าเรื่องฤดูหนาวสีขาวในอดีต"],
+        ["साल का पहला दिन था और बर्फ अभी तक शहर में नहीं पहुँची थी, हालाँकि सब इंतज़ार कर रहे थे।", "बच्चे खिड़कियों पर खड़े थे और बूढ़े लोग पुरानी सफ़ेद सर्दियों की कहानियाँ सुना रहे थे।"],
+        ["كان اليوم الأول من السنة ولم يصل الثلج بعد إلى المدينة رغم أن الجميع انتظروه.", "وقف الأطفال عند النوافذ وروى كبار السن قصصا عن فصول الشتاء البيضاء القديمة."],
+        ["Es war der erste Tag des Jahres, und der Schnee war noch nicht in die Stadt gekommen.", "Die Kinder standen an den Fenstern, und die Alten erzählten sich von früheren Wintern."],
+    ],
+)
+def test_any_language_keeps_its_paragraphs(paragraphs):
+    """Pages in plain divs; stop words are listed for the last language only."""
+    menu = "<ul><li><a href=/1>A 1</a><li><a href=/2>B 2</a></ul>"
+    body = "".join(f"<div>{p}</div>" for p in paragraphs)
+    assert html_text.main_text(f"{menu}<h1>2024</h1>{body}<footer>2024.</footer>") == "\n\n".join(["2024", *paragraphs])
+
+
+def test_articles_keep_formulas_and_references():
+    text = "It was the first day of the year and the snow had not yet come to the town."
+    formula = "<p><math><semantics><mrow><mi>E</mi><mo>=</mo><mi>m</mi></mrow><annotation>E = m</annotation></semantics></math></p>"
+    references = "<ol><li><a href=/a>Smith, J. Snow and towns. 2010.</a><li>Lee, K. <a href=/b>Cold winters.</a></ol>"
+    assert html_text.main_text(f"<article><p>{text}</p>{formula}{references}</article>") == f"{text}\n\nE=m\n\nSmith, J. Snow and towns. 2010.\n\nLee, K. Cold winters."
+
+
 def test_empty_tables(docs):
     none = docs.where("doc_id < 0")
     definition = vocabulary("byte_bpe_50k.json")
