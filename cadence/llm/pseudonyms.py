@@ -17,16 +17,21 @@ ROUNDS = 8
 FIRST_DAY = "1900-01-01"
 #: Days from 1900-01-01 to 2100-01-01, both included, as a product.
 DAY_PARTS = (150, 487)
+MONTHS = 12
+#: Two in five steps of a walk don't end it, so this many never do.
+LONGEST_WALK = 64
 
 EMAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)+"
 PHONE = r"(?<![\p{L}\d])(?:\+\d{1,3}[ .-]?)?\(\d{3}\)[ .-]?\d{3}[ .-]?\d{4}(?!\d)|(?<![\p{L}\d])\+\d{1,3}(?:[ .-]?\d{2,4}){2,4}(?!\d)"
+#: Numbers without country code: 555-123-4567, 030 1234567 and 01 23 45 67 89.
+NATIONAL_PHONE = r"(?<![\p{L}\d.,/-])(?:\d{3}-\d{3}-\d{4}|\d{3}\.\d{3}\.\d{4}|0\d{2,4}[ /-]\d{5,8}|0\d(?: \d\d){4}|0\d(?:\.\d\d){4}|0\d(?:-\d\d){4})(?![\p{L}\d]|[.,/-]\d| \d\d)"
 TAX_NUMBER = r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])"
 DATE = r"(?<![\d./-])(?:\d{4}-\d{2}-\d{2}|\d{2}/\d{2}/\d{4}|\d{2}\.\d{2}\.\d{4})(?![\d/-])"
 ADDRESS = r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)\.){3}(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)(?!\d|\.\d)"
 CARD = r"(?<!\d)(?:\d{13,19}|\d{4}([ -])\d{4}\1\d{4}\1\d{4})(?!\d)"
 SECRET = r"(?<![\p{L}\d])(?:[0-9a-f]{32,64}|[0-9A-F]{32,64})(?![\p{L}\d])"
 #: Any of them; a glance at the next characters spares most places the slower patterns.
-PERSONAL = rf"{EMAIL}|(?=[\d+(])(?:{'|'.join((PHONE, TAX_NUMBER, DATE, ADDRESS, CARD))})|(?=[\da-fA-F]{{8}}){SECRET}"
+PERSONAL = rf"{EMAIL}|(?=[\d+(])(?:{'|'.join((PHONE, NATIONAL_PHONE, TAX_NUMBER, DATE, ADDRESS, CARD))})|(?=[\da-fA-F]{{8}}){SECRET}"
 #: Stands around each match while a text is taken apart; doubled where the text holds it already.
 MARK = "\x01"
 
@@ -107,8 +112,8 @@ def _card(found: Column, key: str) -> Column:
 
 
 def _phone(found: Column, key: str) -> Column:
-    """Country code kept, the other digits permuted."""
-    code = F.regexp_extract(found, r"^\+\d{1,3}(?=\D)|^\+\d\d?", 0)
+    """Country code or leading zero kept, the other digits permuted."""
+    code = F.regexp_extract(found, r"^\+\d{1,3}(?=\D)|^\+\d\d?|^0", 0)
     rest = F.substring(found, F.length(code) + 1, F.length(found))
     return F.concat(code, _laid_out(permuted_digits(F.regexp_replace(rest, r"\D", ""), key, "phone"), rest))
 
@@ -121,17 +126,26 @@ def _address(found: Column, key: str) -> Column:
 
 
 def _date(found: Column, key: str) -> Column:
-    """A valid date from 1900 to 2100 becomes another one; anything else stays."""
+    """A valid date from 1900 to 2100 becomes another one; anything else stays.
+
+    Dates with slashes are read with the day first where that gives a date. Those that
+    only make sense with the month first have a day after the 12th. They are moved on until
+    that holds again, so that no other date gets the same pseudonym.
+    """
     first, (parts, size) = F.lit(FIRST_DAY).cast("date"), DAY_PARTS
 
     def moved(day: Column) -> Column:
         made = feistel(F.floor(day / size), day % size, F.lit(parts), F.lit(size), key, "date")
-        return let(made, lambda pair: F.date_add(first, (pair["l"] * size + pair["r"]).cast("int")))
+        return let(made, lambda pair: (pair["l"] * size + pair["r"]).cast("int"))
+
+    def walked(day: Column) -> Column:
+        early = lambda day: F.dayofmonth(F.date_add(first, day)) <= MONTHS
+        return F.reduce(F.sequence(F.lit(1), F.lit(LONGEST_WALK)), moved(day), lambda day, _: F.when(early(day), moved(day)).otherwise(day))
 
     result = found
-    for pattern in ("MM/dd/yyyy", "dd.MM.yyyy", "dd/MM/yyyy", "yyyy-MM-dd"):
+    for pattern, move in (("MM/dd/yyyy", walked), ("dd.MM.yyyy", moved), ("dd/MM/yyyy", moved), ("yyyy-MM-dd", moved)):
         day = F.datediff(F.try_to_timestamp(found, F.lit(pattern)).cast("date"), first)
-        result = F.when(day.between(0, parts * size - 1), F.date_format(let(day, moved), pattern)).otherwise(result)
+        result = F.when(day.between(0, parts * size - 1), F.date_format(F.date_add(first, let(day, move)), pattern)).otherwise(result)
     return result
 
 
@@ -152,7 +166,7 @@ def pseudonym(found: Column, key: str) -> Column:
     is_like = lambda pattern: found.rlike(f"^(?:{pattern})$")
     return (
         F.when(found.contains("@"), _email(found, key))
-        .when(is_like(PHONE), _phone(found, key))
+        .when(is_like(f"{PHONE}|{NATIONAL_PHONE}"), _phone(found, key))
         .when(is_like(TAX_NUMBER), _laid_out(permuted_digits(F.regexp_replace(found, "-", ""), key, "tax"), found))
         .when(is_like(DATE), _date(found, key))
         .when(is_like(ADDRESS), _address(found, key))
@@ -168,7 +182,7 @@ def pseudonymize(docs: DataFrame, key: str, text_col: str = "text", count_col: s
     Covers e-mail addresses, phone, tax and card numbers, dates, IPv4 addresses and
     long hexadecimal secrets. A run of digits counts as a card number only if its
     check digit is right; others stay. ``count_col`` names an added column with the
-    number of replacements. Null and empty texts stay as they are, other
+    number of values found, impossible dates included, which stay. Null and empty texts stay as they are, other
     columns and repeated rows pass through. Rows are handled alone, without a shuffle.
     """
     marked = F.regexp_replace(F.replace(F.col(f"`{text_col}`"), F.lit(MARK), F.lit(MARK * 2)), PERSONAL, f"{MARK}$0{MARK}")

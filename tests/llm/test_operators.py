@@ -202,6 +202,27 @@ def test_only_valid_card_numbers_are_replaced(spark):
     assert all(n not in found[n][0] and found[n][1] == 1 for n in cards)
 
 
+def test_dates_with_slashes_map_one_to_one(spark):
+    """Every day of 1900 to 2100, written with the day first and with the month first."""
+    days = spark.sql("SELECT explode(sequence(DATE'1900-01-01', DATE'2100-01-01')) AS day")
+    texts = days.selectExpr("explode(array(date_format(day, 'dd/MM/yyyy'), date_format(day, 'MM/dd/yyyy'))) AS text").distinct().repartition(8)
+    made = pseudonyms.pseudonymize(texts.withColumn("old", texts["text"]), "key").toPandas()
+    assert set(made["text"]) == set(made["old"]) and len(made) == made["text"].nunique() == 117_299
+    assert (made["text"] != made["old"]).mean() > 0.99
+
+
+def test_national_phone_numbers(spark):
+    """The numbers are made up."""
+    phones = ["555-123-4567", "555.123.4567", "030 1234567", "0171/12345678", "01 23 45 67 89", "01.23.45.67.89"]
+    others = ["1.2.3", "10.200.3000", "0.25", "1234567", "1 234 567", "100 200 3000", "12-345-6789", "3.141.592.6535", "02 03 04", "007"]
+    rows = spark.createDataFrame([(n, f"no. {n}.") for n in phones + others], "number string, text string")
+    found = {r["number"]: (r["text"], r["n"]) for r in pseudonyms.pseudonymize(rows, "key", count_col="n").collect()}
+    assert all(found[n] == (f"no. {n}.", 0) for n in others)
+    for number in phones:
+        text, count = found[number]
+        assert count == 1 and number not in text and re.sub(r"\d", "0", text) == re.sub(r"\d", "0", f"no. {number}.")
+
+
 def test_feistel_is_a_permutation(spark):
     rows = spark.range(1000).selectExpr("lpad(id, 3, '0') AS d")
     assert rows.select(pseudonyms.permuted_digits(rows["d"], "key", "test").alias("p")).distinct().count() == 1000
