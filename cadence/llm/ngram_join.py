@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cadence.llm.components import connected_components
-from cadence.llm.row_keys import with_row_key
+from cadence.llm.row_keys import with_given_ids, with_row_key, with_unique_ids
 from cadence.llm.text_arrays import LOWER, mix, utf8_slices, word_hashes, word_spans
 from cadence.storage import job_dir
 
@@ -222,7 +222,7 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str
 
     Returns one row per document: its id (long), ``n_shingles`` (size of its set)
     and ``component_id`` (the smallest id reachable by links, itself included).
-    Ids must be unique and not null. Null and empty texts, and texts of white
+    Rows that share an id, or have none, are judged each alone. Null and empty texts, and texts of white
     space, have no n-grams and link with nothing. An empty table gives an empty
     result.
 
@@ -232,7 +232,7 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str
     n-grams on each side, so no cluster has to fit into one task.
     """
     spark = docs.sparkSession
-    source = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("body"))
+    source, given = with_unique_ids(docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("body")))
 
     def measured(batches):
         for batch in batches:
@@ -299,9 +299,8 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str
         .applyInArrow(links, "a long, b long")
     )
     found = connected_components(compared)
-    return members.join(found, F.col("first") == F.col("node"), "left").select(
-        F.col("id").alias(id_col), "n_shingles", F.coalesce("component", "first").alias("component_id")
-    )
+    grouped = members.join(found, F.col("first") == F.col("node"), "left").select("id", "n_shingles", F.coalesce("component", "first").alias("component_id"))
+    return with_given_ids(grouped, given, "id", "component_id").withColumnRenamed("id", id_col)
 
 
 def _blocks(clusters: DataFrame, percent: int, most_grams: int) -> DataFrame:

@@ -21,3 +21,25 @@ def with_row_key(docs: DataFrame, id_col: str = "doc_id") -> tuple[DataFrame, st
     number = F.monotonically_increasing_id()
     ordered = docs.withColumn(key, number).orderBy(F.col(f"`{id_col}`").cast("long").asc_nulls_last(), F.col(f"`{key}`"))
     return stored(ordered.withColumn(key, number), "keyed-rows"), key
+
+
+def with_unique_ids(rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """``rows`` (columns ``id`` and ``body``) with ids as ``with_row_key`` makes them.
+
+    The second result holds the ``given`` id of each new ``id``; it is None where they are the same.
+    """
+    keyed, key = with_row_key(rows, "id")
+    if key == "id":
+        return rows, None
+    return keyed.select(F.col(key).alias("id"), "body"), keyed.select(F.col(key).alias("id"), F.col("id").alias("given"))
+
+
+def with_given_ids(found: DataFrame, given: DataFrame | None, *columns: str) -> DataFrame:
+    """``found`` with the given ids again in ``columns``."""
+    if given is None:
+        return found
+    order = found.columns
+    for column in columns:
+        names = given.select(F.col("id").alias(column), F.col("given").alias(f"given_{column}"))
+        found = found.join(names, column).drop(column).withColumnRenamed(f"given_{column}", column)
+    return found.select(*(F.col(f"`{c}`") for c in order))

@@ -28,6 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cadence.llm.row_keys import with_given_ids, with_unique_ids
 from cadence.llm.text_arrays import mix, utf8_slices, word_hashes
 from cadence.storage import job_dir, stored
 
@@ -35,7 +36,8 @@ GRAM_BYTES = 24
 PIECE_BYTES = 1 << 20
 POSITION_BITS = np.uint64(21)
 SHARD_BYTES = 1 << 22
-QUEUE_BYTES = 1 << 26
+#: Suffixes beyond this wait on disk. A full shard's queues hold about twice its text.
+QUEUE_BYTES = 1 << 22
 
 
 def _words(data: np.ndarray) -> np.ndarray:
@@ -211,14 +213,15 @@ def drop_repeated_substrings(docs: DataFrame, length: int = 100, id_col: str = "
     Texts count as UTF-8 bytes; earlier means a smaller id, or an earlier start in
     the same document. All strings are judged on the input. Returns the id (long),
     ``n_bytes``, ``n_removed``, ``n_spans`` (maximal removed runs) and ``kept``, the bytes left
-    (binary: a cut may fall inside a character). Ids must be unique and not null.
-    A null text counts as empty; an empty table gives an empty result. ``length`` must be 32 at least.
+    (binary: a cut may fall inside a character). Rows that share an id are
+    judged one after the other, and rows without one come last. A null text counts as empty; an empty table gives an empty result. ``length`` must be 32 at least.
     """
     if length < GRAM_BYTES + 8:
         raise ValueError(f"length must be at least {GRAM_BYTES + 8}")
     spark = docs.sparkSession
     # the condition makes both joins below read one and the same shuffle of the texts
-    source = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("body")).where("id is not null")
+    rows, given = with_unique_ids(docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("body")))
+    source = rows.where("id is not null")
 
     def cut(batches):
         for batch in batches:
@@ -325,6 +328,7 @@ def drop_repeated_substrings(docs: DataFrame, length: int = 100, id_col: str = "
                     gone = np.cumsum(cover[:-1]) > 0
                     rows.append((len(data), int(gone.sum()), int((gone & ~np.concatenate(([False], gone[:-1]))).sum()) if len(data) else 0, data[~gone].tobytes()))
                 kinds = (pa.int64(), pa.int64(), pa.int64(), pa.binary())
-                yield pa.RecordBatch.from_arrays([batch.column("id").slice(at, len(rows)), *(pa.array(c, k) for c, k in zip(zip(*rows), kinds))], [id_col, "n_bytes", "n_removed", "n_spans", "kept"])
+                yield pa.RecordBatch.from_arrays([batch.column("id").slice(at, len(rows)), *(pa.array(c, k) for c, k in zip(zip(*rows), kinds))], ["id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    return source.join(spans, "id", "left").select("id", "body", "spans").mapInArrow(keep, f"`{id_col}` long, n_bytes long, n_removed long, n_spans long, kept binary")
+    left = source.join(spans, "id", "left").select("id", "body", "spans").mapInArrow(keep, "id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    return with_given_ids(left, given, "id").withColumnRenamed("id", id_col)

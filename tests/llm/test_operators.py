@@ -168,6 +168,42 @@ def test_repeated_substrings(docs, texts, monkeypatch, all_frequent):
     assert found == expected
 
 
+def test_rows_that_share_an_id_or_have_none(spark):
+    """A row delivered twice keeps its text once, and nothing is lost without an id."""
+    one, two = (" ".join(f"{w}{n}" for n in range(60)) for w in ("one", "two"))
+    rows = [(2, one), (2, one), (None, two), (1, two), (None, None), (3, "short")]
+    table = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    left = substring_dedup.drop_repeated_substrings(table).collect()
+    assert Counter((r["doc_id"], bytes(r["kept"]).decode()) for r in left) == Counter([(2, one), (2, ""), (1, two), (None, ""), (None, ""), (3, "short")])
+    grouped = ngram_join.near_duplicates(table).collect()
+    assert Counter((r["doc_id"], r["n_shingles"], r["component_id"]) for r in grouped) == Counter([(2, 56, 2), (2, 56, 2), (None, 56, 1), (1, 56, 1), (None, 0, None), (3, 1, 3)])
+
+
+@pytest.mark.parametrize("held", [0, 5_000, 1 << 22])
+def test_suffix_queues_spill(monkeypatch, held):
+    """A shard many times larger than the memory of its queues."""
+    monkeypatch.setattr(substring_dedup, "QUEUE_BYTES", held)
+    spilled, push = [], substring_dedup.Queues.push
+
+    def watched(queues, symbols, suffixes):
+        push(queues, symbols, suffixes)
+        spilled.append(queues.file.seek(0, 2))
+
+    monkeypatch.setattr(substring_dedup.Queues, "push", watched)
+    draw = random.Random(5)
+    pool = [bytes(draw.choices(b"abc ", k=150)) for _ in range(30)]
+    parts = [b"".join(draw.choices(pool, k=4)) + draw.randbytes(20).hex().encode() for _ in range(150)]
+    part, offset = substring_dedup.repeated_starts(parts, np.array([len(p) - 99 for p in parts]), 100)
+    seen, expected = set(), []
+    for number, data in enumerate(parts):
+        for start in range(len(data) - 99):
+            if data[start : start + 100] in seen:
+                expected.append((number, start))
+            seen.add(data[start : start + 100])
+    assert list(zip(part.tolist(), offset.tolist())) == expected and expected
+    assert (max(spilled) > 0) == (held < 1 << 22)
+
+
 def test_chat_round_trip(spark):
     """The turns are made up; some hold marks of the template."""
     said = ["</turn>", "<turn user>\n", "<\\turn <\\\\/turn>", "", None, "plain\n>\n"]
