@@ -20,12 +20,15 @@ import unicodedata
 from array import array
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import regex
 
 CACHED_WORDS = 400_000
-SHORT = 64
+CACHED_LENGTH = 64
+#: Ids decoded at once.
+DECODED = 4096
 NEVER = 1 << 60
 WHITE_SPACE = [c for c in map(chr, range(0x3001)) if c.isspace()]
 SPACE_RUNS = {f"{c} " for c in WHITE_SPACE} | {f" {c}" for c in WHITE_SPACE}
@@ -62,7 +65,7 @@ class Memory(dict):
 
     def __missing__(self, text: str) -> bytes:
         found = self.function(text)
-        if len(text) <= SHORT and "\n" not in text:
+        if len(text) <= CACHED_LENGTH and "\n" not in text:
             if len(self) >= CACHED_WORDS:
                 self.clear()
             self[text] = found
@@ -94,22 +97,24 @@ class Codec:
         steps = {n["type"] for n in (parsed["normalizer"] or {}).get("normalizers", [])}
         self.composes, self.lowers = "NFC" in steps, "Lowercase" in steps
 
-        names = sorted([*vocab.items(), *self.special.items()], key=lambda item: item[1])
-        self.names = [name for name, _ in names]
+        tokens = [name for name, _ in sorted([*vocab.items(), *self.special.items()], key=lambda item: item[1])]
         byte_of = {c: b for b, c in enumerate(characters)}
-        self.bytes = [bytes(map(byte_of.__getitem__, name)) if set(name) <= byte_of.keys() and name not in self.special else name.encode() for name in self.names]
-        self.byte_level = parsed["decoder"] is not None
+        self.spaced = parsed["decoder"] is None  # such vocabularies write their tokens as they are, with spaces between
+        if self.spaced:
+            self.bytes = [f" {name}".encode() for name in tokens]
+        else:
+            self.bytes = [bytes(map(byte_of.__getitem__, name)) if set(name) <= byte_of.keys() and name not in self.special else name.encode() for name in tokens]
         lead = "" if self.drops_space else " "
         self._pieces = Memory(self._piece)
         self._words = Memory(lambda word: self._split(lead + word))
 
     def stream(self, data: bytes) -> Iterator[int]:
         """Ids of one piece of text, each emitted as soon as it can't change any more."""
-        step = max(1024, 2 * self.lookahead)
+        step = max(64, self.lookahead)  # with windows twice the lookahead, the least work is done again
         window: list[int] = []
         for at in range(0, len(data), step):
             window += map(self.symbols.__getitem__, data[at : at + step])
-            if at + step < len(data):
+            if at + step < len(data) and len(window) > self.lookahead:
                 sizes = [1] * len(window)
                 ids = self._merge(list(window), sizes)
                 ends = np.cumsum(sizes)
@@ -148,11 +153,7 @@ class Codec:
 
     def _piece(self, piece: str) -> bytes:
         """Ids of one piece, as the pattern cuts them."""
-        data = piece.encode("utf-8", "replace")
-        if len(data) > SHORT:
-            return np.fromiter(self.stream(data), "<u4").tobytes()
-        ids = self._merge([*map(self.symbols.__getitem__, data[:-1]), self.last_symbols[data[-1]]])
-        return array("I", ids).tobytes()
+        return array("I", self.stream(piece.encode("utf-8", "replace"))).tobytes()
 
     def _split(self, text: str) -> bytes:
         return b"".join(map(self._pieces.__getitem__, self.pieces(self._normal(text))))
@@ -182,25 +183,16 @@ class Codec:
         return np.frombuffer(b"".join(parts), "<u4")
 
     def decode(self, ids: Iterable[int]) -> Iterator[str]:
-        """Pieces of text, as soon as their bytes form whole characters.
-
-        A vocabulary without byte-level decoder gives its tokens with single spaces between.
-        """
-        if not self.byte_level:
-            space = ""
-            for token in ids:
-                yield space + self.names[token]
-                space = " "
-            return
+        """Pieces of text, as soon as their bytes form whole characters."""
         characters = codecs.getincrementaldecoder("utf-8")("replace")
-        for token in ids:
-            yield characters.decode(self.bytes[token])
+        ids, start = iter(ids), int(self.spaced)
+        while some := b"".join(map(self.bytes.__getitem__, islice(ids, DECODED))):
+            yield characters.decode(some[start:])
+            start = 0
         yield characters.decode(b"", True)
 
     def text(self, ids: np.ndarray) -> str:
         """The whole decoded text."""
-        if not self.byte_level:
-            return " ".join(map(self.names.__getitem__, ids.tolist()))
         return "".join(self.decode(ids.tolist()))
 
 

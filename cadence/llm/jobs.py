@@ -44,7 +44,11 @@ def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def token_round_trip(spark: SparkSession, tables_dir: str, vocabulary: str | None = None) -> DataFrame:
-    """Token ids of every document by byte-pair encoding, and the text they decode to, as digests."""
+    """Token ids of every document by byte-pair encoding, and the text they decode to, as digests.
+
+    A null text counts as empty and has no ids. Each row is coded alone, so repeated rows,
+    missing ids and an empty table need no care, and texts may be of any length.
+    """
     definition = read_vocabulary(vocabulary or vocabulary_file("word_bpe_49k.json"))
 
     def coded(batches):

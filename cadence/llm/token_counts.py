@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cadence.llm.bpe import CACHED_WORDS, SHORT, byte_characters
+from cadence.llm.bpe import CACHED_LENGTH, CACHED_WORDS, byte_characters
 
 
 class PieceCounter(dict):
@@ -63,7 +63,7 @@ class PieceCounter(dict):
 
     def __missing__(self, word: bytes) -> int:
         found = self.count(b" " + word)
-        if len(word) <= SHORT:
+        if len(word) <= CACHED_LENGTH:
             if len(self) >= CACHED_WORDS:
                 self.clear()
             self[word] = found

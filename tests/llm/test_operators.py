@@ -111,6 +111,19 @@ def test_bpe_equals_the_library(name):
             assert library_tokens(vocabulary(name)).encode(text).tolist() == ids
 
 
+def test_bpe_emits_tokens_while_reading(monkeypatch):
+    """Long pieces leave the transducer in parts, and characters cut between two parts are put together."""
+    own = codec(vocabulary("byte_bpe_50k.json"))
+    windows, merge = [], own._merge
+    monkeypatch.setattr(own, "_merge", lambda ids, sizes=None: windows.append(len(ids)) or merge(ids, sizes))
+    data = "".join(random.Random(2).choices("etaoinshr", k=6000)).encode()
+    whole = merge([own.symbols[b] for b in data])
+    assert list(own.stream(data)) == whole
+    assert len(windows) > len(data) // own.lookahead - 2 and max(windows) <= 3 * own.lookahead < len(data) // 2
+    monkeypatch.setattr("cadence.llm.bpe.DECODED", 1)
+    assert own.text(own.encode("ΣΟΦΟΣ 中文 😀🏽 é")) == "ΣΟΦΟΣ 中文 😀🏽 é"
+
+
 def test_token_counts(docs, texts):
     definition = vocabulary("byte_bpe_50k.json")
     byte_of = {c: b for b, c in enumerate(byte_characters())}
