@@ -223,17 +223,23 @@ def merge_into(existing: DataFrame, tracks: DataFrame, feed_valid: DataFrame) ->
     return agg.select("track_id", "_v.*", "_album.*").select(*UPSERT_COLUMNS, *MERGE_COLUMNS)
 
 
-def version_history(tracks: DataFrame, feed_valid: DataFrame) -> DataFrame:
+HISTORY_COLUMNS = ("track_id", "version_no", "valid_from", "valid_to", "is_current", "source", "popularity")
+
+
+def history_versions(tracks: DataFrame, feed_valid: DataFrame) -> DataFrame:
+    """Every version of every track, with what the history keeps of it."""
+    versions = all_versions(tracks.select("track_id", "ingested_at", "genre", *VERSION_COLUMNS, "album_id"), feed_valid)
+    return versions.select("track_id", "version_at", "source", "file_id", "record_no", "popularity")
+
+
+def numbered_versions(versions: DataFrame) -> DataFrame:
     """One row per version with ``version_no``, ``valid_from``, ``valid_to``
     and ``is_current``; ordering within a track is by time, then catalog
     before feed, then lower file_id, then lower record_no."""
-    versions = all_versions(
-        tracks.select("track_id", "ingested_at", "genre", *VERSION_COLUMNS, "album_id"), feed_valid
-    ).select("track_id", "version_at", "source", "_src_rank", "file_id", "record_no", "popularity")
     # Versions are numbered per (track, hour of version_at) and linked to the
     # next version by a join on (track, number), so a track with very many
     # versions is spread over many tasks instead of one window.
-    order = [F.col("version_at"), F.col("_src_rank"), F.coalesce("file_id", F.lit(-1)), F.coalesce("record_no", F.lit(-1))]
+    order = [F.col("version_at"), F.col("source"), F.coalesce("file_id", F.lit(-1)), F.coalesce("record_no", F.lit(-1))]
     numbered = number_within(versions, "track_id", order, F.floor(F.unix_seconds("version_at") / F.lit(3600)), "_no")
     nxt = numbered.select(F.col("track_id").alias("_t"), (F.col("_no") - 1).alias("_prev"), F.col("version_at").alias("valid_to"))
     linked = numbered.join(nxt, numbered["track_id"].eqNullSafe(nxt["_t"]) & (numbered["_no"] == nxt["_prev"]), "left")
@@ -245,4 +251,6 @@ def version_history(tracks: DataFrame, feed_valid: DataFrame) -> DataFrame:
         F.col("_prev").isNull().alias("is_current"),
         "source",
         "popularity",
+        "file_id",
+        "record_no",
     )

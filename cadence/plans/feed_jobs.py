@@ -22,6 +22,7 @@ from cadence import storage
 from cadence.functions.features import AUDIO_FEATURES, Z_COLUMNS, all_numbers
 from cadence.functions.text import release_year
 from cadence.operators import catalog as cat
+from cadence.operators.keyed_table import KeyedTable
 from cadence.sources import tables
 from cadence.sources.feed_csv import feed_headers, feed_records, split_fields, strip_bom
 from cadence.sources.feed_schema import FEED_COLUMNS, FEED_NAMES, bind_by_header, bind_by_position, parses_as
@@ -91,24 +92,44 @@ def catalog_first_look(spark: SparkSession, tables_dir: str) -> DataFrame:
     return first_look(tables.track_feed(spark, tables_dir))
 
 
-def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
-    """CSV files on disk as ``file_id`` and ``content``; those of a delivery lie
-    in ``folder/file_id=N``."""
-    return spark.read.schema("content string, file_id bigint").text(folder, wholetext=True)
+FILE_OPTIONS = {"multiLine": "true", "escape": '"', "columnNameOfCorruptRecord": "_raw"}
+
+
+def first_look_at_files(spark: SparkSession, folder: str) -> DataFrame:
+    """``first_look`` for CSV files on disk, read with Spark's CSV reader; file N lies in ``folder/file_id=N``.
+
+    Records leave the reader one by one, so a file may be larger than a task's
+    memory. Headers may differ between files. They are read first, because the
+    reader has to be told how many columns there are."""
+    position = F.monotonically_increasing_id()  # a file with line breaks in its fields is read by one task, in order
+    lines = spark.read.schema("_c0 string, _raw string, file_id bigint").options(**FILE_OPTIONS).csv(folder)
+    names = F.when(F.col("_raw").isNull(), F.array("_c0")).otherwise(split_fields(F.col("_raw")))  # _raw: records of several fields
+    heads = lines.select("file_id", "_c0", "_raw", position.alias("_at")).groupBy("file_id").agg(F.min_by(F.struct("_c0", "_raw"), "_at").alias("_first"))
+    heads = storage.stored(heads.select("file_id", "_first.*").select("file_id", names.alias("header")), "csv-headers")
+
+    width = heads.agg(F.max(F.size("header"))).first()[0] or 1
+    fields = [f"_c{i}" for i in range(width)]
+    rows = spark.read.schema(", ".join(f"{c} string" for c in fields) + ", file_id bigint").options(header="true", **FILE_OPTIONS).csv(folder)
+    records = rows.select("file_id", position.alias("_at"), F.array(*fields).alias("fields"))
+    return _described(heads, records, records.groupBy("file_id").agg(F.min_by("fields", "_at").alias("fields")))
 
 
 def first_look(feed: DataFrame) -> DataFrame:
     """``file_id``, ``ordinal``, ``column_name``, ``inferred_type`` and
     ``first_value`` for every header cell. A quoted empty field counts as empty."""
-    heads = feed_headers(feed).where(F.col("header").isNotNull())
+    records = feed_records(feed, keep=())
+    return _described(feed_headers(feed).where(F.col("header").isNotNull()), records, records.where(F.col("record_no") == 1))
+
+
+def _described(heads: DataFrame, records: DataFrame, first_records: DataFrame) -> DataFrame:
+    """Name, type and first value of every column, from the files' headers, all their records and their first ones."""
     cols = heads.select("file_id", F.posexplode("header").alias("_p", "_name")).select(
         "file_id",
         (F.col("_p") + 1).cast("int").alias("ordinal"),
         F.coalesce(F.nullif(F.col("_name"), F.lit("")), F.concat(F.lit("_c"), F.col("_p").cast("string"))).alias("column_name"),
     )
-    recs = feed_records(feed, keep=())
-    types = infer_column_types(recs)
-    first = recs.where(F.col("record_no") == 1).select("file_id", F.posexplode("fields").alias("_p", "first_value")).select(
+    types = infer_column_types(records)
+    first = first_records.select("file_id", F.posexplode("fields").alias("_p", "first_value")).select(
         "file_id", (F.col("_p") + 1).cast("int").alias("ordinal"), "first_value"
     )
     out = cols.join(types, ["file_id", "ordinal"], "left").join(first, ["file_id", "ordinal"], "left")
@@ -288,24 +309,35 @@ def merge_catalog_table(spark: SparkSession, table_path: str, tracks: DataFrame,
     return spark.read.parquet(nxt)
 
 
-def catalog_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+def catalog_upsert(spark: SparkSession, tables_dir: str, table_path: str | None = None) -> DataFrame:
     """Merge valid feed records into the catalog table: one current row per
     track_id, the newest version (ties: feed, then higher file_id, then
-    higher record_no)."""
+    higher record_no). The table lies at ``table_path``, by default a new one."""
     valid, _ = ingest(tables.track_feed(spark, tables_dir))
-    table = merge_catalog_table(spark, storage.job_dir(spark, "catalog"), tables.tracks(spark, tables_dir), valid)
+    table = merge_catalog_table(spark, table_path or storage.job_dir(spark, "catalog"), tables.tracks(spark, tables_dir), valid)
     return table.select(*cat.UPSERT_COLUMNS)
 
 
-def catalog_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every version of every track with its validity span; written as the
-    history table. Rebuilt from all versions, so a rerun gives the same
-    table."""
+def catalog_history(spark: SparkSession, tables_dir: str, table_path: str | None = None) -> DataFrame:
+    """Every version of every track with its validity span, merged into the
+    history table at ``table_path``, by default a new one."""
     valid, _ = ingest(tables.track_feed(spark, tables_dir))
-    hist = cat.version_history(tables.tracks(spark, tables_dir), valid)
-    out = storage.job_dir(spark, "catalog_history")
-    hist.write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    versions = cat.history_versions(tables.tracks(spark, tables_dir), valid)
+    return merge_history(spark, table_path or storage.job_dir(spark, "catalog_history"), versions).select(*cat.HISTORY_COLUMNS)
+
+
+def merge_history(spark: SparkSession, table_path: str, versions: DataFrame) -> DataFrame:
+    """Add the versions that the history table doesn't hold yet, and return the table.
+
+    Only tracks with new versions are numbered again, which also closes their
+    previous current version. The same versions again change nothing."""
+    table = KeyedTable(spark, table_path, ("track_id", "version_no"), cat.numbered_versions(versions).schema)
+    known = table.read().withColumnRenamed("valid_from", "version_at").select(versions.columns)
+    same = [F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}")) for c in ("track_id", "version_at", "source", "file_id", "record_no")]
+    fresh = storage.stored(versions.alias("new").join(known.alias("old"), same, "left_anti"), "new-versions")
+    changed = known.join(fresh.select("track_id").distinct(), "track_id", "left_semi").unionByName(fresh)
+    table.put(storage.stored(cat.numbered_versions(changed), "changed-history"))
+    return table.read()
 
 
 def checkpoint_table(df: DataFrame, directory: str, name: str = "table") -> DataFrame:
