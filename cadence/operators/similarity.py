@@ -9,14 +9,14 @@ anything in a cell, so most cells are never scored:
 
 1. Every query looks into the cells around its nearest pivots, enough of them to
    hold as many candidates as it wants. Its k-th best score there is a lower bound.
-2. It then looks only into the other cells that can hold a better score, and takes
-   only candidates that reach the bound. With ``min_score``, that is the bound
-   from the start.
+2. It then looks only into the cells that can hold a score reaching the bound, and
+   takes only candidates that do. With ``min_score``, that is the bound from the start.
 3. Spark ranks what is left: score rounded to 6 decimals descending, then
    candidate id ascending.
 
-Cells lie together in shards of bounded size. Queries near each other form blocks,
-and a shard is sent only to the blocks that ask for it.
+Neighbouring cells lie together in shards, and queries are dealt to blocks. Each shard
+meets each block in one task. Shards and blocks grow with the tables up to a size that
+fits a task, so that vectors are sent to a bounded number of tasks.
 """
 
 from __future__ import annotations
@@ -44,10 +44,14 @@ RING = 0.2  # radians
 MOST_PIVOTS = 8192
 # Up to this many pairs, scoring all takes less time than finding out which to skip.
 FEW_PAIRS = 500_000_000
-# A block and a shard meet in one task, so their product bounds what it can return.
-ROWS_PER_BLOCK, ROWS_PER_SHARD = 2_000, 5_000
-# Scores held at once.
+# A block and a shard meet in one task. Both have at least these rows, more if there would
+# be over BLOCKS and SHARDS of them, and at most MOST_NUMBERS numbers in their vectors.
+ROWS_PER_BLOCK, ROWS_PER_SHARD = 10_000, 10_000
+BLOCKS, SHARDS = 4, 64
+MOST_NUMBERS = 4_000_000
+# Scores held at once, and queries for which a task searches at once.
 CHUNK = 2_000_000
+QUERIES_AT_ONCE = 20_000
 
 
 def _unit_rows(m: np.ndarray) -> np.ndarray:
@@ -66,23 +70,17 @@ def _angles(x: np.ndarray, pivots: np.ndarray) -> np.ndarray:
     return np.arccos(np.clip(x @ pivots.T, -1.0, 1.0))
 
 
-def _best(scores: np.ndarray, ks: np.ndarray, floors: np.ndarray) -> np.ndarray:
-    """Which scores reach their row's floor and may be among its top k.
+def _rows_each(least: int, n: int, parts: int, width: int) -> int:
+    return max(1, min(max(least, -(-n // parts)), max(least, MOST_NUMBERS // width)))
 
-    Columns are in the order of candidate ids: of exactly equal scores only the first k can matter."""
-    keep = (scores >= floors[:, None]) & np.isfinite(scores)
-    n = scores.shape[1]
-    for k in np.unique(ks[keep.sum(axis=1) > ks]):
-        rows = np.flatnonzero(ks == k)
-        if k < n:
-            keep[rows] &= scores[rows] >= np.partition(scores[rows], n - k, axis=1)[:, n - k, None] - ROUND_BAND
-        for i in rows[keep[rows].sum(axis=1) > k]:
-            at = np.flatnonzero(keep[i])
-            at = at[np.argsort(-scores[i, at], kind="stable")]
-            place = np.arange(len(at))
-            first_equal = np.maximum.accumulate(np.where(np.diff(scores[i, at], prepend=np.inf) != 0, place, 0))
-            keep[i, at[place - first_equal >= k]] = False
-    return keep
+
+def _neighbours_together(points: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """The numbers ``at``, ordered by halving the points along their widest dimension."""
+    if len(at) <= 2:
+        return at
+    at = at[np.argsort(points[at, points[at].var(axis=0).argmax()], kind="stable")]
+    half = len(at) // 2
+    return np.concatenate([_neighbours_together(points, at[:half]), _neighbours_together(points, at[half:])])
 
 
 @dataclass(frozen=True)
@@ -98,34 +96,38 @@ class Cells:
     shard: np.ndarray  # the first of ``slices`` shards that hold the cell
     slices: np.ndarray
 
-    def wanted(self, angles: np.ndarray, look: str, enough: int, groups, floor: float | None) -> np.ndarray:
-        """Cells that a query with these angles to the pivots looks into.
+    def inside(self, shard: int) -> np.ndarray:
+        """Cells with candidates in a shard."""
+        return np.flatnonzero((self.shard <= shard) & (shard < self.shard + self.slices))
+
+    def to_pivots(self, x: np.ndarray, cells: np.ndarray) -> np.ndarray:
+        """Angles between queries and the pivots of some cells."""
+        used, place = np.unique(self.pivot[cells], return_inverse=True)
+        return _angles(x, self.pivots[used])[:, place]
+
+    def allowed(self, groups: list, cells: np.ndarray) -> np.ndarray:
+        """Which of the cells belong to the groups that each query allows."""
+        kinds: dict[tuple | None, int] = {}
+        number = [kinds.setdefault(None if own is None else tuple(own), len(kinds)) for own in groups]
+        able = [np.full(len(cells), True) if own is None else np.isin(self.group[cells], [g for g in own if g is not None]) for own in kinds]
+        return np.array(able).reshape(len(kinds), len(cells))[number]
 
-        The ``first`` look takes cells of near pivots until they hold ``enough`` candidates;
-        the ``second`` takes the others, and ``only`` all, where they can reach the floor."""
-        to_pivot = angles[self.pivot]
+    def reached(self, to_pivots: np.ndarray, cells: np.ndarray, floors: np.ndarray) -> np.ndarray:
+        """Which of the cells can hold a candidate that reaches each query's floor."""
         # No candidate of a cell can be nearer to the query than this.
-        least = np.maximum(np.maximum(self.nearest - to_pivot, to_pivot - self.farthest), 0.0)
-        order = np.lexsort((least, to_pivot))
-        if groups is not None:
-            order = order[np.isin(self.group[order], [g for g in groups if g is not None])]
-        if look != "only":
-            cut = int(np.searchsorted(np.cumsum(self.size[order]), enough)) + 1
-            order = order[:cut] if look == "first" else order[cut:]
-        if floor is None:
-            return order
-        return order[np.cos(np.maximum(least[order] - ANGLE_SLACK, 0.0)) >= floor - ROUND_BAND]
-
-
-def _in_cells(candidates: DataFrame, pivots: np.ndarray) -> tuple[Cells, DataFrame]:
+        least = np.maximum(self.nearest[cells] - to_pivots, to_pivots - self.farthest[cells])
+        return least <= np.arccos(np.clip(floors - ROUND_BAND, -1.0, 1.0))[:, None] + ANGLE_SLACK
+
+
+def _in_cells(candidates: DataFrame, pivots: np.ndarray, rows_per_shard: int) -> tuple[Cells, DataFrame]:
     """The cells of ``candidates`` (``_cid``, ``_x``, ``_group``), and these with ``_cell`` and ``_shard``."""
     id_kind = dict(candidates.dtypes)["_cid"]
 
     def place(batches):
         for batch in batches:
-            angles = _angles(_units(batch.column(1)), pivots)
-            pivot = angles.argmin(axis=1)
-            angle = angles[np.arange(len(pivot)), pivot]
+            near = _units(batch.column(1)) @ pivots.T
+            pivot = near.argmax(axis=1)
+            angle = np.arccos(np.clip(near[np.arange(len(pivot)), pivot], -1.0, 1.0))
             found = [pa.array(pivot.astype(np.int32)), pa.array((angle / RING).astype(np.int32)), pa.array(angle)]
             yield pa.RecordBatch.from_arrays([*batch.columns, *found], ["_cid", "_x", "_group", "_pivot", "_ring", "_angle"])
 
@@ -136,120 +138,171 @@ def _in_cells(candidates: DataFrame, pivots: np.ndarray) -> tuple[Cells, DataFra
         placed = candidates.select("*", F.lit(0).alias("_pivot"), F.lit(0).alias("_ring"))
         bounds = F.lit(0.0), F.lit(math.pi)
     # A few rings and groups for each pivot: that many rows fit the driver.
-    rows = placed.groupBy("_group", "_pivot", "_ring").agg(bounds[0].alias("a"), bounds[1].alias("b"), F.count("*").alias("n")).orderBy("_group", "_pivot", "_ring").collect()
+    rows = placed.groupBy("_pivot", "_ring", "_group").agg(bounds[0].alias("a"), bounds[1].alias("b"), F.count("*").alias("n")).orderBy("_pivot", "_ring", "_group").collect()
     shards, slices, number, filled = [], [], 0, 0
     for row in rows:
-        parts = -(-row["n"] // ROWS_PER_SHARD)
-        if filled and filled + row["n"] > ROWS_PER_SHARD:
+        parts = -(-row["n"] // rows_per_shard)
+        if filled and filled + row["n"] > rows_per_shard:
             number, filled = number + 1, 0
         shards.append(number)
         slices.append(parts)
         number, filled = (number + parts, 0) if parts > 1 else (number, filled + row["n"])
     columns = (np.array([row[c] for row in rows], kind) for c, kind in (("_pivot", int), ("a", float), ("b", float), ("_group", int), ("n", int)))
-    numbers = [(*row[:3], i, shards[i], slices[i]) for i, row in enumerate(rows)]
+    numbers = [(row["_group"], row["_pivot"], row["_ring"], i, shards[i], slices[i]) for i, row in enumerate(rows)]
     table = candidates.sparkSession.createDataFrame(numbers, "_group int, _pivot int, _ring int, _cell int, _first int, _slices int")
     shard = F.col("_first") + F.pmod(F.xxhash64("_cid"), F.col("_slices")).cast("int")
     offered = placed.join(F.broadcast(table), ["_group", "_pivot", "_ring"]).select("_cid", "_x", "_cell", shard.alias("_shard"))
     return Cells(pivots, *columns, np.array(shards, int), np.array(slices, int)), offered
 
 
-def _in_blocks(asked: DataFrame, pivots: np.ndarray) -> DataFrame:
-    """Queries with ``_block``: those near the same pivots, split where they are many."""
-    kinds = asked.schema.simpleString()[7:-1].replace(":", " ")
+def _visits(asked: DataFrame, cells: Cells, first: bool) -> DataFrame:
+    """A row for every query and ``_shard`` it looks into, with the number ``_n`` of candidates in the cells it can reach there.
 
-    def nearest(batches):
-        for batch in batches:
-            near = _angles(_units(batch.column(batch.schema.get_field_index("_x"))), pivots).argmin(axis=1)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(near.astype(np.int32))], [*batch.schema.names, "_near"])
-
-    near = stored(asked.mapInArrow(nearest, f"{kinds}, _near int"), "near-pivots") if len(pivots) > 1 else asked.withColumn("_near", F.lit(0))
-    blocks, number, filled = [], 0, 0
-    for row in near.groupBy("_near").count().orderBy("_near").collect():  # at most one row per pivot
-        parts = -(-row["count"] // ROWS_PER_BLOCK)
-        if filled and filled + row["count"] > ROWS_PER_BLOCK:
-            number, filled = number + 1, 0
-        blocks.append((row["_near"], number, parts))
-        number, filled = (number + parts, 0) if parts > 1 else (number, filled + row["count"])
-    table = asked.sparkSession.createDataFrame(blocks, "_near int, _first int, _parts int")
-    block = F.col("_first") + F.pmod(F.xxhash64("_qid"), F.col("_parts")).cast("int")
-    return near.join(F.broadcast(table), "_near").select(*asked.columns, block.alias("_block"))
-
-
-def _visits(asked: DataFrame, cells: Cells, look: str) -> DataFrame:
-    """A row for every query and shard it looks into, with the cells it wants there and their candidates' number."""
-    kind = dict(asked.dtypes)["_qid"]
+    The ``first`` look goes to the shard with the nearest cell only."""
+    every = np.arange(len(cells.pivot))
 
     def visit(batches):
-        for batch in batches:
-            angles = _angles(_units(batch.column(1)), cells.pivots)
-            rows, shards, lists, sizes = [], [], [], []
-            for i, (enough, groups, floor) in enumerate(zip(*(batch.column(c).to_pylist() for c in (3, 4, 5)))):
-                found: dict[int, list[int]] = {}
-                for cell in cells.wanted(angles[i], look, enough, groups, floor):
-                    for part in range(cells.slices[cell]):
-                        found.setdefault(int(cells.shard[cell]) + part, []).append(int(cell))
-                rows += [i] * len(found)
-                shards += found
-                lists += found.values()
-                sizes += [int((cells.size[own] / cells.slices[own]).sum()) for own in found.values()]
-            taken = batch.take(pa.array(rows, pa.int64()))
-            yield pa.RecordBatch.from_arrays(
-                [*(taken.column(c) for c in (0, 1, 2, 5, 6)), pa.array(shards, pa.int32()), pa.array(lists, pa.list_(pa.int32())), pa.array(sizes, pa.int64())],
-                ["_qid", "_x", "_k", "_floor", "_block", "_shard", "_cells", "_n"],
-            )
-
-    schema = f"_qid {kind}, _x array<double>, _k int, _floor double, _block int, _shard int, _cells array<int>, _n long"
-    return stored(asked.select("_qid", "_x", "_k", "_enough", "_groups", "_floor", "_block").mapInArrow(visit, schema), "cell-visits")
-
-
-def _search(visits: DataFrame, offered: DataFrame, skipped: DataFrame | None, skip_self: bool, ranked: bool) -> DataFrame:
-    """Score every visit; ``skipped`` are pairs (``_qid``, ``_c``) with the ``_block`` and ``_shard`` where they meet."""
-    qtype, ctype = dict(visits.dtypes)["_qid"], dict(offered.dtypes)["_cid"]
-    asking = visits.select(F.col("_block").alias("_to"), F.col("_shard").alias("_of")).distinct()
-    met = offered.join(asking, F.col("_shard") == F.col("_of")).drop("_shard")
-    rows = visits.drop("_n").withColumn("_c", F.lit(None).cast(ctype))
+        for whole in batches:
+            for at in range(0, len(whole), max(1, CHUNK // max(1, len(every)))):
+                batch = whole.slice(at, max(1, CHUNK // max(1, len(every))))
+                able = cells.allowed(batch.column("_groups").to_pylist(), every)
+                angles = cells.to_pivots(_units(batch.column("_x")), every)
+                if first:
+                    rows = np.flatnonzero(able.any(axis=1))
+                    nearest = np.where(able, angles, np.inf)[rows].argmin(axis=1) if len(rows) else rows
+                    shards, sizes = cells.shard[nearest], cells.size[nearest] // cells.slices[nearest]
+                else:
+                    floors = batch.column("_floor").fill_null(-1.0).to_numpy(zero_copy_only=False)
+                    row, cell = np.nonzero(able & cells.reached(angles, every, floors))
+                    parts = cells.slices[cell]
+                    part = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
+                    row, shard, size = np.repeat(row, parts), np.repeat(cells.shard[cell], parts) + part, np.repeat(cells.size[cell] // parts, parts)
+                    # Cells are numbered along the shards, so those of one shard follow each other.
+                    new = np.flatnonzero((np.diff(row, prepend=-1) != 0) | (np.diff(shard, prepend=-1) != 0))
+                    rows, shards = row[new], shard[new]
+                    sizes = np.add.reduceat(size, new) if len(new) else new
+                taken = batch.take(pa.array(rows, pa.int64()))
+                yield pa.RecordBatch.from_arrays([*taken.columns, pa.array(shards, pa.int32()), pa.array(sizes, pa.int64())], [*batch.schema.names, "_shard", "_n"])
+
+    return asked.mapInArrow(visit, f"{_columns(asked)}, _shard int, _n long")
+
+
+def _columns(table: DataFrame) -> str:
+    return ", ".join(f"{name} {kind}" for name, kind in table.dtypes)
+
+
+def _best(row: np.ndarray, at: np.ndarray, score: np.ndarray, ks: np.ndarray, by_id: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """What may be among its row's top k, best first, and each row's k-th best score (-inf if it has fewer).
+
+    Of equal scores only the k smallest ids can matter."""
+    even = np.round(score, 12)
+    order = np.lexsort((by_id[at], -even, row))
+    row, at, score, even = row[order], at[order], score[order], even[order]
+    place = np.arange(len(row))
+    start = np.searchsorted(row, np.arange(len(ks) + 1))
+    full = np.flatnonzero((np.diff(start) >= ks) & (ks > 0))
+    lowest = np.full(len(ks), -np.inf)
+    lowest[full] = even[start[full] + ks[full] - 1]
+    first_equal = np.maximum.accumulate(np.where((np.diff(row, prepend=-1) != 0) | (np.diff(even, prepend=np.inf) != 0), place, 0))
+    keep = (even >= lowest[row] - ROUND_BAND) & (place - first_equal < ks[row])
+    return row[keep], at[keep], score[keep], lowest
+
+
+def _score(q: np.ndarray, x: np.ndarray, starts: np.ndarray, reached: np.ndarray, ks: np.ndarray | None, floors: np.ndarray, skip_q: np.ndarray, skip_c: np.ndarray, by_id: np.ndarray):
+    """Rows of ``q``, rows of ``x`` and their scores, where these reach the floor and, with ``ks``, may be among the top k.
+
+    ``starts`` says where each cell begins in ``x``, ``reached`` which cells a query looks into.
+    The pairs ``skip_q``, ``skip_c`` are left out; they are in the order of ``skip_c``."""
+    floors, found, held = floors.copy(), [], 0
+    none = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
+    for number in np.flatnonzero(reached.any(axis=0)):
+        first, last = starts[number], starts[number + 1]
+        here = np.flatnonzero(reached[:, number])
+        out = slice(*np.searchsorted(skip_c, [first, last]))
+        step = max(1, CHUNK // max(1, last - first))
+        for at in range(0, len(here) if last > first else 0, step):
+            part = here[at : at + step]
+            scores = q[part] @ x[first:last].T
+            place = np.minimum(np.searchsorted(part, skip_q[out]), len(part) - 1)
+            hit = part[place] == skip_q[out]
+            scores[place[hit], skip_c[out][hit] - first] = -np.inf
+            low = np.maximum(floors[part], -2.0)
+            if ks is not None:
+                low = low - ROUND_BAND
+                many = np.flatnonzero((scores >= low[:, None]).sum(axis=1) > ks[part])
+                for k in np.unique(ks[part][many]):
+                    rows = many[ks[part][many] == k]
+                    low[rows] = np.partition(scores[rows], last - first - k, axis=1)[:, last - first - k] - ROUND_BAND
+            r, c = np.nonzero(scores >= low[:, None])
+            found.append((part[r], c + first, np.clip(scores[r, c], -1.0, 1.0)))
+            held += len(r)
+            if ks is not None and held > CHUNK:
+                *best, lowest = _best(*map(np.concatenate, zip(*found)), ks, by_id)
+                found, held = [best], 0
+                floors = np.maximum(floors, lowest)
+    found = tuple(map(np.concatenate, zip(*found))) if found else none
+    return found if ks is None else _best(*found, ks, by_id)[:3]
+
+
+def _search(visits: DataFrame, offered: DataFrame, skipped: DataFrame | None, cells: Cells, skip_self: bool, ranked: bool, first: bool) -> DataFrame:
+    """Let the queries of ``visits`` meet the candidates ``offered`` in their shard; both have the number ``_blocks`` of the shard's blocks.
+
+    ``skipped`` are pairs (``_qid``, ``_c``) with the same columns. The ``first`` look returns the queries with their ``_floor``, the
+    other one the candidates found."""
+    ctype = dict(offered.dtypes)["_cid"]
+    block = F.pmod(F.xxhash64("_qid"), F.col("_blocks")).cast("int").alias("_block")
+    rows = visits.select(*visits.columns, block, F.lit(None).cast(ctype).alias("_c"))
     if skipped is not None:
-        rows = rows.unionByName(skipped.select("_qid", "_block", "_shard", "_c"), allowMissingColumns=True)
-    names = ["_qid", "_cid", "score", "_k"]
+        rows = rows.unionByName(skipped.select("_qid", "_shard", block, "_c"), allowMissingColumns=True)
+    met = offered.select("_cid", "_x", "_cell", "_shard", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)).alias("_block"))
+    queries = visits.select("_qid", "_x", "_k", "_enough", "_groups", "_floor")
+    names = queries.columns if first else ["_qid", "_cid", "score", "_k"]
+    schema = _columns(queries) if first else f"_qid {dict(visits.dtypes)['_qid']}, _cid {ctype}, score double, _k int"
 
     def search(candidates: pa.Table, wanted: pa.Table) -> pa.Table:
-        candidates = candidates.sort_by([("_cell", "ascending"), ("_cid", "ascending")])
         skips, own = wanted.filter(pc.is_valid(wanted["_c"])), wanted.filter(pc.is_null(wanted["_c"]))
-        out = []
-        if len(candidates) and len(own):
-            x, q = _units(candidates["_x"]), _units(own["_x"])
-            ks, floors = own["_k"].to_numpy(), own["_floor"].fill_null(-np.inf).to_numpy()
-            cell = candidates["_cell"].to_numpy()
-            ids = candidates["_cid"].combine_chunks()
-            out_q, out_c = skips["_qid"], skips["_c"]
-            if skip_self:
-                out_q, out_c = (pa.chunked_array([*side.chunks, *own["_qid"].chunks]) for side in (out_q, out_c))
-            skip_q = pc.index_in(out_q, own["_qid"].combine_chunks()).fill_null(-1).to_numpy()
-            skip_c = pc.index_in(out_c, ids).fill_null(-1).to_numpy()
-            lists = own["_cells"].combine_chunks()
-            visitor = np.repeat(np.arange(len(own)), lists.value_lengths().to_numpy())
-            visited = lists.flatten().to_numpy()
-            order = np.argsort(visited, kind="stable")
-            visitor, visited = visitor[order], visited[order]
-            for number in np.unique(visited):
-                first, last = np.searchsorted(cell, [number, number + 1])
-                here = visitor[slice(*np.searchsorted(visited, [number, number + 1]))]
-                inside = (skip_c >= first) & (skip_c < last)
-                step = max(1, CHUNK // max(1, last - first))
-                for at in range(0, len(here) if last > first else 0, step):
-                    part = here[at : at + step]
-                    scores = np.clip(q[part] @ x[first:last].T, -1.0, 1.0)
-                    place = np.minimum(np.searchsorted(part, skip_q[inside]), len(part) - 1)
-                    hit = part[place] == skip_q[inside]
-                    scores[place[hit], skip_c[inside][hit] - first] = -np.inf
-                    found = _best(scores, ks[part], floors[part]) if ranked else scores >= floors[part][:, None]
-                    r, c = np.nonzero(found)
-                    out.append((part[r], c + first, scores[r, c]))
-        r, c, score = map(np.concatenate, zip(*out)) if out else (np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))
-        return pa.Table.from_arrays([own["_qid"].take(pa.array(r)), candidates["_cid"].take(pa.array(c)), pa.array(score), own["_k"].take(pa.array(r))], names)
-
-    meeting = met.groupBy("_to", "_of").cogroup(rows.groupBy("_block", "_shard"))
-    return meeting.applyInArrow(search, f"_qid {qtype}, _cid {ctype}, score double, _k int")
+        if not len(candidates) or not len(own):
+            return own.select(names) if first else pa.Table.from_arrays([own["_qid"].slice(0, 0), candidates["_cid"].slice(0, 0), pa.array([], pa.float64()), own["_k"].slice(0, 0)], names)
+        shard = candidates["_shard"][0].as_py()
+        candidates = candidates.select(["_cell", "_cid", "_x"]).sort_by([("_cell", "ascending"), ("_cid", "ascending")])
+        ids, x = candidates["_cid"].combine_chunks(), _units(candidates["_x"])
+        by_id = np.empty(len(ids), np.int64)
+        by_id[pc.sort_indices(ids).to_numpy()] = np.arange(len(ids))
+        inside = cells.inside(shard)
+        starts = np.searchsorted(candidates["_cell"].to_numpy(), np.append(inside, len(cells.pivot)))
+        size = np.diff(starts)
+        out_q, out_c = skips["_qid"], skips["_c"]
+        if skip_self:
+            out_q, out_c = (pa.chunked_array([*side.chunks, *own["_qid"].chunks]) for side in (out_q, out_c))
+        skip_q = pc.index_in(out_q, own["_qid"].combine_chunks()).fill_null(-1).to_numpy()
+        skip_c = pc.index_in(out_c, ids).fill_null(-1).to_numpy()
+        order = np.argsort(skip_c, kind="stable")
+        order = order[(skip_c[order] >= 0) & (skip_q[order] >= 0)]
+        skip_q, skip_c = skip_q[order].astype(np.int64), skip_c[order].astype(np.int64)
+        tables = []
+        for at in range(0, len(own), QUERIES_AT_ONCE):
+            asking = own.slice(at, QUERIES_AT_ONCE)
+            q, ks = _units(asking["_x"]), asking["_k"].to_numpy().astype(np.int64)
+            floors = asking["_floor"].fill_null(-np.inf).to_numpy()
+            able, angles = cells.allowed(asking["_groups"].to_pylist(), inside), cells.to_pivots(q, inside)
+            if first:
+                near = np.argsort(np.where(able, angles, np.inf), axis=1, kind="stable")
+                before = np.cumsum(np.take_along_axis(able * size, near, axis=1), axis=1) - np.take_along_axis(able * size, near, axis=1)
+                np.put_along_axis(angles, near, before < asking["_enough"].to_numpy()[:, None], axis=1)
+                reached = able & (angles > 0)
+            else:
+                reached = able & cells.reached(angles, inside, floors)
+            here = (skip_q >= at) & (skip_q < at + len(asking))
+            r, c, score = _score(q, x, starts, reached, ks if ranked else None, floors, skip_q[here] - at, skip_c[here], by_id)
+            if first:
+                lowest = _best(r, c, score, ks, by_id)[3]
+                floor = pa.array(lowest, mask=~np.isfinite(lowest))
+                tables.append(asking.select(names[:-1]).append_column("_floor", floor))
+            else:
+                tables.append(pa.Table.from_arrays([asking["_qid"].take(pa.array(r)), candidates["_cid"].take(pa.array(c)), pa.array(score), asking["_k"].take(pa.array(r))], names))
+        return pa.concat_tables(tables)
+
+    return met.groupBy("_shard", "_block").cogroup(rows.groupBy("_shard", "_block")).applyInArrow(search, schema)
 
 
 def top_k_cosine(
@@ -287,37 +340,42 @@ def top_k_cosine(
     asked = stored(queries.select(F.col(query_id).alias("_qid"), vector, wanted.alias("_k"), groups.cast("array<int>").alias("_groups")).where((F.col("_k") > 0) | F.lit(not ranked)), "query-vectors")
     known = stored(candidates.select(F.col(cand_id).alias("_cid"), vector, group.cast("int").alias("_group")), "candidate-vectors")
 
-    pairs = asked.count() * known.count()
+    n_asked, n_known = asked.count(), known.count()
+    pairs = n_asked * n_known
     prune = pairs > FEW_PAIRS
-    drawn = min(MOST_PIVOTS, math.ceil(math.sqrt(known.count()))) if prune else 0
+    drawn = min(MOST_PIVOTS, math.ceil(math.sqrt(n_known))) if prune else 0
     pivots = [row["_x"] for row in known.orderBy(F.xxhash64("_cid"), "_cid").limit(drawn).collect()] if drawn else [[1.0] + [0.0] * (len(vec_cols) - 1)]
     pivots = _unit_rows(np.array(pivots, np.float64))
-    cells, offered = _in_cells(known, pivots)
-    asked = _in_blocks(asked, pivots)
+    pivots = pivots[_neighbours_together(pivots, np.arange(len(pivots)))]
+    cells, offered = _in_cells(known, pivots, _rows_each(ROWS_PER_SHARD, n_known, SHARDS, len(vec_cols)))
+    rows_per_block = _rows_each(ROWS_PER_BLOCK, n_asked, BLOCKS, len(vec_cols))
 
     skipped, enough = None, F.col("_k") + F.lit(int(skip_self))
     if exclude is not None:
-        pairs_out = exclude.select(F.col("_q").alias("_qid"), F.col("_c").alias("_cid")).join(asked.select("_qid", "_block"), "_qid").join(offered.select("_cid", "_shard"), "_cid")
-        skipped = pairs_out.withColumnRenamed("_cid", "_c")
+        pairs_out = exclude.select(F.col("_q").alias("_qid"), F.col("_c").alias("_cid")).join(asked.select("_qid"), "_qid", "left_semi")
+        skipped = pairs_out.join(offered.select("_cid", "_shard"), "_cid").withColumnRenamed("_cid", "_c")
         if prune:
             skipped = stored(skipped, "skipped-pairs")
             asked = asked.join(skipped.groupBy("_qid").agg(F.count("*").alias("_out")), "_qid", "left")
             enough = enough + F.coalesce("_out", F.lit(0))
-    asked = asked.select("_qid", "_x", "_k", enough.cast("long").alias("_enough"), "_groups", F.lit(min_score).cast("double").alias("_floor"), "_block")
+    asked = asked.select("_qid", "_x", "_k", enough.cast("long").alias("_enough"), "_groups", F.lit(min_score).cast("double").alias("_floor"))
 
+    scored = []
     if prune and ranked:
-        first = _visits(asked, cells, "first")
-        found = stored(_search(first, offered, skipped, skip_self, ranked), "first-look")
-        place = F.row_number().over(Window.partitionBy("_qid").orderBy(F.desc("score")))
-        floors = found.withColumn("_place", place).where(F.col("_place") == F.col("_k")).select("_qid", F.col("score").alias("_floor"))
-        second = _visits(asked.drop("_floor").join(floors, "_qid", "left"), cells, "second")
-        visits = first.unionByName(second)
-        found = found.unionByName(_search(second, offered, skipped, skip_self, ranked))
-    else:
-        visits = _visits(asked, cells, "only")
-        found = _search(visits, offered, skipped, skip_self, ranked)
-    if prune:
-        log.info("cosine search: %.1f %% of %d pairs scored", 100 * (visits.agg(F.sum("_n")).first()[0] or 0) / pairs, pairs)
+        first = stored(_visits(asked, cells, first=True), "first-visits")
+        scored.append(first)
+        # One row per shard.
+        blocks = F.broadcast(first.groupBy("_shard").agg(F.ceil(F.count("*") / F.lit(rows_per_block)).cast("int").alias("_blocks")))
+        out = None if skipped is None else skipped.join(blocks, "_shard")
+        asked = stored(_search(first.join(blocks, "_shard"), offered.join(blocks, "_shard"), out, cells, skip_self, ranked, first=True), "query-floors")
+    visits = _visits(asked, cells, first=False)
+    scored.append(visits)
+    blocks = F.lit(max(1, -(-n_asked // rows_per_block))).alias("_blocks")
+    out = None if skipped is None else skipped.select("*", blocks)
+    found = _search(visits.select("*", blocks), offered.select("*", blocks), out, cells, skip_self, ranked, first=False)
+    if prune and log.isEnabledFor(logging.INFO):
+        n_scored = sum(looks.agg(F.sum("_n")).first()[0] or 0 for looks in scored)
+        log.info("cosine search: %.1f %% of %d pairs scored", 100 * n_scored / pairs, pairs)
 
     if not ranked:
         return found.select(F.col("_qid").alias(query_id), F.col("_cid").alias(cand_id), "score")

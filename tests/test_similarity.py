@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from cadence.operators import similarity
 from cadence.operators.similarity import top_k_cosine
 from cadence.plans import building_blocks, recommend
+from cadence.storage import stored
 
 
 @pytest.fixture(params=["all pairs", "pruned"])
@@ -124,3 +125,21 @@ def test_generated_playlists_equal_brute_force(spark, sf001):
     got = {(r["request_id"], r["position"]): r["score"] for r in found.collect()}
     assert got.keys() == want.keys() and all(got[k] == pytest.approx(want[k], abs=2e-6) for k in want)
     assert found.where(F.col("position") == 1).count() == len(seeds)
+
+
+def test_stored_rows_grow_with_the_tables(spark, monkeypatch):
+    """No step keeps a row for every query and part of the candidates."""
+    monkeypatch.setattr(similarity, "FEW_PAIRS", 0)
+    monkeypatch.setattr(similarity, "ROWS_PER_SHARD", 20)
+    sizes = []
+
+    def counted(table, name):
+        kept = stored(table, name)
+        sizes.append(kept.count())
+        return kept
+
+    monkeypatch.setattr(similarity, "stored", counted)
+    draw = random.Random(14)
+    table = spark.createDataFrame([(i, *[draw.gauss(0, 1) for _ in range(6)]) for i in range(2000)], "id long, " + ", ".join(f"x{j} double" for j in range(6)))
+    assert top_k_cosine(table, table, 5, table.columns[1:], "id", "id", skip_self=True).count() == 10_000
+    assert sum(sizes) <= 6 * 2000
