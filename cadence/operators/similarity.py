@@ -191,7 +191,7 @@ def _columns(table: DataFrame) -> str:
     return ", ".join(f"{name} {kind}" for name, kind in table.dtypes)
 
 
-def _best(row: np.ndarray, at: np.ndarray, score: np.ndarray, ks: np.ndarray, by_id: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def best_of_rows(row: np.ndarray, at: np.ndarray, score: np.ndarray, ks: np.ndarray, by_id: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """What may be among its row's top k, best first, and each row's k-th best score (-inf if it has fewer).
 
     Of equal scores only the k smallest ids can matter."""
@@ -237,11 +237,11 @@ def _score(q: np.ndarray, x: np.ndarray, starts: np.ndarray, reached: np.ndarray
             found.append((part[r], c + first, np.clip(scores[r, c], -1.0, 1.0)))
             held += len(r)
             if ks is not None and held > CHUNK:
-                *best, lowest = _best(*map(np.concatenate, zip(*found)), ks, by_id)
+                *best, lowest = best_of_rows(*map(np.concatenate, zip(*found)), ks, by_id)
                 found, held = [best], 0
                 floors = np.maximum(floors, lowest)
     found = tuple(map(np.concatenate, zip(*found))) if found else none
-    return found if ks is None else _best(*found, ks, by_id)[:3]
+    return found if ks is None else best_of_rows(*found, ks, by_id)[:3]
 
 
 def _search(visits: DataFrame, offered: DataFrame, skipped: DataFrame | None, cells: Cells, skip_self: bool, ranked: bool, first: bool) -> DataFrame:
@@ -295,7 +295,7 @@ def _search(visits: DataFrame, offered: DataFrame, skipped: DataFrame | None, ce
             here = (skip_q >= at) & (skip_q < at + len(asking))
             r, c, score = _score(q, x, starts, reached, ks if ranked else None, floors, skip_q[here] - at, skip_c[here], by_id)
             if first:
-                lowest = _best(r, c, score, ks, by_id)[3]
+                lowest = best_of_rows(r, c, score, ks, by_id)[3]
                 floor = pa.array(lowest, mask=~np.isfinite(lowest))
                 tables.append(asking.select(names[:-1]).append_column("_floor", floor))
             else:
