@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 from cadence.operators import catalog, similarity
 from cadence.operators.similarity import top_k_cosine
 from cadence.plans import feed_jobs
+from cadence.plans.deliveries import DeliveredCatalog
+from cadence.sources import tables
 from cadence.sources.feed_csv import feed_records
 from cadence.sources.feed_schema import FEED_NAMES, bind_by_header
+from cadence.streaming import jobs
 
 
 def test_quoted_empty_fields_count_as_empty(spark):
@@ -40,3 +43,20 @@ def test_candidate_that_every_query_skips(spark, monkeypatch):
     skip = vectors.select(F.col("id").alias("_q"), F.lit(59).alias("_c"))
     found = top_k_cosine(vectors, vectors, 60, ["x", "y"], "id", "id", exclude=skip)
     assert found.toDF("query", "rank", "found", "score").where("found < 59").count() == found.count() == 60 * 59
+
+
+def test_changes_of_one_file_lie_together(spark, data_root, tmp_path):
+    """So a merge leaves the listed changes of most other files as they are."""
+    tables_dir = os.path.join(data_root, "sf0.001")
+    valid = feed_jobs.ingest(tables.track_feed(spark, tables_dir))[0]
+    delivered = DeliveredCatalog.at(spark, str(tmp_path), tables.tracks(spark, tables_dir), valid, buckets=16)
+    changes = spark.range(100).select(F.lit(7).cast("long").alias("file_id"), F.col("id").alias("track_id"))
+    assert len(delivered.changes.touched(changes)) == 1
+
+
+def test_small_files_share_a_micro_batch(spark, tmp_path):
+    feed = spark.range(5).selectExpr("id file_id", "concat('made-up-', id) file_name", "timestamp'2024-01-01' delivered_at", "'track_id\\n1\\n' content")
+    feed.repartitionByRange(5, "file_id").write.parquet(f"{tmp_path}/landed")
+    jobs.ingest_feed_stream(spark, f"{tmp_path}/landed", f"{tmp_path}/out", f"{tmp_path}/checkpoint")
+    assert os.listdir(f"{tmp_path}/out/quarantine") == ["batch=0"]
+    assert jobs.stream_quarantine(spark, f"{tmp_path}/out").select("file_id").distinct().count() == 5
