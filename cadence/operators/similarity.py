@@ -7,8 +7,8 @@ candidates), in a ring of similar angles around it, and of the same group. The
 angle between a query and a pivot then bounds the angle between the query and
 anything in a cell, so most cells are never scored:
 
-1. Every query looks into the cells around its nearest pivots, enough of them to
-   hold as many candidates as it wants. Its k-th best score there is a lower bound.
+1. Every query looks through the shard (see below) with its nearest cell. Its k-th
+   best score there is a lower bound.
 2. It then looks only into the cells that can hold a score reaching the bound, and
    takes only candidates that do. With ``min_score``, that is the bound from the start.
 3. Spark ranks what is left: score rounded to 6 decimals descending, then
@@ -16,7 +16,8 @@ anything in a cell, so most cells are never scored:
 
 Neighbouring cells lie together in shards, and queries are dealt to blocks. Each shard
 meets each block in one task. Shards and blocks grow with the tables up to a size that
-fits a task, so that vectors are sent to a bounded number of tasks.
+fits a task, so that vectors are sent to a bounded number of tasks. Tasks score in
+single precision and compute again in double what can reach the bound.
 """
 
 from __future__ import annotations
@@ -43,15 +44,18 @@ ANGLE_SLACK = 1e-6
 RING = 0.2  # radians
 MOST_PIVOTS = 8192
 # Up to this many pairs, scoring all takes less time than finding out which to skip.
-FEW_PAIRS = 500_000_000
+FEW_PAIRS = 5_000_000_000
 # A block and a shard meet in one task. Both have at least these rows, more if there would
 # be over BLOCKS and SHARDS of them, and at most MOST_NUMBERS numbers in their vectors.
 ROWS_PER_BLOCK, ROWS_PER_SHARD = 10_000, 10_000
-BLOCKS, SHARDS = 4, 64
-MOST_NUMBERS = 4_000_000
-# Scores held at once, and queries for which a task searches at once.
+BLOCKS, SHARDS = 4, 16
+MOST_NUMBERS = 16_000_000
+# Stands for all groups. Spark takes long to hand rows with a null array to Python, so no array is null.
+ANY = -(2**31)
+# Numbers held at once: scores found, or angles between queries and cells.
 CHUNK = 2_000_000
-QUERIES_AT_ONCE = 20_000
+# Candidates scored at once, and scores, so that these stay in the processor's cache.
+TILE, SCORES = 2_048, 500_000
 
 
 def _unit_rows(m: np.ndarray) -> np.ndarray:
@@ -107,9 +111,9 @@ class Cells:
 
     def allowed(self, groups: list, cells: np.ndarray) -> np.ndarray:
         """Which of the cells belong to the groups that each query allows."""
-        kinds: dict[tuple | None, int] = {}
-        number = [kinds.setdefault(None if own is None else tuple(own), len(kinds)) for own in groups]
-        able = [np.full(len(cells), True) if own is None else np.isin(self.group[cells], [g for g in own if g is not None]) for own in kinds]
+        kinds: dict[tuple, int] = {}
+        number = [kinds.setdefault(tuple(own), len(kinds)) for own in groups]
+        able = [np.full(len(cells), True) if ANY in own else np.isin(self.group[cells], [g for g in own if g is not None]) for own in kinds]
         return np.array(able).reshape(len(kinds), len(cells))[number]
 
     def reached(self, to_pivots: np.ndarray, cells: np.ndarray, floors: np.ndarray) -> np.ndarray:
@@ -213,35 +217,50 @@ def _score(q: np.ndarray, x: np.ndarray, starts: np.ndarray, reached: np.ndarray
 
     ``starts`` says where each cell begins in ``x``, ``reached`` which cells a query looks into.
     The pairs ``skip_q``, ``skip_c`` are left out; they are in the order of ``skip_c``."""
-    floors, found, held = floors.copy(), [], 0
-    none = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
-    for number in np.flatnonzero(reached.any(axis=0)):
-        first, last = starts[number], starts[number + 1]
-        here = np.flatnonzero(reached[:, number])
-        out = slice(*np.searchsorted(skip_c, [first, last]))
-        step = max(1, CHUNK // max(1, last - first))
-        for at in range(0, len(here) if last > first else 0, step):
-            part = here[at : at + step]
-            scores = q[part] @ x[first:last].T
-            place = np.minimum(np.searchsorted(part, skip_q[out]), len(part) - 1)
-            hit = part[place] == skip_q[out]
-            scores[place[hit], skip_c[out][hit] - first] = -np.inf
-            low = np.maximum(floors[part], -2.0)
-            if ks is not None:
-                low = low - ROUND_BAND
-                many = np.flatnonzero((scores >= low[:, None]).sum(axis=1) > ks[part])
-                for k in np.unique(ks[part][many]):
-                    rows = many[ks[part][many] == k]
-                    low[rows] = np.partition(scores[rows], last - first - k, axis=1)[:, last - first - k] - ROUND_BAND
-            r, c = np.nonzero(scores >= low[:, None])
-            found.append((part[r], c + first, np.clip(scores[r, c], -1.0, 1.0)))
-            held += len(r)
-            if ks is not None and held > CHUNK:
-                *best, lowest = best_of_rows(*map(np.concatenate, zip(*found)), ks, by_id)
-                found, held = [best], 0
-                floors = np.maximum(floors, lowest)
-    found = tuple(map(np.concatenate, zip(*found))) if found else none
-    return found if ks is None else best_of_rows(*found, ks, by_id)[:3]
+    floors, found, held = np.maximum(floors, -2.0), [], 0
+    reached = np.ascontiguousarray(reached.T)
+    rough_q, rough_x = q.astype(np.float32), x.astype(np.float32)
+    # Scores in single precision are off by less than this.
+    error = (q.shape[1] + 8) * 2.0**-24
+    margin = error if ks is None else error + ROUND_BAND
+    for number in np.flatnonzero(reached.any(axis=1)):
+        here = np.flatnonzero(reached[number])
+        for first in range(starts[number], starts[number + 1], TILE):
+            last = min(first + TILE, starts[number + 1])
+            out = slice(*np.searchsorted(skip_c, [first, last]))
+            step = max(1, min(SCORES, CHUNK) // (last - first))
+            for at in range(0, len(here), step):
+                part = here[at : at + step]
+                scores = rough_q[part] @ rough_x[first:last].T
+                if out.start < out.stop:
+                    place = np.minimum(np.searchsorted(part, skip_q[out]), len(part) - 1)
+                    hit = part[place] == skip_q[out]
+                    scores[place[hit], skip_c[out][hit] - first] = -np.inf
+                hits = np.flatnonzero(scores >= (floors[part] - margin).astype(np.float32)[:, None])
+                if not len(hits):
+                    continue
+                r, c = np.divmod(hits, last - first)
+                if ks is not None:
+                    many = np.flatnonzero(np.bincount(r, minlength=len(part)) > ks[part])
+                    for k in np.unique(ks[part[many]]):
+                        rows = many[ks[part[many]] == k]
+                        lowest = np.partition(scores[rows], last - first - k, axis=1)[:, last - first - k] if k else np.inf
+                        floors[part[rows]] = np.maximum(floors[part[rows]], lowest - error)
+                    if len(many):
+                        kept = scores[r, c] >= (floors[part] - margin)[r]
+                        r, c = r[kept], c[kept]
+                r, c = part[r], c + first
+                found.append((r, c, np.clip(np.einsum("ij,ij->i", q[r], x[c]), -1.0, 1.0)))
+                held += len(r)
+                if ks is not None and held > CHUNK:
+                    *best, lowest = best_of_rows(*map(np.concatenate, zip(*found)), ks, by_id)
+                    found, held = [best], 0
+                    floors = np.maximum(floors, lowest)
+    r, c, score = map(np.concatenate, zip(*found)) if found else (np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))
+    if ks is not None:
+        return best_of_rows(r, c, score, ks, by_id)
+    kept = score >= floors[r]
+    return r[kept], c[kept], score[kept], floors
 
 
 def _search(visits: DataFrame, offered: DataFrame, skipped: DataFrame | None, cells: Cells, skip_self: bool, ranked: bool, first: bool) -> DataFrame:
@@ -253,7 +272,8 @@ def _search(visits: DataFrame, offered: DataFrame, skipped: DataFrame | None, ce
     block = F.pmod(F.xxhash64("_qid"), F.col("_blocks")).cast("int").alias("_block")
     rows = visits.select(*visits.columns, block, F.lit(None).cast(ctype).alias("_c"))
     if skipped is not None:
-        rows = rows.unionByName(skipped.select("_qid", "_shard", block, "_c"), allowMissingColumns=True)
+        empty = [F.array().cast(kind).alias(name) for name, kind in visits.dtypes if kind.startswith("array")]
+        rows = rows.unionByName(skipped.select("_qid", "_shard", block, "_c", *empty), allowMissingColumns=True)
     met = offered.select("_cid", "_x", "_cell", "_shard", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)).alias("_block"))
     queries = visits.select("_qid", "_x", "_k", "_enough", "_groups", "_floor")
     names = queries.columns if first else ["_qid", "_cid", "score", "_k"]
@@ -280,22 +300,23 @@ def _search(visits: DataFrame, offered: DataFrame, skipped: DataFrame | None, ce
         order = order[(skip_c[order] >= 0) & (skip_q[order] >= 0)]
         skip_q, skip_c = skip_q[order].astype(np.int64), skip_c[order].astype(np.int64)
         tables = []
-        for at in range(0, len(own), QUERIES_AT_ONCE):
-            asking = own.slice(at, QUERIES_AT_ONCE)
+        at_once = max(1, CHUNK // len(inside))
+        for at in range(0, len(own), at_once):
+            asking = own.slice(at, at_once)
             q, ks = _units(asking["_x"]), asking["_k"].to_numpy().astype(np.int64)
             floors = asking["_floor"].fill_null(-np.inf).to_numpy()
             able, angles = cells.allowed(asking["_groups"].to_pylist(), inside), cells.to_pivots(q, inside)
+            here = (skip_q >= at) & (skip_q < at + len(asking))
+            rest = skip_q[here] - at, skip_c[here], by_id
             if first:
+                # The nearest cells that hold enough candidates tell which others are worth a look.
                 near = np.argsort(np.where(able, angles, np.inf), axis=1, kind="stable")
-                before = np.cumsum(np.take_along_axis(able * size, near, axis=1), axis=1) - np.take_along_axis(able * size, near, axis=1)
-                np.put_along_axis(angles, near, before < asking["_enough"].to_numpy()[:, None], axis=1)
-                reached = able & (angles > 0)
-            else:
-                reached = able & cells.reached(angles, inside, floors)
-            here = (skip_q >= at) & (skip_q < at + len(asking))
-            r, c, score = _score(q, x, starts, reached, ks if ranked else None, floors, skip_q[here] - at, skip_c[here], by_id)
+                sizes = np.take_along_axis(able * size, near, axis=1)
+                reached = np.zeros_like(able)
+                np.put_along_axis(reached, near, np.cumsum(sizes, axis=1) - sizes < asking["_enough"].to_numpy()[:, None], axis=1)
+                floors = _score(q, x, starts, able & reached, ks, floors, *rest)[3]
+            r, c, score, lowest = _score(q, x, starts, able & cells.reached(angles, inside, floors), ks if ranked else None, floors, *rest)
             if first:
-                lowest = best_of_rows(r, c, score, ks, by_id)[3]
                 floor = pa.array(lowest, mask=~np.isfinite(lowest))
                 tables.append(asking.select(names[:-1]).append_column("_floor", floor))
             else:
@@ -335,9 +356,10 @@ def top_k_cosine(
     ranked = min_score is None
     vector = F.array(*[F.col(c).cast("double") for c in vec_cols]).alias("_x")
     wanted = (F.col(k) if isinstance(k, str) else F.lit(k)).cast("int")
-    groups = F.lit(None) if query_groups is None else F.col(query_groups)
+    every = F.array(F.lit(ANY))
+    groups = every if query_groups is None else F.coalesce(F.col(query_groups).cast("array<int>"), every)
     group = F.lit(0) if cand_group is None else F.coalesce(F.col(cand_group), F.lit(-1))
-    asked = stored(queries.select(F.col(query_id).alias("_qid"), vector, wanted.alias("_k"), groups.cast("array<int>").alias("_groups")).where((F.col("_k") > 0) | F.lit(not ranked)), "query-vectors")
+    asked = stored(queries.select(F.col(query_id).alias("_qid"), vector, wanted.alias("_k"), groups.alias("_groups")).where((F.col("_k") > 0) | F.lit(not ranked)), "query-vectors")
     known = stored(candidates.select(F.col(cand_id).alias("_cid"), vector, group.cast("int").alias("_group")), "candidate-vectors")
 
     n_asked, n_known = asked.count(), known.count()

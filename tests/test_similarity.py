@@ -143,3 +143,21 @@ def test_stored_rows_grow_with_the_tables(spark, monkeypatch):
     table = spark.createDataFrame([(i, *[draw.gauss(0, 1) for _ in range(6)]) for i in range(2000)], "id long, " + ", ".join(f"x{j} double" for j in range(6)))
     assert top_k_cosine(table, table, 5, table.columns[1:], "id", "id", skip_self=True).count() == 10_000
     assert sum(sizes) <= 6 * 2000
+
+
+def test_few_candidates_leave_their_tasks(spark, monkeypatch):
+    """Every query knows a good bound before it visits other parts of the candidates."""
+    monkeypatch.setattr(similarity, "FEW_PAIRS", 0)
+    monkeypatch.setattr(similarity, "ROWS_PER_SHARD", 250)
+    found, search = [], similarity._search
+
+    def kept(*args, first, **more):
+        rows = search(*args, first=first, **more)
+        found.extend([] if first else [rows])
+        return rows
+
+    monkeypatch.setattr(similarity, "_search", kept)
+    draw = random.Random(15)
+    table = spark.createDataFrame([(i, *[draw.gauss(0, 1) for _ in range(6)]) for i in range(4000)], "id long, " + ", ".join(f"x{j} double" for j in range(6)))
+    assert top_k_cosine(table, table, 5, table.columns[1:], "id", "id", skip_self=True).count() == 20_000
+    assert found[0].count() < 3.5 * 20_000
