@@ -29,7 +29,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadence.storage import stored
@@ -326,9 +326,32 @@ def _search(visits: DataFrame, offered: DataFrame, skipped: DataFrame | None, ce
     return met.groupBy("_shard", "_block").cogroup(rows.groupBy("_shard", "_block")).applyInArrow(search, schema)
 
 
+class Candidates:
+    """Candidates made ready to be searched: stored, counted and dealt to cells once, for any number of searches."""
+
+    def __init__(self, rows: DataFrame, vec_cols, cand_id: str, cand_group: str | None = None):
+        group = F.lit(0) if cand_group is None else F.coalesce(F.col(cand_group), F.lit(-1))
+        self.rows = stored(rows.select(F.col(cand_id).alias("_cid"), _vector(vec_cols), group.cast("int").alias("_group")), "candidate-vectors")
+        self.n, self.width, self.dealt = self.rows.count(), len(vec_cols), {}
+
+    def in_cells(self, prune: bool) -> tuple[Cells, DataFrame]:
+        """The cells, one per group unless they are to ``prune`` the search, and the candidates in them."""
+        if prune not in self.dealt:
+            drawn = min(MOST_PIVOTS, math.ceil(math.sqrt(self.n))) if prune else 0
+            pivots = [row["_x"] for row in self.rows.orderBy(F.xxhash64("_cid"), "_cid").limit(drawn).collect()] if drawn else [[1.0] + [0.0] * (self.width - 1)]
+            pivots = _unit_rows(np.array(pivots, np.float64))
+            pivots = pivots[_neighbours_together(pivots, np.arange(len(pivots)))]
+            self.dealt[prune] = _in_cells(self.rows, pivots, _rows_each(ROWS_PER_SHARD, self.n, SHARDS, self.width))
+        return self.dealt[prune]
+
+
+def _vector(columns) -> Column:
+    return F.array(*[F.col(c).cast("double") for c in columns]).alias("_x")
+
+
 def top_k_cosine(
     queries: DataFrame,
-    candidates: DataFrame,
+    candidates: DataFrame | Candidates,
     k,
     vec_cols,
     query_id: str,
@@ -344,7 +367,8 @@ def top_k_cosine(
     ``queries``: ``query_id``, the vector columns, optionally an allowed-group
     array column ``query_groups`` and a per-query length column when ``k`` is
     a column name. ``candidates``: ``cand_id``, the vector columns,
-    optionally the int group column ``cand_group``. Never returned: the pairs
+    optionally the int group column ``cand_group``; or ``Candidates`` made of
+    such a table, if it is searched several times. Never returned: the pairs
     ``(_q, _c)`` in ``exclude`` or, with ``skip_self``, a query's own id.
     Returns ``(query_id, rank, cand_id, score)`` with rank from 1 by score
     rounded to 6 decimals descending, then candidate id ascending. Shorter
@@ -354,22 +378,16 @@ def top_k_cosine(
     least ``min_score`` is returned as ``(query_id, cand_id, score)``.
     """
     ranked = min_score is None
-    vector = F.array(*[F.col(c).cast("double") for c in vec_cols]).alias("_x")
     wanted = (F.col(k) if isinstance(k, str) else F.lit(k)).cast("int")
     every = F.array(F.lit(ANY))
     groups = every if query_groups is None else F.coalesce(F.col(query_groups).cast("array<int>"), every)
-    group = F.lit(0) if cand_group is None else F.coalesce(F.col(cand_group), F.lit(-1))
-    asked = stored(queries.select(F.col(query_id).alias("_qid"), vector, wanted.alias("_k"), groups.alias("_groups")).where((F.col("_k") > 0) | F.lit(not ranked)), "query-vectors")
-    known = stored(candidates.select(F.col(cand_id).alias("_cid"), vector, group.cast("int").alias("_group")), "candidate-vectors")
+    asked = stored(queries.select(F.col(query_id).alias("_qid"), _vector(vec_cols), wanted.alias("_k"), groups.alias("_groups")).where((F.col("_k") > 0) | F.lit(not ranked)), "query-vectors")
+    known = candidates if isinstance(candidates, Candidates) else Candidates(candidates, vec_cols, cand_id, cand_group)
 
-    n_asked, n_known = asked.count(), known.count()
-    pairs = n_asked * n_known
+    n_asked = asked.count()
+    pairs = n_asked * known.n
     prune = pairs > FEW_PAIRS
-    drawn = min(MOST_PIVOTS, math.ceil(math.sqrt(n_known))) if prune else 0
-    pivots = [row["_x"] for row in known.orderBy(F.xxhash64("_cid"), "_cid").limit(drawn).collect()] if drawn else [[1.0] + [0.0] * (len(vec_cols) - 1)]
-    pivots = _unit_rows(np.array(pivots, np.float64))
-    pivots = pivots[_neighbours_together(pivots, np.arange(len(pivots)))]
-    cells, offered = _in_cells(known, pivots, _rows_each(ROWS_PER_SHARD, n_known, SHARDS, len(vec_cols)))
+    cells, offered = known.in_cells(prune)
     rows_per_block = _rows_each(ROWS_PER_BLOCK, n_asked, BLOCKS, len(vec_cols))
 
     skipped, enough = None, F.col("_k") + F.lit(int(skip_self))

@@ -161,3 +161,21 @@ def test_few_candidates_leave_their_tasks(spark, monkeypatch):
     table = spark.createDataFrame([(i, *[draw.gauss(0, 1) for _ in range(6)]) for i in range(4000)], "id long, " + ", ".join(f"x{j} double" for j in range(6)))
     assert top_k_cosine(table, table, 5, table.columns[1:], "id", "id", skip_self=True).count() == 20_000
     assert found[0].count() < 3.5 * 20_000
+
+
+def test_candidates_made_ready_once_serve_many_searches(spark, small_parts, monkeypatch):
+    draw = random.Random(5)
+    points = clustered(draw, 300)
+    candidates = spark.createDataFrame([(i, *x, i % 3) for i, x in enumerate(points)], "id long, a double, b double, c double, g int")
+    queries = spark.createDataFrame([(i, *points[i * 2], [i % 3, 1]) for i in range(90)], "q long, a double, b double, c double, allowed array<int>")
+    dealt = []
+    deal = similarity._in_cells
+    monkeypatch.setattr(similarity, "_in_cells", lambda *given: dealt.append(1) or deal(*given))
+
+    def search(some, known):
+        return {tuple(row) for row in top_k_cosine(some, known, 7, ["a", "b", "c"], "q", "id", query_groups="allowed", cand_group="g").collect()}
+
+    ready = similarity.Candidates(candidates, ["a", "b", "c"], "id", "g")
+    found = [search(queries.where(F.col("q") % 3 == part), ready) for part in range(3)]
+    assert len(dealt) == 1
+    assert set.union(*found) == search(queries, candidates) and len(set.union(*found)) == 90 * 7
