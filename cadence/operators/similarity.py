@@ -46,10 +46,10 @@ MOST_PIVOTS = 8192
 # Up to this many pairs, scoring all takes less time than finding out which to skip.
 FEW_PAIRS = 5_000_000_000
 # A block and a shard meet in one task. Both have at least these rows, more if there would
-# be over BLOCKS and SHARDS of them, and at most MOST_NUMBERS numbers in their vectors.
+# be over MEETINGS tasks, and at most MOST_NUMBERS numbers in their vectors.
 ROWS_PER_BLOCK, ROWS_PER_SHARD = 10_000, 10_000
-BLOCKS, SHARDS = 4, 16
-MOST_NUMBERS = 16_000_000
+MEETINGS = 64
+MOST_NUMBERS = 4_000_000
 # Stands for all groups. Spark takes long to hand rows with a null array to Python, so no array is null.
 ANY = -(2**31)
 # Numbers held at once: scores found, or angles between queries and cells.
@@ -78,6 +78,14 @@ def _rows_each(least: int, n: int, parts: int, width: int) -> int:
     return max(1, min(max(least, -(-n // parts)), max(least, MOST_NUMBERS // width)))
 
 
+def _blocks_and_shards(n_asked: int, n: int) -> tuple[int, int]:
+    """How many blocks and shards to make, so that few rows are sent.
+
+    Every candidate goes to each block, and a query to about half of the shards."""
+    blocks = min(MEETINGS, max(1, round(math.sqrt(MEETINGS / 2 * n_asked / max(1, n)))))
+    return blocks, MEETINGS // blocks
+
+
 def _neighbours_together(points: np.ndarray, at: np.ndarray) -> np.ndarray:
     """The numbers ``at``, ordered by halving the points along their widest dimension."""
     if len(at) <= 2:
@@ -327,21 +335,25 @@ def _search(visits: DataFrame, offered: DataFrame, skipped: DataFrame | None, ce
 
 
 class Candidates:
-    """Candidates made ready to be searched: stored, counted and dealt to cells once, for any number of searches."""
+    """Candidates made ready to be searched: counted and dealt to cells once, for any number of searches.
+
+    ``rows`` are read more than once, so rows that take long to compute should be stored before."""
 
     def __init__(self, rows: DataFrame, vec_cols, cand_id: str, cand_group: str | None = None):
         group = F.lit(0) if cand_group is None else F.coalesce(F.col(cand_group), F.lit(-1))
-        self.rows = stored(rows.select(F.col(cand_id).alias("_cid"), _vector(vec_cols), group.cast("int").alias("_group")), "candidate-vectors")
+        self.rows = rows.select(F.col(cand_id).alias("_cid"), _vector(vec_cols), group.cast("int").alias("_group"))
         self.n, self.width, self.dealt = self.rows.count(), len(vec_cols), {}
 
-    def in_cells(self, prune: bool) -> tuple[Cells, DataFrame]:
-        """The cells, one per group unless they are to ``prune`` the search, and the candidates in them."""
+    def in_cells(self, prune: bool, shards: int) -> tuple[Cells, DataFrame]:
+        """The cells, one per group unless they are to ``prune`` the search, and the candidates in them.
+
+        Later searches use the ``shards`` of the first."""
         if prune not in self.dealt:
             drawn = min(MOST_PIVOTS, math.ceil(math.sqrt(self.n))) if prune else 0
             pivots = [row["_x"] for row in self.rows.orderBy(F.xxhash64("_cid"), "_cid").limit(drawn).collect()] if drawn else [[1.0] + [0.0] * (self.width - 1)]
             pivots = _unit_rows(np.array(pivots, np.float64))
             pivots = pivots[_neighbours_together(pivots, np.arange(len(pivots)))]
-            self.dealt[prune] = _in_cells(self.rows, pivots, _rows_each(ROWS_PER_SHARD, self.n, SHARDS, self.width))
+            self.dealt[prune] = _in_cells(self.rows, pivots, _rows_each(ROWS_PER_SHARD, self.n, shards, self.width))
         return self.dealt[prune]
 
 
@@ -387,8 +399,9 @@ def top_k_cosine(
     n_asked = asked.count()
     pairs = n_asked * known.n
     prune = pairs > FEW_PAIRS
-    cells, offered = known.in_cells(prune)
-    rows_per_block = _rows_each(ROWS_PER_BLOCK, n_asked, BLOCKS, len(vec_cols))
+    n_blocks, n_shards = _blocks_and_shards(n_asked, known.n)
+    cells, offered = known.in_cells(prune, n_shards)
+    rows_per_block = _rows_each(ROWS_PER_BLOCK, n_asked, n_blocks, len(vec_cols))
 
     skipped, enough = None, F.col("_k") + F.lit(int(skip_self))
     if exclude is not None:

@@ -179,3 +179,11 @@ def test_candidates_made_ready_once_serve_many_searches(spark, small_parts, monk
     found = [search(queries.where(F.col("q") % 3 == part), ready) for part in range(3)]
     assert len(dealt) == 1
     assert set.union(*found) == search(queries, candidates) and len(set.union(*found)) == 90 * 7
+
+
+def test_few_rows_are_sent_and_tasks_stay_small():
+    """With few queries, candidates go to few blocks; a task's vectors don't grow with the tables."""
+    assert similarity._blocks_and_shards(264_000, 3_000_000)[0] <= 2
+    for n in (400_000, 2_400_000, 24_000_000):
+        blocks, shards = similarity._blocks_and_shards(n, n)
+        assert max(similarity._rows_each(10_000, n, parts, 9) for parts in (blocks, shards)) * 9 <= 4_000_000
