@@ -49,10 +49,9 @@ def playlist_items_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out}/items")
 
 
-def _members_with_vectors(spark: SparkSession, tables_dir: str):
+def _members_with_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     scaled = scaled_catalog(spark, tables_dir)
-    members = clean_items(spark, tables_dir).select("playlist_id", "track_id", "new_position")
-    return scaled, members.join(scaled.vectors, "track_id")
+    return kept_items(spark, tables_dir).select("playlist_id", "track_id").join(scaled.vectors, "track_id")
 
 
 def playlist_feature_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -68,7 +67,7 @@ def playlist_feature_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 def playlist_cohesion(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean cosine of each playlist track to the playlist's mean scaled
     vector, for playlists with at least two vector-bearing tracks."""
-    _, members = _members_with_vectors(spark, tables_dir)
+    members = _members_with_vectors(spark, tables_dir)
     means = members.groupBy("playlist_id").agg(
         F.count(F.lit(1)).alias("n_tracks"), *[F.avg(c).alias(f"_m_{c}") for c in Z_COLUMNS]
     ).where(F.col("n_tracks") >= 2)
@@ -91,28 +90,30 @@ def playlist_continuation(spark: SparkSession, tables_dir: str, n: int = 10) ->
     """The next ``n`` tracks for every playlist: nearest by cosine to the
     mean of its clean vector-bearing tracks, never a track already in it."""
     scaled = scaled_catalog(spark, tables_dir)
-    items = kept_items(spark, tables_dir).select("playlist_id", "track_id")
-    seeds = items.join(scaled.vectors.select("track_id"), "track_id")
-    return continuation(seeds, items, scaled.vectors, n)
+    # Items give the means and the exclusions; mean_vectors leaves out those without a vector.
+    items = stored(kept_items(spark, tables_dir).select("playlist_id", "track_id"), "playlist-tracks")
+    return continuation(items, items, scaled.vectors, n)
 
 
 def playlist_holdout_eval(spark: SparkSession, tables_dir: str, n: int = 20, min_tracks: int = 10) -> DataFrame:
     """Hide the last fifth of each playlist (at least ``min_tracks``
     vector-bearing tracks), recommend ``n`` from the rest, and count how many
     hidden tracks come back."""
-    scaled, members = _members_with_vectors(spark, tables_dir)
+    scaled = scaled_catalog(spark, tables_dir)
+    known = scaled.raw.select("track_id")
+    members = stored(kept_items(spark, tables_dir).join(known, "track_id"), "playlist-members")
     # Both the numbering and the playlist sizes avoid one window over a whole
     # playlist, so a very long playlist is split over many tasks.
     numbered = number_within(
-        members.select("playlist_id", "track_id", "new_position"), "playlist_id", [F.col("new_position")],
-        F.floor(F.col("new_position") / F.lit(POSITION_RANGE)), "_i0",
+        members, "playlist_id", [F.col("position"), F.col("added_at"), F.col("track_id")],
+        F.floor(F.col("position") / F.lit(POSITION_RANGE)), "_i0",
     )
     counts = members.groupBy("playlist_id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= min_tracks)
-    sized = numbered.join(counts, "playlist_id").select(
-        "playlist_id", "track_id", (F.col("_i0") + 1).alias("_i"), "_n"
+    n_kept = F.col("_n") - F.floor(F.col("_n") / 5)
+    # Means, exclusions, hits and sizes are all taken from the split.
+    split = stored(
+        numbered.join(counts, "playlist_id").select("playlist_id", "track_id", (F.col("_i0") >= n_kept).alias("_held")), "split-playlists"
     )
-    n_held = F.floor(F.col("_n") / 5)
-    split = sized.withColumn("_held", F.col("_i") > F.col("_n") - n_held)
     kept = split.where(~F.col("_held")).select("playlist_id", "track_id")
     held = split.where(F.col("_held")).select("playlist_id", "track_id")
     recs = continuation(kept, kept, scaled.vectors, n)
@@ -130,7 +131,7 @@ def playlist_holdout_eval(spark: SparkSession, tables_dir: str, n: int = 20, min
 def similar_playlists(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
     """The ``n`` playlists whose mean scaled vectors are most similar to
     each playlist's."""
-    _, members = _members_with_vectors(spark, tables_dir)
+    members = _members_with_vectors(spark, tables_dir)
     means = members.groupBy("playlist_id").agg(*[F.avg(c).alias(c) for c in Z_COLUMNS])
     ranked = top_k_cosine(means, means, n, Z_COLUMNS, "playlist_id", "playlist_id", skip_self=True)
     return ranked.toDF("playlist_id", "rank", "other_id", "score")
