@@ -131,8 +131,9 @@ def playlist_holdout_eval(spark: SparkSession, tables_dir: str, n: int = 20, min
 def similar_playlists(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
     """The ``n`` playlists whose mean scaled vectors are most similar to
     each playlist's."""
-    members = _members_with_vectors(spark, tables_dir)
-    means = members.groupBy("playlist_id").agg(*[F.avg(c).alias(c) for c in Z_COLUMNS])
+    items = kept_items(spark, tables_dir).select("playlist_id", "track_id")
+    # Each playlist is both a query and a candidate: its mean is computed once.
+    means = stored(mean_vectors(items, "playlist_id", scaled_catalog(spark, tables_dir).vectors), "playlist-means")
     ranked = top_k_cosine(means, means, n, Z_COLUMNS, "playlist_id", "playlist_id", skip_self=True)
     return ranked.toDF("playlist_id", "rank", "other_id", "score")
 

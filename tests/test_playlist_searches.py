@@ -20,7 +20,7 @@ def searches(monkeypatch):
     return seen
 
 
-@pytest.mark.parametrize("job", [playlists.playlist_holdout_eval, playlists.playlist_continuation])
+@pytest.mark.parametrize("job", [playlists.playlist_holdout_eval, playlists.playlist_continuation, playlists.similar_playlists])
 def test_items_are_cleaned_once(spark, sf001, searches, job):
     """The search reads what was cleaned before, rather than cleaning the items again for each of its steps."""
     job(spark, sf001)
